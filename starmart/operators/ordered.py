@@ -5,7 +5,8 @@ a single task. When a group is a whole year of sales, that task holds a
 large share of the table. ``next_in_group`` computes the same "value of the
 following row" by range-partitioning on the full sort key instead: each
 range is sorted by its own task, and only one boundary row per range is
-exchanged to stitch neighbouring ranges together.
+exchanged to stitch neighbouring ranges together. The range assignment is
+written once to the shared work folder, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart import runtime
+
 
 def next_in_group(
     df: DataFrame,
@@ -36,7 +39,13 @@ def next_in_group(
     sort_cols = [F.col(group).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
     key = [group, *order]
 
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("__range", F.spark_partition_id())
+    # Range bounds come from a sample, so two evaluations of the same plan may
+    # cut differently; the assignment is written once and both branches below
+    # read the same ranges.
+    ranged = runtime.stage(
+        df.repartitionByRange(n, *sort_cols).withColumn("__range", F.spark_partition_id()),
+        "ranges",
+    )
 
     # The sort key and the carried values of a row, packed as one struct whose
     # field order is the sort order, so struct comparison follows it.
