@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +64,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     splits skewed partitions.
     """
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions that run inside tasks (Arrow UDFs, ``mapInPandas`` bodies) are
+    normally pickled as references to their module, which then has to be
+    installed on every executor. Pickling the module's functions by value
+    lets jobs run where only the driver has the package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
