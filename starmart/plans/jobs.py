@@ -19,7 +19,7 @@ from starmart.functions import dates, numbers, text
 from starmart.operators import tables
 from starmart.plans import gaps, loads, reports, star
 from starmart.sources.html import html_tables
-from starmart.sources.raw import read_raw
+from starmart.sources.raw import raw_path, read_raw
 
 
 def default_target(spark: SparkSession) -> str:
@@ -27,9 +27,47 @@ def default_target(spark: SparkSession) -> str:
     return f"{runtime.work_dir(spark)}/star"
 
 
-def _clean(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+# Cleaned star tables of this process, by session, source folder, table and
+# the version of the table's files. The cleaned data is staged in the shared
+# work folder, so reusing it across jobs is as safe as reading it again.
+_CLEANED: dict[tuple, DataFrame] = {}
+
+
+def source_version(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path``.
+
+    Only the file listing is read (the binary file source prunes the
+    content), so this is cheap, and it changes whenever the data does.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        .select("path", "length", "modificationTime")
+        .collect()
+    )
+    return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in files))
+
+
+def cleaned_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The star table ``table`` cleaned from ``source_dir``, computed once per version.
+
+    The first call runs the table's load plan (which stages the generic clean
+    in the work folder); later calls in the same session get the same
+    DataFrame while the raw files are unchanged.
+    """
     raw_name, plan = loads.LOADS[table]
-    return plan(read_raw(spark, source_dir, raw_name))
+    key = (
+        spark.sparkContext.applicationId,
+        source_dir.rstrip("/"),
+        table,
+        source_version(spark, raw_path(source_dir, raw_name)),
+    )
+    if key not in _CLEANED:
+        _CLEANED[key] = plan(read_raw(spark, source_dir, raw_name))
+    return _CLEANED[key]
+
+
+def _clean(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return cleaned_table(spark, source_dir, table)
 
 
 # Column rules, one raw table each -------------------------------------------------
@@ -170,7 +208,8 @@ def run_parse_date_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, source_dir: str, table: str, target_dir: str | None) -> DataFrame:
-    return star.load_table(spark, source_dir, table, target_dir or default_target(spark))
+    target = target_dir or default_target(spark)
+    return star.store_table(_clean(spark, source_dir, table), table, target)
 
 
 def run_load_dim_users(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -198,7 +237,8 @@ def run_load_dim_date_times(spark: SparkSession, source_dir: str, target_dir: st
 
 
 def run_build_star(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    return star.build_star(spark, source_dir, target_dir or default_target(spark))
+    cleaned = {table: _clean(spark, source_dir, table) for table in loads.LOADS}
+    return star.build_star(cleaned, target_dir or default_target(spark))
 
 
 def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:

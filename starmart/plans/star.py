@@ -79,6 +79,11 @@ def table_summary(name: str, df: DataFrame) -> DataFrame:
     )
 
 
+def store_table(cleaned: DataFrame, table: str, target_dir: str) -> DataFrame:
+    """Store a cleaned star table as ``target_dir/<table>``, replacing it; return it read back."""
+    return replace_table(cleaned, f"{target_dir.rstrip('/')}/{table}")
+
+
 def load_table(
     spark: SparkSession, source_dir: str, table: str, target_dir: str, stage: bool = True
 ) -> DataFrame:
@@ -88,11 +93,11 @@ def load_table(
     """
     raw_name, plan = LOADS[table]
     cleaned = plan(read_raw(spark, source_dir, raw_name), stage=stage)
-    return replace_table(cleaned, f"{target_dir.rstrip('/')}/{table}")
+    return store_table(cleaned, table, target_dir)
 
 
-def build_star(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Load, clean, type, key-check and store all six star tables.
+def build_star(cleaned: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
+    """Store all six cleaned star tables, register them, and check their keys.
 
     Each table is written whole to ``target_dir/<table>`` (replacing any
     earlier version, so a rerun after a stop starts clean) and registered as
@@ -101,12 +106,21 @@ def build_star(spark: SparkSession, source_dir: str, target_dir: str) -> DataFra
     """
     summaries = []
     for table in LOADS:
-        stored = load_table(spark, source_dir, table, target_dir)
+        stored = store_table(cleaned[table], table, target_dir)
         stored.createOrReplaceTempView(table)
         summaries.append(table_summary(table, stored))
     return _union(summaries)
 
 
+def build_star_from_sources(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+    """Load, clean, type, key-check and store all six star tables from raw sources."""
+    cleaned = {
+        table: plan(read_raw(spark, source_dir, raw_name))
+        for table, (raw_name, plan) in LOADS.items()
+    }
+    return build_star(cleaned, target_dir)
+
+
 def conform_types(spark: SparkSession, source_dir: str, stage: bool = True) -> DataFrame:
     """Per typed star column, the rows whose value was lost by its typing rule.
 
