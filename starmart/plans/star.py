@@ -103,13 +103,18 @@ def build_star(cleaned: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
     earlier version, so a rerun after a stop starts clean) and registered as
     a temporary view under its name for the reports. Returns one row per
     table: its row count and the number of rows whose key is null or shared.
+    The summary is computed before returning, so it stays valid when a later
+    run replaces the tables.
     """
     summaries = []
+    spark = None
     for table in LOADS:
         stored = store_table(cleaned[table], table, target_dir)
         stored.createOrReplaceTempView(table)
         summaries.append(table_summary(table, stored))
-    return _union(summaries)
+        spark = stored.sparkSession
+    rows = _union(summaries).collect()
+    return spark.createDataFrame(rows, "table_name string, rows bigint, key_violations bigint")
 
 
 def build_star_from_sources(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
