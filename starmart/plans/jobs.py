@@ -52,7 +52,10 @@ def cleaned_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame
 
     The first call runs the table's load plan (which stages the generic clean
     in the work folder); later calls in the same session get the same
-    DataFrame while the raw files are unchanged.
+    DataFrame while the raw files are unchanged. Cleaned dimensions are
+    staged as well, so their text rules run once rather than in every
+    report; the fact table is a plain projection of its staged clean and is
+    not written again.
     """
     raw_name, plan = loads.LOADS[table]
     key = (
@@ -62,7 +65,10 @@ def cleaned_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame
         source_version(spark, raw_path(source_dir, raw_name)),
     )
     if key not in _CLEANED:
-        _CLEANED[key] = plan(read_raw(spark, source_dir, raw_name))
+        cleaned = plan(read_raw(spark, source_dir, raw_name))
+        if loads.STAR_KEYS.get(table) is not None:
+            cleaned = runtime.stage(cleaned, f"clean-{table}")
+        _CLEANED[key] = cleaned
     return _CLEANED[key]
 
 
