@@ -431,6 +431,27 @@ CHANNEL_SALES_BY_YEAR = _with(ORDERS_CTE, PRODUCTS_CTE, STORES_CTE, TIMES_CTE) +
     f"{_OPS}JOIN times_t t ON o.date_uuid = t.date_uuid GROUP BY t.year, location "
     "ORDER BY year ASC NULLS FIRST, location"
 )
+_DAY = (
+    "try_strptime(printf('%04d-%02d-%02d', TRY_CAST(year AS INTEGER), TRY_CAST(month AS INTEGER), "
+    "TRY_CAST(day AS INTEGER)), '%Y-%m-%d')"
+)
+SALES_BY_WEEKDAY = _with(ORDERS_CTE, PRODUCTS_CTE, TIMES_CTE) + (
+    f"SELECT CAST(isodow({_DAY}) AS INTEGER) AS day_number, dayname({_DAY}) AS weekday, "
+    f"{MONEY} AS total_sales, COUNT(*) AS order_rows {_OPT}"
+    "GROUP BY day_number, weekday ORDER BY day_number ASC NULLS FIRST"
+)
+REVENUE_BY_BUYER_COUNTRY = _with(ORDERS_CTE, PRODUCTS_CTE, USERS_CTE) + (
+    f"SELECT u.country_code AS country_code, {MONEY} AS total_sales, "
+    "CAST(SUM(o.product_quantity) AS BIGINT) AS units, COUNT(*) AS order_rows "
+    "FROM orders_t o JOIN products_t p ON o.product_code = p.product_code "
+    "JOIN users_t u ON o.user_uuid = u.user_uuid GROUP BY u.country_code "
+    "ORDER BY total_sales DESC NULLS FIRST, country_code ASC NULLS FIRST"
+)
+SALES_BY_STORE_OPENING_YEAR = _with(ORDERS_CTE, PRODUCTS_CTE, STORES_CTE) + (
+    f"SELECT CAST(year(s.opening_date) AS INTEGER) AS opening_year, {MONEY} AS total_sales, "
+    "CAST(SUM(o.product_quantity) AS BIGINT) AS units, COUNT(*) AS order_rows "
+    f"{_OPS}GROUP BY opening_year ORDER BY opening_year ASC NULLS FIRST"
+)
 CARD_PROVIDER_MIX = _with(CARDS_CTE) + (
     "SELECT card_provider, COUNT(*) AS card_rows, COUNT(DISTINCT card_number) AS cards "
     "FROM cards_t GROUP BY card_provider"

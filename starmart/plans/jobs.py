@@ -358,6 +358,21 @@ def run_channel_sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def run_sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    o, p = _op(spark, source_dir)
+    return reports.sales_by_weekday(o, p, _clean(spark, source_dir, "dim_date_times"))
+
+
+def run_revenue_by_buyer_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    o, p = _op(spark, source_dir)
+    return reports.revenue_by_buyer_country(o, p, _clean(spark, source_dir, "dim_users"))
+
+
+def run_sales_by_store_opening_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    o, p = _op(spark, source_dir)
+    return reports.sales_by_store_opening_year(o, p, _clean(spark, source_dir, "dim_store_details"))
+
+
 def run_card_provider_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.card_provider_mix(_clean(spark, source_dir, "dim_card_details"))
 

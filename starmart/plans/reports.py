@@ -353,3 +353,63 @@ def orphan_order_lines(
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def sales_by_weekday(orders: DataFrame, products: DataFrame, times: DataFrame) -> DataFrame:
+    """Revenue and lines per day of the week of the sale, Monday first.
+
+    The day comes from the sale's year, month and day; impossible dates form
+    a null group, listed first.
+    """
+    day = F.try_make_timestamp_ntz(
+        F.col("year").try_cast("int"), F.col("month").try_cast("int"), F.col("day").try_cast("int"),
+        F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"),
+    )
+    days = times.select(
+        "date_uuid",
+        (F.weekday(day) + F.lit(1)).alias("day_number"),
+        F.date_format(day, "EEEE").alias("weekday"),
+    )
+    facts = sales_facts(orders, products, times=days, time_cols=["day_number", "weekday"])
+    return (
+        _totals(facts, ["day_number", "weekday"])
+        .select("day_number", "weekday", "total_sales", "order_rows")
+        .orderBy(_asc("day_number"))
+    )
+
+
+def revenue_by_buyer_country(orders: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+    """Revenue, units and lines per country of the buyer, highest revenue first.
+
+    Lines are summed per buyer before the shuffle join to the users, so a
+    buyer with very many lines is one row in that join.
+    """
+    lines = orders.select("user_uuid", "product_code", "product_quantity")
+    prod = products.select("product_code", "product_price")
+    df = lines.join(broadcast_if_small(prod), "product_code")
+    per_buyer = df.groupBy("user_uuid").agg(
+        F.sum(F.col("product_quantity") * F.col("product_price")).alias("revenue"),
+        F.sum("product_quantity").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    joined = per_buyer.join(users.select("user_uuid", "country_code"), "user_uuid")
+    return (
+        _totals(joined, ["country_code"])
+        .select("country_code", "total_sales", "units", "order_rows")
+        .orderBy(_desc("total_sales"), _asc("country_code"))
+    )
+
+
+def sales_by_store_opening_year(
+    orders: DataFrame, products: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """Revenue, units and lines per opening year of the selling store, oldest first."""
+    facts = sales_facts(
+        orders, products, stores,
+        store_cols=[("opening_year", F.year("opening_date"))],
+    )
+    return (
+        _totals(facts, ["opening_year"])
+        .select("opening_year", "total_sales", "units", "order_rows")
+        .orderBy(_asc("opening_year"))
+    )

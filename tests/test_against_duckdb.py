@@ -63,6 +63,9 @@ CASES = {
     "top_products_by_revenue": (jobs.run_top_products_by_revenue, sql.TOP_PRODUCTS_BY_REVENUE),
     "sales_by_category": (jobs.run_sales_by_category, sql.SALES_BY_CATEGORY),
     "channel_sales_by_year": (jobs.run_channel_sales_by_year, sql.CHANNEL_SALES_BY_YEAR),
+    "sales_by_weekday": (jobs.run_sales_by_weekday, sql.SALES_BY_WEEKDAY),
+    "revenue_by_buyer_country": (jobs.run_revenue_by_buyer_country, sql.REVENUE_BY_BUYER_COUNTRY),
+    "sales_by_store_opening_year": (jobs.run_sales_by_store_opening_year, sql.SALES_BY_STORE_OPENING_YEAR),
 }
 
 # Reports whose row order is part of the result (with a total order on their keys).
@@ -70,7 +73,8 @@ ORDERED = {
     "stores_by_locality", "sales_by_month", "sales_by_channel", "sales_share_by_store_type",
     "top_sales_months", "staff_by_country", "mean_sale_gap_by_year", "revenue_by_country_year",
     "sales_by_time_period", "monthly_sales", "top_products_by_revenue", "sales_by_category",
-    "channel_sales_by_year",
+    "channel_sales_by_year", "sales_by_weekday", "revenue_by_buyer_country",
+    "sales_by_store_opening_year",
 }
 
 
