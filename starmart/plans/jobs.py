@@ -12,6 +12,9 @@ rule's result, so that a rule can be checked row by row.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import runtime
@@ -31,6 +34,8 @@ def default_target(spark: SparkSession) -> str:
 # the version of the table's files. The cleaned data is staged in the shared
 # work folder, so reusing it across jobs is as safe as reading it again.
 _CLEANED: dict[tuple, DataFrame] = {}
+_KEY_LOCKS: dict[tuple, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
 
 
 def source_version(spark: SparkSession, path: str) -> tuple:
@@ -64,14 +69,28 @@ def cleaned_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame
         table,
         source_version(spark, raw_path(source_dir, raw_name)),
     )
-    if key not in _CLEANED:
-        cleaned = plan(read_raw(spark, source_dir, raw_name))
-        if loads.STAR_KEYS.get(table) is not None:
-            cleaned = runtime.stage(cleaned, f"clean-{table}")
-        _CLEANED[key] = cleaned
+    with _LOCKS_GUARD:
+        lock = _KEY_LOCKS.setdefault(key, threading.Lock())
+    with lock:
+        if key not in _CLEANED:
+            cleaned = plan(read_raw(spark, source_dir, raw_name))
+            if loads.STAR_KEYS.get(table) is not None:
+                cleaned = runtime.stage(cleaned, f"clean-{table}")
+            _CLEANED[key] = cleaned
     return _CLEANED[key]
 
 
+def cleaned_tables(spark: SparkSession, source_dir: str, tables: list[str]) -> list[DataFrame]:
+    """Several cleaned star tables; the missing ones are built as concurrent Spark jobs.
+
+    The loads are independent, so submitting them from separate driver
+    threads lets the scheduler run their stages side by side instead of
+    leaving cores idle while one small table is cleaned.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        return list(pool.map(lambda t: cleaned_table(spark, source_dir, t), tables))
+
+
 def _clean(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return cleaned_table(spark, source_dir, table)
 
@@ -243,7 +262,8 @@ def run_load_dim_date_times(spark: SparkSession, source_dir: str, target_dir: st
 
 
 def run_build_star(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    cleaned = {table: _clean(spark, source_dir, table) for table in loads.LOADS}
+    tables = list(loads.LOADS)
+    cleaned = dict(zip(tables, cleaned_tables(spark, source_dir, tables)))
     return star.build_star(cleaned, target_dir or default_target(spark))
 
 
@@ -284,7 +304,10 @@ def run_staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _op(spark, source_dir):
-    return _clean(spark, source_dir, "orders_table"), _clean(spark, source_dir, "dim_products")
+    o, p, _s, _t = cleaned_tables(
+        spark, source_dir, ["orders_table", "dim_products", "dim_store_details", "dim_date_times"]
+    )
+    return o, p
 
 
 def run_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

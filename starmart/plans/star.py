@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from functools import reduce
 
@@ -106,15 +107,16 @@ def build_star(cleaned: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
     The summary is computed before returning, so it stays valid when a later
     run replaces the tables.
     """
-    summaries = []
-    spark = None
-    for table in LOADS:
-        stored = store_table(cleaned[table], table, target_dir)
-        stored.createOrReplaceTempView(table)
-        summaries.append(table_summary(table, stored))
-        spark = stored.sparkSession
-    rows = _union(summaries).collect()
-    return spark.createDataFrame(rows, "table_name string, rows bigint, key_violations bigint")
+    tables = list(LOADS)
+    # the six writes are independent Spark jobs; submit them side by side
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        stored = list(pool.map(lambda t: store_table(cleaned[t], t, target_dir), tables))
+    for table, df in zip(tables, stored):
+        df.createOrReplaceTempView(table)
+    rows = _union([table_summary(t, df) for t, df in zip(tables, stored)]).collect()
+    return stored[0].sparkSession.createDataFrame(
+        rows, "table_name string, rows bigint, key_violations bigint"
+    )
 
 
 def build_star_from_sources(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
