@@ -6,7 +6,12 @@ from starmart.functions.dates import (
     interval_seconds,
     parse_mixed_dates,
 )
-from starmart.functions.numbers import parse_price, round_half_even_2, weight_to_kg
+from starmart.functions.numbers import (
+    multipack_weight,
+    parse_price,
+    round_half_even_2,
+    weight_to_kg,
+)
 from starmart.functions.text import (
     CARD_PROVIDERS,
     COUNTRIES,
@@ -39,6 +44,7 @@ __all__ = [
     "extract_integer",
     "interval_seconds",
     "is_junk",
+    "multipack_weight",
     "normalize_address",
     "normalize_card_number",
     "normalize_phone",

@@ -43,6 +43,21 @@ def round_half_even_2(x: Column) -> Column:
     return F.call_function("format_number", x, F.lit("0.00")).try_cast("double")
 
 
+def multipack_weight(c: Column | str) -> Column:
+    """Kilograms of a multipack such as ``12x100g`` or ``2x3kg``; null for anything else.
+
+    The count and the size must be whole numbers with no spaces; the product
+    is taken first, then grams are converted, then the result is rounded to
+    2 places. ``12 x 100g``, ``2x1.5kg``, ``2x3x4g`` and ``6x330ml`` give null.
+    """
+    text = _col(c).cast("string")
+    n = F.regexp_extract(text, MULTIPACK, 1).try_cast("double")
+    size = F.regexp_extract(text, MULTIPACK, 2).try_cast("double")
+    unit = F.regexp_extract(text, MULTIPACK, 3)
+    kg = F.when(text.rlike(MULTIPACK), F.when(unit == "kg", n * size).otherwise(n * size / 1000.0))
+    return round_half_even_2(kg)
+
+
 def weight_to_kg(c: Column | str) -> Column:
     """Convert weight text with a unit into kilograms, rounded to 2 places.
 

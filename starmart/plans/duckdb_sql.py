@@ -238,6 +238,14 @@ STRIP_NOISE = "SELECT index, replace(continent, 'ee', '') AS continent FROM stor
 EXTRACT_INTEGER = f"SELECT index, {staff('staff_numbers')} AS staff_numbers FROM store_details"
 PARSE_PRICE = f"SELECT unnamed_0, {price('product_price')} AS product_price FROM product_records"
 WEIGHT_TO_KG = f"SELECT unnamed_0, {weight('weight')} AS weight FROM product_records"
+_PACK = "^([0-9]+)x([0-9]+)(kg|g)$"
+MULTIPACK_WEIGHT = (
+    "SELECT unnamed_0, CASE WHEN regexp_matches(weight, '" + _PACK + "') THEN "
+    "CAST(printf('%.2f', CAST(regexp_extract(weight, '" + _PACK + "', 1) AS DOUBLE) * "
+    "CAST(regexp_extract(weight, '" + _PACK + "', 2) AS DOUBLE) / "
+    "CASE WHEN regexp_extract(weight, '" + _PACK + "', 3) = 'kg' THEN 1.0 ELSE 1000.0 END) AS DOUBLE) "
+    "END AS weight FROM product_records"
+)
 PARSE_MIXED_DATES = f"SELECT index, {mixed_date('opening_date')} AS opening_date FROM store_details"
 ASSEMBLE_TIMESTAMP = f"SELECT date_uuid, {sale_instant()} AS date_time FROM sale_times"
 NULL_JUNK = (
@@ -304,6 +312,13 @@ LOAD_DIM_CARD_DETAILS = _with(CARDS_CTE) + "SELECT * FROM cards_t"
 LOAD_DIM_STORE_DETAILS = _with(STORES_CTE) + "SELECT * FROM stores_t"
 LOAD_DIM_PRODUCTS = _with(PRODUCTS_CTE) + "SELECT * FROM products_t"
 
+CLEAN_USERS = LOAD_DIM_USERS
+CLEAN_CARDS = LOAD_DIM_CARD_DETAILS
+CLEAN_STORES = LOAD_DIM_STORE_DETAILS
+CLEAN_PRODUCTS = LOAD_DIM_PRODUCTS
+CLEAN_ORDERS = LOAD_ORDERS_TABLE
+CLEAN_SALE_TIMES = LOAD_DIM_DATE_TIMES
+
 
 def _violations(table: str, cte: str, key: str) -> str:
     return (

@@ -145,6 +145,11 @@ def run_weight_to_kg(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.select("unnamed_0", numbers.weight_to_kg("weight").alias("weight"))
 
 
+def run_multipack_weight(spark: SparkSession, source_dir: str) -> DataFrame:
+    products = read_raw(spark, source_dir, "product_records")
+    return products.select("unnamed_0", numbers.multipack_weight("weight").alias("weight"))
+
+
 def run_parse_mixed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     stores = read_raw(spark, source_dir, "store_details")
     return stores.select("index", dates.parse_mixed_dates("opening_date").alias("opening_date"))
@@ -229,6 +234,33 @@ def run_parse_date_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.parse_date_columns(read_raw(spark, source_dir, "user_records"))
 
 
+# Cleaning pipelines: the cleaned table of each load, not stored -----------------------
+
+
+def run_clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean(spark, source_dir, "dim_users")
+
+
+def run_clean_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean(spark, source_dir, "dim_card_details")
+
+
+def run_clean_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean(spark, source_dir, "dim_store_details")
+
+
+def run_clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean(spark, source_dir, "dim_products")
+
+
+def run_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean(spark, source_dir, "orders_table")
+
+
+def run_clean_sale_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean(spark, source_dir, "dim_date_times")
+
+
 # Star loads, build and checks -----------------------------------------------------------
 
 

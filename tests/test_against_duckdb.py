@@ -18,6 +18,13 @@ CASES = {
     "parse_price": (jobs.run_parse_price, sql.PARSE_PRICE),
     "weight_to_kg": (jobs.run_weight_to_kg, sql.WEIGHT_TO_KG),
     "parse_mixed_dates": (jobs.run_parse_mixed_dates, sql.PARSE_MIXED_DATES),
+    "multipack_weight": (jobs.run_multipack_weight, sql.MULTIPACK_WEIGHT),
+    "clean_users": (jobs.run_clean_users, sql.CLEAN_USERS),
+    "clean_cards": (jobs.run_clean_cards, sql.CLEAN_CARDS),
+    "clean_stores": (jobs.run_clean_stores, sql.CLEAN_STORES),
+    "clean_products": (jobs.run_clean_products, sql.CLEAN_PRODUCTS),
+    "clean_orders": (jobs.run_clean_orders, sql.CLEAN_ORDERS),
+    "clean_sale_times": (jobs.run_clean_sale_times, sql.CLEAN_SALE_TIMES),
     "assemble_timestamp": (jobs.run_assemble_timestamp, sql.ASSEMBLE_TIMESTAMP),
     "null_junk": (jobs.run_null_junk, sql.NULL_JUNK),
     "valid_uuid": (jobs.run_valid_uuid, sql.VALID_UUID),
