@@ -84,7 +84,8 @@ def expand_counts(
     A row with a very large count is first cut into chunks of at most
     ``chunk`` rows; the chunk descriptors are shuffled round-robin before
     they are exploded, so no single task emits a hot key's rows alone.
-    Adds ``__copy``, the 0-based copy number, and drops ``count_col``.
+    Replaces ``count_col`` by ``__copy``, the 0-based copy number, and
+    ``__n``, the row's count, so callers can tell the last copy.
     """
     keep = [F.col(c) for c in df.columns if c != count_col]
     chunks = df.select(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a dimension side may have to be broadcast to every
 # executor. Only the join key and the few columns a report needs are
-# broadcast, so this stays within tens of megabytes.
-BROADCAST_MAX_ROWS = 1_000_000
+# broadcast, so this stays within a few tens of megabytes.
+BROADCAST_MAX_ROWS = 250_000
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -181,3 +181,31 @@ def test_next_sale_gap_matches_brute_force(spark):
         middle = -(-len(secs) // 2)
         ranks = [i + 1 for i, v in enumerate(secs) if v == med[y].median_gap_seconds]
         assert ranks and min(abs(r - middle) for r in ranks) <= max(1, 0.01 * len(secs))
+
+
+def test_results_do_not_depend_on_partition_counts(spark):
+    rnd = random.Random(11)
+    orders = [(f"t{rnd.randint(0, 40)}", rnd.choice("ABC"), rnd.choice(["W1", "G1", "D1"]), rnd.randint(1, 9))
+              for _ in range(500)]
+    o = spark.createDataFrame(orders, "date_uuid string, product_code string, store_code string, product_quantity int")
+    p = spark.createDataFrame([("A", Decimal("1.10")), ("B", Decimal("2.25")), ("C", Decimal("0.99"))],
+                              "product_code string, product_price decimal(12,2)")
+    s = spark.createDataFrame([("W1", "Web Portal", "GB"), ("G1", "Local", "GB"), ("D1", "Kiosk", "DE")],
+                              "store_code string, store_type string, country_code string")
+    t = spark.createDataFrame([(f"t{i}", str(2019 + i % 3), str(1 + i % 12), "1", "10:00:00") for i in range(41)],
+                              "date_uuid string, year string, month string, day string, timestamp string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append((
+                values(reports.monthly_sales(o.repartition(int(parts)), p, t)),
+                values(reports.sales_share_by_store_type(o, p, s)),
+                sorted(map(tuple, gaps.next_sale_gap(o, t).collect()), key=str),
+            ))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+    shares = results[0][1]
+    assert abs(sum(r[2] for r in shares) - 100.0) < 1e-9
