@@ -1,6 +1,6 @@
 """Table rules (``DataFrame -> DataFrame``) and distributed ordered operators."""
 
-from starmart.operators.ordered import expand_counts, next_in_group
+from starmart.operators.ordered import expand_counts, global_row_number, next_in_group
 from starmart.operators.tables import (
     INDEX_COLUMNS,
     clean_generic,
@@ -30,6 +30,7 @@ __all__ = [
     "expand_counts",
     "fill_counts",
     "fill_threshold",
+    "global_row_number",
     "is_date_column",
     "next_in_group",
     "parse_date_columns",

@@ -102,3 +102,34 @@ def expand_counts(
         F.explode(F.sequence(start, start + size - 1)).alias("__copy"),
         F.col("__n"),
     )
+
+
+def global_row_number(
+    df: DataFrame, order: Sequence[str], name: str = "row_number", num_ranges: int | None = None
+) -> DataFrame:
+    """Number rows 0, 1, 2, ... in ``order`` without moving all rows to one task.
+
+    Rows are range-partitioned on ``order`` (written once, so the ranges are
+    fixed), numbered inside each range, and shifted by the row counts of
+    the ranges before it; only one count per range reaches the driver.
+    ``order`` should be unique for the numbering to be deterministic.
+    """
+    spark = df.sparkSession
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(c).asc_nulls_first() for c in order]
+    ranged = runtime.stage(
+        df.repartitionByRange(n, *sort_cols).withColumn("__range", F.spark_partition_id()),
+        "numbering",
+    )
+    counts = sorted((r["__range"], r["count"]) for r in ranged.groupBy("__range").count().collect())
+    offsets, total = [], 0
+    for rng, count in counts:
+        offsets.append((rng, total))
+        total += count
+    start = spark.createDataFrame(offsets, "__range int, __offset long")
+    w = Window.partitionBy("__range").orderBy(*sort_cols)
+    numbered = ranged.join(F.broadcast(start), "__range").select(
+        *[F.col(c) for c in df.columns],
+        (F.col("__offset") + F.row_number().over(w) - F.lit(1)).alias(name),
+    )
+    return numbered

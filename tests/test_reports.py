@@ -209,3 +209,13 @@ def test_results_do_not_depend_on_partition_counts(spark):
     assert results[0] == results[1]
     shares = results[0][1]
     assert abs(sum(r[2] for r in shares) - 100.0) < 1e-9
+
+
+def test_global_row_number_is_dense_and_ordered(spark):
+    from starmart.operators.ordered import global_row_number
+
+    rnd = random.Random(5)
+    keys = rnd.sample(range(100000), 777)
+    df = spark.createDataFrame([(k, f"v{k}") for k in keys], "k long, v string")
+    got = sorted((r.k, r.row_number) for r in global_row_number(df, ["k"], num_ranges=9).collect())
+    assert got == [(k, i) for i, k in enumerate(sorted(keys))]
