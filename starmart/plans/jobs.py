@@ -264,39 +264,51 @@ def run_clean_sale_times(spark: SparkSession, source_dir: str) -> DataFrame:
 # Star loads, build and checks -----------------------------------------------------------
 
 
-def _load(spark: SparkSession, source_dir: str, table: str, target_dir: str | None) -> DataFrame:
+def _load(
+    spark: SparkSession, source_dir: str, table: str, target_dir: str | None,
+    replace_existing: bool = False,
+) -> DataFrame:
     target = target_dir or default_target(spark)
-    return star.store_table(_clean(spark, source_dir, table), table, target)
+    return star.store_table(_clean(spark, source_dir, table), table, target, replace_existing)
 
 
-def run_load_dim_users(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    return _load(spark, source_dir, "dim_users", target_dir)
+def run_load_dim_users(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                replace_existing: bool = False) -> DataFrame:
+    return _load(spark, source_dir, "dim_users", target_dir, replace_existing)
 
 
-def run_load_dim_card_details(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    return _load(spark, source_dir, "dim_card_details", target_dir)
+def run_load_dim_card_details(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                replace_existing: bool = False) -> DataFrame:
+    return _load(spark, source_dir, "dim_card_details", target_dir, replace_existing)
 
 
-def run_load_dim_store_details(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    return _load(spark, source_dir, "dim_store_details", target_dir)
+def run_load_dim_store_details(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                replace_existing: bool = False) -> DataFrame:
+    return _load(spark, source_dir, "dim_store_details", target_dir, replace_existing)
 
 
-def run_load_dim_products(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    return _load(spark, source_dir, "dim_products", target_dir)
+def run_load_dim_products(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                replace_existing: bool = False) -> DataFrame:
+    return _load(spark, source_dir, "dim_products", target_dir, replace_existing)
 
 
-def run_load_orders_table(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    return _load(spark, source_dir, "orders_table", target_dir)
+def run_load_orders_table(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                replace_existing: bool = False) -> DataFrame:
+    return _load(spark, source_dir, "orders_table", target_dir, replace_existing)
 
 
-def run_load_dim_date_times(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    return _load(spark, source_dir, "dim_date_times", target_dir)
+def run_load_dim_date_times(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                replace_existing: bool = False) -> DataFrame:
+    return _load(spark, source_dir, "dim_date_times", target_dir, replace_existing)
 
 
-def run_build_star(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def run_build_star(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None,
+    replace_existing: bool = False,
+) -> DataFrame:
     tables = list(loads.LOADS)
     cleaned = dict(zip(tables, cleaned_tables(spark, source_dir, tables)))
-    return star.build_star(cleaned, target_dir or default_target(spark))
+    return star.build_star(cleaned, target_dir or default_target(spark), replace_existing)
 
 
 def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -80,13 +80,20 @@ def table_summary(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def store_table(cleaned: DataFrame, table: str, target_dir: str) -> DataFrame:
-    """Store a cleaned star table as ``target_dir/<table>``, replacing it; return it read back."""
-    return replace_table(cleaned, f"{target_dir.rstrip('/')}/{table}")
+def store_table(
+    cleaned: DataFrame, table: str, target_dir: str, replace_existing: bool = False
+) -> DataFrame:
+    """Store a cleaned star table as ``target_dir/<table>``; return it read back.
+
+    A table written earlier by this process is replaced whole; an older one
+    only with ``replace_existing``.
+    """
+    return replace_table(cleaned, f"{target_dir.rstrip('/')}/{table}", replace_existing=replace_existing)
 
 
 def load_table(
-    spark: SparkSession, source_dir: str, table: str, target_dir: str, stage: bool = True
+    spark: SparkSession, source_dir: str, table: str, target_dir: str, stage: bool = True,
+    replace_existing: bool = False,
 ) -> DataFrame:
     """Read one raw table, clean it and store it as ``target_dir/<table>``, replacing it.
 
@@ -94,10 +101,12 @@ def load_table(
     """
     raw_name, plan = LOADS[table]
     cleaned = plan(read_raw(spark, source_dir, raw_name), stage=stage)
-    return store_table(cleaned, table, target_dir)
+    return store_table(cleaned, table, target_dir, replace_existing)
 
 
-def build_star(cleaned: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
+def build_star(
+    cleaned: Mapping[str, DataFrame], target_dir: str, replace_existing: bool = False
+) -> DataFrame:
     """Store all six cleaned star tables, register them, and check their keys.
 
     Each table is written whole to ``target_dir/<table>`` (replacing any
@@ -110,7 +119,9 @@ def build_star(cleaned: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
     tables = list(LOADS)
     # the six writes are independent Spark jobs; submit them side by side
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        stored = list(pool.map(lambda t: store_table(cleaned[t], t, target_dir), tables))
+        stored = list(pool.map(
+            lambda t: store_table(cleaned[t], t, target_dir, replace_existing), tables
+        ))
     for table, df in zip(tables, stored):
         df.createOrReplaceTempView(table)
     rows = _union([table_summary(t, df) for t, df in zip(tables, stored)]).collect()
@@ -119,13 +130,15 @@ def build_star(cleaned: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
     )
 
 
-def build_star_from_sources(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+def build_star_from_sources(
+    spark: SparkSession, source_dir: str, target_dir: str, replace_existing: bool = False
+) -> DataFrame:
     """Load, clean, type, key-check and store all six star tables from raw sources."""
     cleaned = {
         table: plan(read_raw(spark, source_dir, raw_name))
         for table, (raw_name, plan) in LOADS.items()
     }
-    return build_star(cleaned, target_dir)
+    return build_star(cleaned, target_dir, replace_existing)
 
 
 def conform_types(spark: SparkSession, source_dir: str, stage: bool = True) -> DataFrame:

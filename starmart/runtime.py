@@ -16,6 +16,24 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 250_000
 
 
+# Output folders this process has written, so a later write may replace them.
+_MADE: set[str] = set()
+
+
+def _norm(path: str) -> str:
+    return path.rstrip("/")
+
+
+def made_here(path: str) -> bool:
+    """True when this process wrote ``path`` itself."""
+    return _norm(path) in _MADE
+
+
+def note_made(path: str) -> None:
+    """Record that this process wrote ``path``."""
+    _MADE.add(_norm(path))
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -49,6 +67,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """
     path = fresh_path(df.sparkSession, label)
     df.write.parquet(path)
+    note_made(path)
     return df.sparkSession.read.parquet(path)
 
 

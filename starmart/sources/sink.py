@@ -1,26 +1,39 @@
 """Table sink: store a DataFrame under a name, replacing what was there.
 
-The reference behaviour is "create or replace, no index column". Spark
-never adds an index column, so the stored table has exactly the
-DataFrame's columns, names, types and values.
+Stored tables have exactly the DataFrame's columns, names, types and
+values; Spark never adds an index column. A table this process wrote is
+replaced whole by the next write to the same place. Data that was already
+there before is only replaced when the caller says so, so a mistyped path
+never wipes someone else's folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from starmart import runtime
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path`` replacing any earlier table there; return it read back.
 
+def replace_table(
+    df: DataFrame, path: str, fmt: str = "parquet", replace_existing: bool = False
+) -> DataFrame:
+    """Write ``df`` to ``path`` and return the stored table read back.
+
+    A table this process wrote at ``path`` is replaced whole. Anything else
+    already at ``path`` makes the write fail, unless ``replace_existing``.
     The write runs in parallel, one file per partition.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
+    mode = "overwrite" if (replace_existing or runtime.made_here(path)) else "errorifexists"
+    df.write.mode(mode).format(fmt).save(path)
+    runtime.note_made(path)
     return df.sparkSession.read.format(fmt).load(path)
 
 
 def replace_catalog_table(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace a catalog table ``name`` holding ``df``; return the table."""
+    """Create or replace the managed catalog table ``name``; return the table.
+
+    The catalog owns a managed table's storage and replaces it.
+    """
     df.write.mode("overwrite").saveAsTable(name)
     return df.sparkSession.table(name)
 

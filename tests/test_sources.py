@@ -18,7 +18,7 @@ from starmart.sources.json import read_json_tables
 from starmart.sources.paged import read_paged_tables
 from starmart.sources.rest import fetch_records
 from starmart.sources.sink import replace_jdbc_table, replace_table
-from starmart.streaming.orders import start_order_load, start_sales_by_month
+from starmart.streaming.orders import read_month_totals, start_order_load, start_sales_by_month
 
 
 def fresh_dir() -> str:
@@ -168,6 +168,17 @@ def test_sink_replaces_whole_table(spark):
     assert out.columns == ["k", "v"] and sorted(map(tuple, out.collect())) == [(2, None), (2, None)]
 
 
+def test_sink_never_replaces_data_it_did_not_write(spark):
+    target = os.path.join(fresh_dir(), "someone_elses")
+    os.makedirs(target)
+    with open(os.path.join(target, "keep.txt"), "w") as f:
+        f.write("made up for the test")
+    df = spark.createDataFrame([(1,)], "k long")
+    with pytest.raises(Exception):
+        replace_table(df, target)
+    assert os.path.exists(os.path.join(target, "keep.txt"))
+
+
 ORDER_SCHEMA = (
     "index long, level_0 long, date_uuid string, first_name string, last_name string, "
     "user_uuid string, card_number string, store_code string, product_code string, "
@@ -206,7 +217,7 @@ def test_sales_stream_keeps_month_totals(spark):
     start_sales_by_month(spark, f"{landing}/*", products, times, table, ckpt).awaitTermination()
     spark.createDataFrame(_order_rows(6, 9) + _order_rows(0, 6), ORDER_SCHEMA).write.parquet(f"{landing}/2")
     start_sales_by_month(spark, f"{landing}/*", products, times, table, ckpt).awaitTermination()
-    got = {r.month: float(r.total_sales) for r in spark.read.parquet(table).collect()}
+    got = {r.month: float(r.total_sales) for r in read_month_totals(spark, table).collect()}
     want = {}
     for i in range(9):
         month = "2" if i % 3 == 2 else "1"
