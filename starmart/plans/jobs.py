@@ -312,12 +312,8 @@ def run_build_star(
 
 
 def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    dims = {
-        name: _clean(spark, source_dir, name)
-        for name in ("dim_users", "dim_card_details", "dim_store_details", "dim_products",
-                     "dim_date_times")
-    }
-    return star.check_primary_keys(dims)
+    names = ["dim_users", "dim_card_details", "dim_store_details", "dim_products", "dim_date_times"]
+    return star.check_primary_keys(dict(zip(names, _star(spark, source_dir, *names))))
 
 
 def run_conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,97 +343,93 @@ def run_staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.staff_by_country(_clean(spark, source_dir, "dim_store_details"))
 
 
-def _op(spark, source_dir):
-    o, p, _s, _t = cleaned_tables(
-        spark, source_dir, ["orders_table", "dim_products", "dim_store_details", "dim_date_times"]
-    )
-    return o, p
+def _star(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
+    """The cleaned star tables a report needs, built side by side when missing."""
+    return cleaned_tables(spark, source_dir, list(tables))
 
 
 def run_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.sales_by_month(o, p, _clean(spark, source_dir, "dim_date_times"))
+    o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
+    return reports.sales_by_month(o, p, t)
 
 
 def run_sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.sales_by_channel(o, p, _clean(spark, source_dir, "dim_store_details"))
+    o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
+    return reports.sales_by_channel(o, p, s)
 
 
 def run_sales_share_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.sales_share_by_store_type(o, p, _clean(spark, source_dir, "dim_store_details"))
+    o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
+    return reports.sales_share_by_store_type(o, p, s)
 
 
 def run_top_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.top_sales_months(o, p, _clean(spark, source_dir, "dim_date_times"))
+    o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
+    return reports.top_sales_months(o, p, t)
 
 
 def run_country_sales_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.country_sales_by_store_type(o, p, _clean(spark, source_dir, "dim_store_details"))
+    o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
+    return reports.country_sales_by_store_type(o, p, s)
 
 
 def run_country_store_type_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.country_store_type_sales(o, p, _clean(spark, source_dir, "dim_store_details"))
+    o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
+    return reports.country_store_type_sales(o, p, s)
 
 
 def run_revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.revenue_by_store(o, p, _clean(spark, source_dir, "dim_store_details"))
+    o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
+    return reports.revenue_by_store(o, p, s)
 
 
 def run_revenue_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.revenue_by_country_year(
-        o, p, _clean(spark, source_dir, "dim_store_details"),
-        _clean(spark, source_dir, "dim_date_times"),
+    o, p, s, t = _star(
+        spark, source_dir, "orders_table", "dim_products", "dim_store_details", "dim_date_times"
     )
+    return reports.revenue_by_country_year(o, p, s, t)
 
 
 def run_sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.sales_by_time_period(o, p, _clean(spark, source_dir, "dim_date_times"))
+    o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
+    return reports.sales_by_time_period(o, p, t)
 
 
 def run_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.monthly_sales(o, p, _clean(spark, source_dir, "dim_date_times"))
+    o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
+    return reports.monthly_sales(o, p, t)
 
 
 def run_top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
+    o, p = _star(spark, source_dir, "orders_table", "dim_products")
     return reports.top_products_by_revenue(o, p)
 
 
 def run_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
+    o, p = _star(spark, source_dir, "orders_table", "dim_products")
     return reports.sales_by_category(o, p)
 
 
 def run_channel_sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.channel_sales_by_year(
-        o, p, _clean(spark, source_dir, "dim_store_details"),
-        _clean(spark, source_dir, "dim_date_times"),
+    o, p, s, t = _star(
+        spark, source_dir, "orders_table", "dim_products", "dim_store_details", "dim_date_times"
     )
+    return reports.channel_sales_by_year(o, p, s, t)
 
 
 def run_sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.sales_by_weekday(o, p, _clean(spark, source_dir, "dim_date_times"))
+    o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
+    return reports.sales_by_weekday(o, p, t)
 
 
 def run_revenue_by_buyer_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.revenue_by_buyer_country(o, p, _clean(spark, source_dir, "dim_users"))
+    o, p, u = _star(spark, source_dir, "orders_table", "dim_products", "dim_users")
+    return reports.revenue_by_buyer_country(o, p, u)
 
 
 def run_sales_by_store_opening_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.sales_by_store_opening_year(o, p, _clean(spark, source_dir, "dim_store_details"))
+    o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
+    return reports.sales_by_store_opening_year(o, p, s)
 
 
 def run_card_provider_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -449,28 +441,23 @@ def run_users_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    o, p = _op(spark, source_dir)
-    return reports.orphan_order_lines(
-        o, p, _clean(spark, source_dir, "dim_store_details"),
-        _clean(spark, source_dir, "dim_date_times"),
+    o, p, s, t = _star(
+        spark, source_dir, "orders_table", "dim_products", "dim_store_details", "dim_date_times"
     )
+    return reports.orphan_order_lines(o, p, s, t)
 
 
 def run_mean_sale_gap_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gaps.mean_sale_gap_by_year(
-        _clean(spark, source_dir, "orders_table"), _clean(spark, source_dir, "dim_date_times")
-    )
+    return gaps.mean_sale_gap_by_year(*_star(spark, source_dir, "orders_table", "dim_date_times"))
 
 
 def run_next_sale_gap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gaps.next_sale_gap(
-        _clean(spark, source_dir, "orders_table"), _clean(spark, source_dir, "dim_date_times")
-    )
+    return gaps.next_sale_gap(*_star(spark, source_dir, "orders_table", "dim_date_times"))
 
 
 def run_approx_median_sale_gap_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return gaps.approx_median_sale_gap_by_year(
-        _clean(spark, source_dir, "orders_table"), _clean(spark, source_dir, "dim_date_times")
+        *_star(spark, source_dir, "orders_table", "dim_date_times")
     )
 
 
