@@ -360,6 +360,44 @@ BUILD_STAR = _with(ORDERS_CTE, TIMES_CTE, USERS_CTE, CARDS_CTE, STORES_CTE, PROD
     ])
 )
 
+def _lost(table: str, column: str, target: str, before: str, after: str, frm: str, where: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target_type, "
+        f"COUNT(*) AS rows, COUNT(CASE WHEN ({before}) IS NOT NULL AND ({after}) IS NULL THEN 1 END) "
+        f"AS failed FROM {frm} WHERE {where}"
+    )
+
+
+_USERS_D = f"(SELECT DISTINCT * FROM user_records) d"
+_USERS_W = f"{_not_all_null(USER_COLS)} AND {null_junk('user_uuid')} IS NOT NULL"
+_STORES_D = "(SELECT DISTINCT * FROM store_details) d"
+_PRODUCTS_W = "product_code IS NOT NULL AND uuid IS NOT NULL AND product_name IS NOT NULL"
+CONFORM_TYPES = _with(CARDS_CTE.replace(
+    f"{mixed_date('date_payment_confirmed')} AS date_payment_confirmed",
+    f"{mixed_date('date_payment_confirmed')} AS date_payment_confirmed, "
+    "date_payment_confirmed AS pre_date",
+), PRODUCTS_CTE.replace("FROM products_s", "FROM products_s p0").replace(
+    "removed, product_code\n  FROM products_s p0",
+    "removed, product_code, product_price AS pre_price, weight AS pre_weight, "
+    "date_added AS pre_date\n  FROM products_s p0",
+)) + "\nUNION ALL\n".join([
+    _lost("dim_users", "date_of_birth", "timestamp_ntz", "date_of_birth", mixed_date("date_of_birth"),
+          _USERS_D, _USERS_W),
+    _lost("dim_users", "join_date", "timestamp_ntz", "join_date", mixed_date("join_date"), _USERS_D, _USERS_W),
+    _lost("dim_card_details", "date_payment_confirmed", "timestamp_ntz", "pre_date",
+          "date_payment_confirmed", "cards_t", "TRUE"),
+    _lost("dim_store_details", "staff_numbers", "int", null_junk("staff_numbers"),
+          staff(null_junk("staff_numbers")), _STORES_D, _not_all_null(STORE_COLS)),
+    _lost("dim_store_details", "opening_date", "timestamp_ntz", null_junk("opening_date"),
+          mixed_date(null_junk("opening_date")), _STORES_D, _not_all_null(STORE_COLS)),
+    _lost("dim_products", "product_price", "decimal(12,2)", "pre_price", "product_price", "products_t", "TRUE"),
+    _lost("dim_products", "weight", "double", "pre_weight", "weight", "products_t", "TRUE"),
+    _lost("dim_products", "date_added", "timestamp_ntz", "pre_date", "date_added", "products_t", "TRUE"),
+    _lost("orders_table", "product_quantity", "int", "product_quantity",
+          "TRY_CAST(product_quantity AS INTEGER)", "(SELECT DISTINCT * FROM order_lines) d",
+          _not_all_null(ORDER_COLS)),
+])
+
 # -- reports ---------------------------------------------------------------------------------
 
 STORES_BY_COUNTRY = _with(STORES_CTE) + (

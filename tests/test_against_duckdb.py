@@ -48,6 +48,7 @@ CASES = {
     "build_star": (jobs.run_build_star, sql.BUILD_STAR),
     "check_primary_keys": (jobs.run_check_primary_keys, sql.CHECK_PRIMARY_KEYS),
     "column_profile": (jobs.run_column_profile, sql.COLUMN_PROFILE),
+    "conform_types": (jobs.run_conform_types, sql.CONFORM_TYPES),
     "junk_value_report": (jobs.run_junk_value_report, sql.JUNK_VALUE_REPORT),
     "stores_by_country": (jobs.run_stores_by_country, sql.STORES_BY_COUNTRY),
     "stores_by_locality": (jobs.run_stores_by_locality, sql.STORES_BY_LOCALITY),

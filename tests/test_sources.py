@@ -160,6 +160,23 @@ def test_html_tables_match_a_brute_force_parser(spark):
     assert got == sorted(want)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_html_tables_on_saved_store_pages(spark, scale):
+    from starmart.plans import jobs
+    from tests.conftest import data_dir
+
+    got = jobs.run_source_html_tables(spark, data_dir(scale))
+    mine = sorted((r.page_id, r.table_index, r.row_index, tuple(r.cells)) for r in got.collect())
+    want = []
+    for r in spark.read.parquet(f"{data_dir(scale)}/store_pages.parquet").select("page_id", "html").collect():
+        p = _Cells()
+        p.feed(r.html)
+        for ti, t in enumerate(p.tables):
+            for ri, row in enumerate(t):
+                want.append((r.page_id, ti, ri, tuple(row)))
+    assert mine == sorted(want)
+
+
 def test_sink_replaces_whole_table(spark):
     target = os.path.join(fresh_dir(), "products")
     df = spark.createDataFrame([(1, "£1 long name"), (2, None), (2, None)], "k long, v string")
