@@ -130,6 +130,15 @@ def build_star(
     )
 
 
+def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
+    """The six stored star tables under ``star_dir``, by table name.
+
+    Reports take these DataFrames directly, so a star built once serves any
+    number of reports without cleaning the sources again.
+    """
+    return {table: spark.read.parquet(f"{star_dir.rstrip('/')}/{table}") for table in LOADS}
+
+
 def build_star_from_sources(
     spark: SparkSession, source_dir: str, target_dir: str, replace_existing: bool = False
 ) -> DataFrame:
