@@ -505,6 +505,20 @@ SALES_BY_STORE_OPENING_YEAR = _with(ORDERS_CTE, PRODUCTS_CTE, STORES_CTE) + (
     "CAST(SUM(o.product_quantity) AS BIGINT) AS units, COUNT(*) AS order_rows "
     f"{_OPS}GROUP BY opening_year ORDER BY opening_year ASC NULLS FIRST"
 )
+BASKET_SIZE_BY_CHANNEL = _with(ORDERS_CTE, STORES_CTE) + (
+    "SELECT location, COUNT(*) AS sales, CAST(SUM(lines) AS BIGINT) AS lines, "
+    "CAST(SUM(units) AS BIGINT) AS units, SUM(lines) / COUNT(*) AS lines_per_sale, "
+    "CAST(SUM(units) AS DOUBLE) / COUNT(*) AS units_per_sale FROM ("
+    "SELECT CASE WHEN s.store_type = 'Web Portal' THEN 'Web' ELSE 'Offline' END AS location, "
+    "o.date_uuid, COUNT(*) AS lines, SUM(o.product_quantity) AS units "
+    "FROM orders_t o JOIN stores_t s ON o.store_code = s.store_code GROUP BY location, o.date_uuid) b "
+    "GROUP BY location ORDER BY location"
+)
+IMPOSSIBLE_SALE_DATES = _with(TIMES_CTE) + (
+    "SELECT year, COUNT(*) AS sale_rows, COUNT(CASE WHEN year IS NOT NULL AND month IS NOT NULL "
+    f"AND day IS NOT NULL AND \"timestamp\" IS NOT NULL AND {sale_instant()} IS NULL THEN 1 END) "
+    "AS impossible_rows FROM times_t GROUP BY year ORDER BY year ASC NULLS FIRST"
+)
 CARD_PROVIDER_MIX = _with(CARDS_CTE) + (
     "SELECT card_provider, COUNT(*) AS card_rows, COUNT(DISTINCT card_number) AS cards "
     "FROM cards_t GROUP BY card_provider"

@@ -131,3 +131,25 @@ def approx_median_sale_gap_by_year(
         gaps.cast("bigint").alias("gaps"),
         median.cast("double").alias("median_gap_seconds"),
     )
+
+
+def impossible_sale_dates(times: DataFrame) -> DataFrame:
+    """Per sale year, sale-time rows and those whose date or time cannot exist.
+
+    A row counts as impossible when year, month, day and time of day are
+    all present but do not form a real instant (30 February, month 13,
+    hour 24).
+    """
+    parts_present = (
+        F.col("year").isNotNull() & F.col("month").isNotNull()
+        & F.col("day").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    instant = assemble_timestamp("year", "month", "day", "timestamp")
+    return (
+        times.groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("sale_rows"),
+            F.count_if(parts_present & instant.isNull()).alias("impossible_rows"),
+        )
+        .orderBy(F.col("year").asc_nulls_first())
+    )

@@ -432,6 +432,15 @@ def run_sales_by_store_opening_year(spark: SparkSession, source_dir: str) -> Dat
     return reports.sales_by_store_opening_year(o, p, s)
 
 
+def run_basket_size_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    o, s = _star(spark, source_dir, "orders_table", "dim_store_details")
+    return reports.basket_size_by_channel(o, s)
+
+
+def run_impossible_sale_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gaps.impossible_sale_dates(_clean(spark, source_dir, "dim_date_times"))
+
+
 def run_card_provider_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.card_provider_mix(_clean(spark, source_dir, "dim_card_details"))
 

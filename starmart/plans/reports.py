@@ -413,3 +413,33 @@ def sales_by_store_opening_year(
         .select("opening_year", "total_sales", "units", "order_rows")
         .orderBy(_asc("opening_year"))
     )
+
+
+def basket_size_by_channel(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sales, lines and units per channel, with the mean lines and units per sale.
+
+    A sale is one ``date_uuid``; lines are counted per sale and channel with
+    a map-side partial aggregate first, so a very large sale is one row
+    before the final grouping.
+    """
+    st = broadcast_if_small(stores.select("store_code", channel().alias("location")))
+    per_sale = (
+        orders.select("date_uuid", "store_code", "product_quantity")
+        .join(st, "store_code")
+        .groupBy("location", "date_uuid")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("product_quantity").alias("units"))
+    )
+    return (
+        per_sale.groupBy("location")
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("units").cast("bigint").alias("units"),
+        )
+        .select(
+            "location", "sales", "lines", "units",
+            (F.col("lines") / F.col("sales")).alias("lines_per_sale"),
+            F.try_divide(F.col("units").cast("double"), F.col("sales").cast("double")).alias("units_per_sale"),
+        )
+        .orderBy(_asc("location"))
+    )

@@ -74,6 +74,8 @@ CASES = {
     "sales_by_weekday": (jobs.run_sales_by_weekday, sql.SALES_BY_WEEKDAY),
     "revenue_by_buyer_country": (jobs.run_revenue_by_buyer_country, sql.REVENUE_BY_BUYER_COUNTRY),
     "sales_by_store_opening_year": (jobs.run_sales_by_store_opening_year, sql.SALES_BY_STORE_OPENING_YEAR),
+    "basket_size_by_channel": (jobs.run_basket_size_by_channel, sql.BASKET_SIZE_BY_CHANNEL),
+    "impossible_sale_dates": (jobs.run_impossible_sale_dates, sql.IMPOSSIBLE_SALE_DATES),
 }
 
 # Reports whose row order is part of the result (with a total order on their keys).
@@ -82,7 +84,7 @@ ORDERED = {
     "top_sales_months", "staff_by_country", "mean_sale_gap_by_year", "revenue_by_country_year",
     "sales_by_time_period", "monthly_sales", "top_products_by_revenue", "sales_by_category",
     "channel_sales_by_year", "sales_by_weekday", "revenue_by_buyer_country",
-    "sales_by_store_opening_year",
+    "sales_by_store_opening_year", "basket_size_by_channel", "impossible_sale_dates",
 }
 
 
