@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, over the raw tables registered as views by name.
+"""SQL for DuckDB stating what each query returns, over the raw tables as views.
 
 Each constant states, in DuckDB's dialect, what one query returns, written
 independently of the Spark code (DuckDB's own ``strptime``, ``printf`` and

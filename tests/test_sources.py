@@ -111,7 +111,7 @@ def test_paged_tables_stack_by_header(spark):
 
 
 class _Cells(HTMLParser):
-    """Brute-force table reader used as the reference for the Spark version."""
+    """Brute-force table reader that the Spark version is checked against."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
