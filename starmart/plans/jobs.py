@@ -311,6 +311,17 @@ def run_build_star(
     return star.build_star(cleaned, target_dir or default_target(spark), replace_existing)
 
 
+def run_build_bucketed_star(
+    spark: SparkSession, source_dir: str, database: str = "starmart",
+    location: str | None = None, buckets: int | None = None, replace_existing: bool = False,
+) -> dict[str, DataFrame]:
+    """Clean all six tables and store them as catalog tables bucketed for the reports."""
+    tables = list(loads.LOADS)
+    cleaned = dict(zip(tables, cleaned_tables(spark, source_dir, tables)))
+    where = location or f"{runtime.work_dir(spark)}/bucketed-star"
+    return star.store_bucketed_star(cleaned, database, where, buckets, replace_existing)
+
+
 def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     names = ["dim_users", "dim_card_details", "dim_store_details", "dim_products", "dim_date_times"]
     return star.check_primary_keys(dict(zip(names, _star(spark, source_dir, *names))))

@@ -21,6 +21,7 @@ from starmart.operators.tables import (
     present,
 )
 from starmart.plans.loads import LOADS, PRE, STAR_KEYS, TYPED_COLUMNS
+from starmart.runtime import made_here, note_made
 from starmart.sources.raw import read_raw
 from starmart.sources.sink import replace_table
 
@@ -130,6 +131,49 @@ def build_star(
     )
 
 
+# Tables bucketed on the sale key, so the fact and the sale times join, and
+# the fact is summed per sale, without a shuffle.
+BUCKET_KEYS = {"orders_table": "date_uuid", "dim_date_times": "date_uuid"}
+
+
+def store_bucketed_star(
+    cleaned: Mapping[str, DataFrame],
+    database: str,
+    location: str,
+    buckets: int | None = None,
+    replace_existing: bool = False,
+) -> dict[str, DataFrame]:
+    """Store the star as catalog tables ``database.<table>`` under ``location``.
+
+    The fact and the sale times are bucketed and sorted by ``date_uuid`` into
+    ``buckets`` buckets (by default the shuffle partition count). Rows are
+    hash-partitioned on the key before writing, which is the bucketing hash,
+    so each bucket is one file. Reports reading these tables through the
+    catalog then sum lines per sale and join them to the sale times with
+    no exchange on either side. A table this process stored is replaced;
+    older data under ``location`` only with ``replace_existing``.
+    """
+    first = next(iter(cleaned.values()))
+    spark = first.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    out = {}
+    for table in LOADS:
+        df = cleaned[table]
+        path = f"{location.rstrip('/')}/{table}"
+        name = f"{database}.{table}"
+        mode = "overwrite" if (replace_existing or made_here(path)) else "errorifexists"
+        key = BUCKET_KEYS.get(table)
+        if key is not None:
+            writer = df.repartition(n, key).write.bucketBy(n, key).sortBy(key)
+        else:
+            writer = df.write
+        writer.mode(mode).option("path", path).saveAsTable(name)
+        note_made(path)
+        out[table] = spark.table(name)
+    return out
+
+
 def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
     """The six stored star tables under ``star_dir``, by table name.
 

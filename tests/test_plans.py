@@ -49,3 +49,22 @@ def test_next_gap_windows_only_within_ranges(spark):
     windows = [line for line in text.splitlines() if line.strip().startswith("Arguments") and "windowspecdefinition" in line]
     assert windows
     assert all("windowspecdefinition(__range" in w or "windowspecdefinition(__range" in w.replace(" ", "") for w in windows)
+
+
+def test_bucketed_star_joins_sales_without_a_shuffle(spark):
+    from starmart.plans import reports
+
+    tables = jobs.run_build_bucketed_star(spark, data_dir("sf0.01"), database="bucketed_test")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orders, times = tables["orders_table"], tables["dim_date_times"]
+        per_sale = orders.groupBy("date_uuid").count()
+        joined = per_sale.join(times.select("date_uuid", "month"), "date_uuid")
+        text = plan_text(joined)
+        assert "SortMergeJoin" in text and "Exchange" not in text
+        plain = jobs.run_sales_by_month(spark, data_dir("sf0.01")).collect()
+        bucketed = reports.sales_by_month(orders, tables["dim_products"], times).collect()
+        assert bucketed == plain
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
