@@ -99,3 +99,21 @@ def test_job_matches_duckdb(spark, scale, name):
     expected = rows_of(cur.fetchall())
     assert [d[0] for d in cur.description] == result.columns
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_median_gap_rank_is_within_one_percent(spark, scale):
+    gaps_by_year: dict = {}
+    for year, diff in duck(scale).execute(
+        f"SELECT year, epoch(time_difference) FROM ({sql.NEXT_SALE_GAP}) g WHERE time_difference IS NOT NULL"
+    ).fetchall():
+        gaps_by_year.setdefault(year, []).append(float(diff))
+    got = {r.year: r for r in jobs.run_approx_median_sale_gap_by_year(spark, data_dir(scale)).collect()}
+    assert set(got) == set(gaps_by_year)
+    for year, values in gaps_by_year.items():
+        values.sort()
+        n = len(values)
+        assert got[year].gaps == n
+        middle = -(-n // 2)
+        ranks = [i + 1 for i, v in enumerate(values) if abs(v - got[year].median_gap_seconds) < 1e-6]
+        assert ranks and min(abs(r - middle) for r in ranks) <= max(1, 0.01 * n)
