@@ -519,6 +519,19 @@ IMPOSSIBLE_SALE_DATES = _with(TIMES_CTE) + (
     f"AND day IS NOT NULL AND \"timestamp\" IS NOT NULL AND {sale_instant()} IS NULL THEN 1 END) "
     "AS impossible_rows FROM times_t GROUP BY year ORDER BY year ASC NULLS FIRST"
 )
+REPEAT_BUYERS = _with(ORDERS_CTE, PRODUCTS_CTE, USERS_CTE) + (
+    "SELECT o.user_uuid AS user_uuid, COUNT(DISTINCT o.date_uuid) AS sales, COUNT(*) AS order_rows, "
+    f"{MONEY} AS total_sales FROM orders_t o JOIN products_t p ON o.product_code = p.product_code "
+    "WHERE o.user_uuid IN (SELECT user_uuid FROM users_t WHERE user_uuid IS NOT NULL) "
+    "GROUP BY o.user_uuid HAVING COUNT(DISTINCT o.date_uuid) >= 2 "
+    "ORDER BY sales DESC, total_sales DESC NULLS FIRST, user_uuid"
+)
+CARD_EXPIRY_PROFILE = _with(CARDS_CTE) + (
+    "SELECT CASE WHEN regexp_full_match(expiry_date, '[0-9]{2}/[0-9]{2}') "
+    "THEN 2000 + CAST(split_part(expiry_date, '/', 2) AS INTEGER) END AS expiry_year, "
+    "card_provider, COUNT(*) AS card_rows, COUNT(DISTINCT card_number) AS cards FROM cards_t "
+    "GROUP BY expiry_year, card_provider ORDER BY expiry_year ASC NULLS FIRST, card_provider ASC NULLS FIRST"
+)
 CARD_PROVIDER_MIX = _with(CARDS_CTE) + (
     "SELECT card_provider, COUNT(*) AS card_rows, COUNT(DISTINCT card_number) AS cards "
     "FROM cards_t GROUP BY card_provider"

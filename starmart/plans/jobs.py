@@ -452,6 +452,15 @@ def run_impossible_sale_dates(spark: SparkSession, source_dir: str) -> DataFrame
     return gaps.impossible_sale_dates(_clean(spark, source_dir, "dim_date_times"))
 
 
+def run_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    o, p, u = _star(spark, source_dir, "orders_table", "dim_products", "dim_users")
+    return reports.repeat_buyers(o, p, u)
+
+
+def run_card_expiry_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.card_expiry_profile(_clean(spark, source_dir, "dim_card_details"))
+
+
 def run_card_provider_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.card_provider_mix(_clean(spark, source_dir, "dim_card_details"))
 

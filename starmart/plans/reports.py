@@ -443,3 +443,46 @@ def basket_size_by_channel(orders: DataFrame, stores: DataFrame) -> DataFrame:
         )
         .orderBy(_asc("location"))
     )
+
+
+def repeat_buyers(orders: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+    """Registered buyers with two or more sales: sales, lines and revenue, most sales first.
+
+    A sale is one ``date_uuid``. Only lines with a known product count, and
+    only buyers present in the users dimension (a semi join, so a buyer
+    listed twice is still one row).
+    """
+    prod = broadcast_if_small(products.select("product_code", "product_price"))
+    lines = orders.select("user_uuid", "date_uuid", "product_code", "product_quantity").join(
+        prod, "product_code"
+    )
+    per_buyer = lines.groupBy("user_uuid").agg(
+        F.countDistinct("date_uuid").alias("sales"),
+        F.count(F.lit(1)).alias("order_rows"),
+        F.sum(F.col("product_quantity") * F.col("product_price")).cast(MONEY).alias("total_sales"),
+    )
+    known = users.select("user_uuid").where(F.col("user_uuid").isNotNull())
+    return (
+        per_buyer.where(F.col("sales") >= 2)
+        .join(known, "user_uuid", "left_semi")
+        .select("user_uuid", "sales", "order_rows", "total_sales")
+        .orderBy(F.col("sales").desc(), _desc("total_sales"), _asc("user_uuid"))
+    )
+
+
+# Card expiry written as MM/YY.
+EXPIRY = r"^([0-9]{2})/([0-9]{2})\z"
+
+
+def card_expiry_profile(cards: DataFrame) -> DataFrame:
+    """Card rows and distinct cards per expiry year (20YY from MM/YY) and provider."""
+    year = F.when(
+        F.col("expiry_date").rlike(EXPIRY),
+        F.lit(2000) + F.regexp_extract("expiry_date", EXPIRY, 2).cast("int"),
+    )
+    return (
+        cards.select(year.alias("expiry_year"), "card_provider", "card_number")
+        .groupBy("expiry_year", "card_provider")
+        .agg(F.count(F.lit(1)).alias("card_rows"), F.countDistinct("card_number").alias("cards"))
+        .orderBy(_asc("expiry_year"), _asc("card_provider"))
+    )

@@ -76,6 +76,8 @@ CASES = {
     "sales_by_store_opening_year": (jobs.run_sales_by_store_opening_year, sql.SALES_BY_STORE_OPENING_YEAR),
     "basket_size_by_channel": (jobs.run_basket_size_by_channel, sql.BASKET_SIZE_BY_CHANNEL),
     "impossible_sale_dates": (jobs.run_impossible_sale_dates, sql.IMPOSSIBLE_SALE_DATES),
+    "repeat_buyers": (jobs.run_repeat_buyers, sql.REPEAT_BUYERS),
+    "card_expiry_profile": (jobs.run_card_expiry_profile, sql.CARD_EXPIRY_PROFILE),
 }
 
 # Reports whose row order is part of the result (with a total order on their keys).
@@ -85,6 +87,7 @@ ORDERED = {
     "sales_by_time_period", "monthly_sales", "top_products_by_revenue", "sales_by_category",
     "channel_sales_by_year", "sales_by_weekday", "revenue_by_buyer_country",
     "sales_by_store_opening_year", "basket_size_by_channel", "impossible_sale_dates",
+    "repeat_buyers", "card_expiry_profile",
 }
 
 
