@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.runtime import broadcast_if_small
+from starmart.runtime import broadcast_if_small, is_small
 
 MONEY = "decimal(38,2)"
 
@@ -53,22 +53,21 @@ def sales_facts(
 ) -> DataFrame:
     """Order lines joined to the dimensions, as partial sums ready for grouping.
 
-    Returns one row per joined group of lines with the requested dimension
-    columns and three measures: ``revenue`` (decimal), ``units`` and
-    ``lines`` (joined row count). Summing the measures over any grouping of
-    the dimension columns gives the same result as summing over joined
-    lines, including the multiplication of lines by duplicated keys.
+    Returns rows with the requested dimension columns and three measures:
+    ``revenue`` (decimal), ``units`` and ``lines`` (joined row count).
+    Summing the measures over any grouping of the dimension columns gives
+    the same result as summing over joined lines, including the
+    multiplication of lines by duplicated keys: within a group of lines
+    that share a product row, revenue is the price times the summed
+    quantity, exactly.
     """
-    lines = orders.select("date_uuid", "product_code", "store_code", "product_quantity")
     prod = products.select("product_code", "product_price", *product_cols)
-    df = lines.join(broadcast_if_small(prod), "product_code")
-    df = df.withColumn("revenue", F.col("product_quantity") * F.col("product_price"))
-
+    all_small = is_small(prod)
+    prod = F.broadcast(prod) if all_small else prod
+    st = None
     store_names: list[str] = []
     if stores is not None:
-        st = stores
-        if store_filter is not None:
-            st = st.filter(store_filter)
+        st = stores if store_filter is None else stores.filter(store_filter)
         exprs = []
         for item in store_cols:
             if isinstance(item, tuple):
@@ -78,10 +77,36 @@ def sales_facts(
                 exprs.append(F.col(item))
                 store_names.append(item)
         st = st.select("store_code", *exprs)
-        df = df.join(broadcast_if_small(st), "store_code")
-
+        st_small = is_small(st)
+        all_small = all_small and st_small
+        st = F.broadcast(st) if st_small else st
     keys = list(product_cols) + store_names
+
+    if times is None and not all_small:
+        # A dimension too large to broadcast: sum lines per product and store
+        # first, so the shuffle joins see one row per pair, not one per line.
+        pairs = orders.groupBy("product_code", "store_code").agg(
+            F.sum("product_quantity").alias("units"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+        df = pairs.join(prod, "product_code")
+        if st is not None:
+            df = df.join(st, "store_code")
+        return df.select(
+            *keys,
+            (F.col("units") * F.col("product_price")).alias("revenue"),
+            F.col("units").cast("bigint").alias("units"),
+            F.col("lines").cast("bigint").alias("lines"),
+        )
+
+    lines = orders.select("date_uuid", "product_code", "store_code", "product_quantity")
+    df = lines.join(prod, "product_code")
+    if st is not None:
+        df = df.join(st, "store_code")
+    df = df.withColumn("revenue", F.col("product_quantity") * F.col("product_price"))
     if times is None:
+        # Broadcast joins ran map-side; the caller's grouping aggregates
+        # partially before its only shuffle.
         return df.select(
             *keys,
             F.col("revenue"),

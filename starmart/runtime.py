@@ -75,19 +75,23 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 _SMALL: dict[tuple[str, int, int], bool] = {}
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
 
+    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``.
+
     The answer is remembered per plan (``semanticHash``), so a dimension that
     several reports join is counted once per session.
     """
+    if max_rows is None:
+        max_rows = BROADCAST_MAX_ROWS
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
     if key not in _SMALL:
         _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
     return _SMALL[key]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for a broadcast join only when its row count is proven small.
 
     Larger inputs are left to a shuffle join, where adaptive execution still

@@ -219,3 +219,23 @@ def test_global_row_number_is_dense_and_ordered(spark):
     df = spark.createDataFrame([(k, f"v{k}") for k in keys], "k long, v string")
     got = sorted((r.k, r.row_number) for r in global_row_number(df, ["k"], num_ranges=9).collect())
     assert got == [(k, i) for i, k in enumerate(sorted(keys))]
+
+
+def test_large_dimension_plans_give_the_same_results(spark, star, monkeypatch):
+    from starmart import runtime
+
+    o, p, s, t = star
+    before = [
+        values(reports.sales_by_channel(o, p, s)),
+        sorted(values(reports.country_store_type_sales(o, p, s))),
+        values(reports.sales_by_category(o, p)),
+        values(reports.sales_by_month(o, p, t)),
+    ]
+    monkeypatch.setattr(runtime, "BROADCAST_MAX_ROWS", 1)
+    after = [
+        values(reports.sales_by_channel(o, p, s)),
+        sorted(values(reports.country_store_type_sales(o, p, s))),
+        values(reports.sales_by_category(o, p)),
+        values(reports.sales_by_month(o, p, t)),
+    ]
+    assert after == before
