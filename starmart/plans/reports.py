@@ -287,16 +287,21 @@ def monthly_sales(orders: DataFrame, products: DataFrame, times: DataFrame) -> D
 
 
 def top_products_by_revenue(orders: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` products with the highest revenue, with their smallest name."""
-    lines = orders.select("product_code", "product_quantity")
-    prod = products.select("product_code", "product_price", "product_name")
-    df = lines.join(broadcast_if_small(prod), "product_code")
+    """The ``n`` products with the highest revenue, with their smallest name.
+
+    Lines are summed per product code first (map-side partial aggregate), so
+    the join to the catalogue sees one row per product whatever its size; a
+    code listed twice in the catalogue still counts its lines twice.
+    """
+    per_product = orders.groupBy("product_code").agg(F.sum("product_quantity").alias("units"))
+    prod = broadcast_if_small(products.select("product_code", "product_price", "product_name"))
+    joined = per_product.join(prod, "product_code")
     return (
-        df.groupBy("product_code")
+        joined.groupBy("product_code")
         .agg(
             F.min("product_name").alias("product_name"),
-            F.sum(F.col("product_quantity") * F.col("product_price")).cast(MONEY).alias("total_sales"),
-            F.sum("product_quantity").cast("bigint").alias("units"),
+            F.sum(F.col("units") * F.col("product_price")).cast(MONEY).alias("total_sales"),
+            F.sum("units").cast("bigint").alias("units"),
         )
         .orderBy(_desc("total_sales"), _asc("product_code"))
         .limit(n)
