@@ -80,6 +80,20 @@ def cleaned_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame
     return _CLEANED[key]
 
 
+def release(spark: SparkSession) -> int:
+    """Forget this session's cleaned tables and delete the folders staged for them.
+
+    Returns the number of staged folders removed. Later jobs clean and
+    stage again from the sources.
+    """
+    app = spark.sparkContext.applicationId
+    with _LOCKS_GUARD:
+        for key in [k for k in _CLEANED if k[0] == app]:
+            del _CLEANED[key]
+    runtime.forget_size_checks(spark)
+    return runtime.remove_staged(spark)
+
+
 def cleaned_tables(spark: SparkSession, source_dir: str, tables: list[str]) -> list[DataFrame]:
     """Several cleaned star tables; the missing ones are built as concurrent Spark jobs.
 

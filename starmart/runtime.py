@@ -91,6 +91,13 @@ def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     return _SMALL[key]
 
 
+def forget_size_checks(spark: SparkSession) -> None:
+    """Drop the remembered size checks of this session."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _SMALL if k[0] == app]:
+        del _SMALL[key]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for a broadcast join only when its row count is proven small.
 
@@ -109,3 +116,22 @@ def ship_with_tasks(module_name: str) -> None:
     lets jobs run where only the driver has the package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def remove_staged(spark: SparkSession) -> int:
+    """Delete the staged folders this process wrote under the work folder.
+
+    Only folders created by ``stage`` in this process are touched; tables
+    written elsewhere are left alone. Returns the number of folders removed.
+    DataFrames read from them must not be used afterwards.
+    """
+    base = f"{work_dir(spark)}/starmart/"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    for made in sorted(p for p in _MADE if p.startswith(base)):
+        path = jvm.org.apache.hadoop.fs.Path(made)
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+        _MADE.discard(made)
+    return removed

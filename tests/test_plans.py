@@ -68,3 +68,17 @@ def test_bucketed_star_joins_sales_without_a_shuffle(spark):
         assert bucketed == plain
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_release_removes_only_staged_folders(spark):
+    import os
+
+    from starmart import runtime
+
+    first = jobs.run_sales_by_month(spark, data_dir("sf0.001")).collect()
+    base = runtime.work_dir(spark).replace("file:", "") + "/starmart"
+    assert os.listdir(base)
+    removed = jobs.release(spark)
+    assert removed > 0
+    assert not [d for d in os.listdir(base) if not d.startswith(".")]
+    assert jobs.run_sales_by_month(spark, data_dir("sf0.001")).collect() == first
