@@ -13,7 +13,6 @@ rule's result, so that a rule can be checked row by row.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,12 +29,6 @@ def default_target(spark: SparkSession) -> str:
     return f"{runtime.work_dir(spark)}/star"
 
 
-# Cleaned star tables of this process, by session, source folder, table and
-# the version of the table's files. The cleaned data is staged in the shared
-# work folder, so reusing it across jobs is as safe as reading it again.
-_CLEANED: dict[tuple, DataFrame] = {}
-_KEY_LOCKS: dict[tuple, threading.Lock] = {}
-_LOCKS_GUARD = threading.Lock()
 
 
 def source_version(spark: SparkSession, path: str) -> tuple:
@@ -63,34 +56,24 @@ def cleaned_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame
     not written again.
     """
     raw_name, plan = loads.LOADS[table]
-    key = (
-        spark.sparkContext.applicationId,
-        source_dir.rstrip("/"),
-        table,
-        source_version(spark, raw_path(source_dir, raw_name)),
-    )
-    with _LOCKS_GUARD:
-        lock = _KEY_LOCKS.setdefault(key, threading.Lock())
-    with lock:
-        if key not in _CLEANED:
-            cleaned = plan(read_raw(spark, source_dir, raw_name))
-            if loads.STAR_KEYS.get(table) is not None:
-                cleaned = runtime.stage(cleaned, f"clean-{table}")
-            _CLEANED[key] = cleaned
-    return _CLEANED[key]
+    version = source_version(spark, raw_path(source_dir, raw_name))
+
+    def build() -> DataFrame:
+        cleaned = plan(read_raw(spark, source_dir, raw_name))
+        if loads.STAR_KEYS.get(table) is not None:
+            cleaned = runtime.stage(cleaned, f"clean-{table}")
+        return cleaned
+
+    return runtime.remembered(spark, ("cleaned", source_dir.rstrip("/"), table, version), build)
 
 
 def release(spark: SparkSession) -> int:
-    """Forget this session's cleaned tables and delete the folders staged for them.
+    """Forget this session's reused results and delete the folders staged for them.
 
     Returns the number of staged folders removed. Later jobs clean and
     stage again from the sources.
     """
-    app = spark.sparkContext.applicationId
-    with _LOCKS_GUARD:
-        for key in [k for k in _CLEANED if k[0] == app]:
-            del _CLEANED[key]
-    runtime.forget_size_checks(spark)
+    runtime.forget(spark)
     return runtime.remove_staged(spark)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
 import sys
+import threading
 import uuid
+from typing import TypeVar
 
 from pyspark import cloudpickle
 
@@ -71,8 +74,36 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Size checks already made in this process, by plan and row limit.
-_SMALL: dict[tuple[str, int, int], bool] = {}
+T = TypeVar("T")
+
+# Results this process computed once per session and reuses: cleaned tables,
+# size checks, staged intermediate keys. Keys start with the application id.
+_MEMO: dict[tuple, object] = {}
+_MEMO_LOCKS: dict[tuple, threading.Lock] = {}
+_MEMO_GUARD = threading.Lock()
+
+
+def remembered(spark: SparkSession, key: tuple[Hashable, ...], build: Callable[[], T]) -> T:
+    """``build()`` once per session and key; later calls return the same value.
+
+    Concurrent callers with the same key wait for the first one, so a table
+    is never cleaned twice side by side.
+    """
+    full = (spark.sparkContext.applicationId, *key)
+    with _MEMO_GUARD:
+        lock = _MEMO_LOCKS.setdefault(full, threading.Lock())
+    with lock:
+        if full not in _MEMO:
+            _MEMO[full] = build()
+    return _MEMO[full]
+
+
+def forget(spark: SparkSession) -> None:
+    """Drop everything ``remembered`` for this session."""
+    app = spark.sparkContext.applicationId
+    with _MEMO_GUARD:
+        for key in [k for k in _MEMO if k[0] == app]:
+            del _MEMO[key]
 
 
 def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
@@ -83,19 +114,12 @@ def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     The answer is remembered per plan (``semanticHash``), so a dimension that
     several reports join is counted once per session.
     """
-    if max_rows is None:
-        max_rows = BROADCAST_MAX_ROWS
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SMALL[key]
-
-
-def forget_size_checks(spark: SparkSession) -> None:
-    """Drop the remembered size checks of this session."""
-    app = spark.sparkContext.applicationId
-    for key in [k for k in _SMALL if k[0] == app]:
-        del _SMALL[key]
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return remembered(
+        df.sparkSession,
+        ("small", df.semanticHash(), limit),
+        lambda: df.limit(limit + 1).count() <= limit,
+    )
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
