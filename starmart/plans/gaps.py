@@ -115,8 +115,9 @@ def approx_median_sale_gap_by_year(
     Gaps inside a key (lines sharing year, instant and sale) are zeros and
     are counted, not materialised. The gaps between keys feed one
     ``percentile_approx`` sketch per year evaluated on a grid of ``steps + 1``
-    percentages; the wanted rank is read off the grid. Rank error stays
-    below ``1/(2 steps) + 1/accuracy`` of the year's gaps.
+    percentages; the wanted rank is read off the grid. The rank is exact
+    for years with fewer than ``steps`` gaps between keys; beyond that the
+    error stays below ``1/(2 steps) + 1/accuracy`` of the year's gaps.
     """
     keys = keys_with_next(orders, times)
     has_dt = F.col("date_time").isNotNull()
@@ -132,7 +133,9 @@ def approx_median_sale_gap_by_year(
     gaps = F.col("zeros") + F.col("between")
     middle = F.ceil(gaps / F.lit(2))
     rank_in_between = middle - F.col("zeros")
-    index = F.round(rank_in_between / F.col("between") * F.lit(steps)).cast("int")
+    # percentile_approx(p) returns the value of rank ceil(p * n); reading the
+    # grid at (rank - 1/2) / n lands on the exact rank while n < steps.
+    index = F.round((rank_in_between - F.lit(0.5)) / F.col("between") * F.lit(steps)).cast("int")
     index = F.least(F.greatest(index, F.lit(0)), F.lit(steps))
     median = F.when(middle <= F.col("zeros"), F.lit(0.0)).otherwise(F.get(F.col("grid"), index))
     return per_year.where(gaps > 0).select(

@@ -119,4 +119,4 @@ def test_approx_median_gap_rank_is_within_one_percent(spark, scale):
         assert got[year].gaps == n
         middle = -(-n // 2)
         ranks = [i + 1 for i, v in enumerate(values) if abs(v - got[year].median_gap_seconds) < 1e-6]
-        assert ranks and min(abs(r - middle) for r in ranks) <= max(1, 0.01 * n)
+        assert ranks and min(abs(r - middle) for r in ranks) <= 0.01 * n

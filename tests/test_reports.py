@@ -180,7 +180,7 @@ def test_next_sale_gap_matches_brute_force(spark):
         assert med[y].gaps == len(secs)
         middle = -(-len(secs) // 2)
         ranks = [i + 1 for i, v in enumerate(secs) if v == med[y].median_gap_seconds]
-        assert ranks and min(abs(r - middle) for r in ranks) <= max(1, 0.01 * len(secs))
+        assert ranks and min(abs(r - middle) for r in ranks) <= 0.01 * len(secs)
 
 
 def test_results_do_not_depend_on_partition_counts(spark):
@@ -239,3 +239,18 @@ def test_large_dimension_plans_give_the_same_results(spark, star, monkeypatch):
         values(reports.sales_by_month(o, p, t)),
     ]
     assert after == before
+
+
+@pytest.mark.parametrize("lines_per_sale", [1, 2])
+def test_median_gap_is_exact_for_small_years(spark, lines_per_sale):
+    times, orders = [], []
+    for i, minute in enumerate([0, 3, 4, 10, 30, 31, 45]):
+        times.append((f"s{i}", "2020", "1", "1", f"10:{minute:02d}:00"))
+        orders += [(f"s{i}",)] * lines_per_sale
+    t = spark.createDataFrame(times, "date_uuid string, year string, month string, day string, timestamp string")
+    o = spark.createDataFrame(orders, "date_uuid string")
+    row = gaps.approx_median_sale_gap_by_year(o, t).first()
+    between = sorted([180.0, 60.0, 360.0, 1200.0, 60.0, 840.0])
+    values = sorted(between + [0.0] * (7 * (lines_per_sale - 1)))
+    assert row.gaps == len(values)
+    assert row.median_gap_seconds == values[-(-len(values) // 2) - 1]
