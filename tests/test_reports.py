@@ -254,3 +254,15 @@ def test_median_gap_is_exact_for_small_years(spark, lines_per_sale):
     values = sorted(between + [0.0] * (7 * (lines_per_sale - 1)))
     assert row.gaps == len(values)
     assert row.median_gap_seconds == values[-(-len(values) // 2) - 1]
+
+
+def test_median_gap_for_single_sale_years(spark):
+    t = spark.createDataFrame(
+        [("a", "2019", "1", "1", "10:00:00"), ("b", "2020", "1", "1", "10:00:00")],
+        "date_uuid string, year string, month string, day string, timestamp string",
+    )
+    o = spark.createDataFrame([("a",), ("a",), ("a",), ("b",)], "date_uuid string")
+    rows = {r.year: (r.gaps, r.median_gap_seconds) for r in gaps.approx_median_sale_gap_by_year(o, t).collect()}
+    assert rows == {"2019": (2, 0.0)}
+    means = {r.year: r.actual_time_taken for r in gaps.mean_sale_gap_by_year(o, t).collect()}
+    assert means == {"2019": dt.timedelta(0), "2020": None}
