@@ -96,16 +96,19 @@ def _clean(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def run_normalize_phone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace ``+40``..``+49`` dialling codes by ``0``, then drop ``()-`` and spaces."""
     users = read_raw(spark, source_dir, "user_records")
     return users.select("index", text.normalize_phone("phone_number").alias("phone_number"))
 
 
 def run_normalize_address(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Put an address on one line (newline to comma) and upper-case it."""
     users = read_raw(spark, source_dir, "user_records")
     return users.select("index", text.normalize_address("address").alias("address"))
 
 
 def run_normalize_card_number(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep only the digits of a card number; null when fewer than ``min_digits``."""
     cards = read_raw(spark, source_dir, "card_records")
     return cards.select(
         "card_number", text.normalize_card_number("card_number").alias("clean_card_number")
@@ -113,6 +116,7 @@ def run_normalize_card_number(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_split_fused_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card number and expiry recovered from the fused cell, per card row."""
     cards = read_raw(spark, source_dir, "card_records")
     number, expiry = text.split_fused_column(
         loads.FUSED_CARD_COLUMN, text.normalize_card_number("card_number"), "expiry_date"
@@ -123,36 +127,43 @@ def run_split_fused_column(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_strip_noise(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete every literal occurrence of ``noise``, left to right."""
     stores = read_raw(spark, source_dir, "store_details")
     return stores.select("index", text.strip_noise("continent").alias("continent"))
 
 
 def run_extract_integer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Join all digits of a text into one int; null without digits or beyond int."""
     stores = read_raw(spark, source_dir, "store_details")
     return stores.select("index", text.extract_integer("staff_numbers").alias("staff_numbers"))
 
 
 def run_parse_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turn price text such as ``£12.34`` into an exact decimal."""
     products = read_raw(spark, source_dir, "product_records")
     return products.select("unnamed_0", numbers.parse_price("product_price").alias("product_price"))
 
 
 def run_weight_to_kg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Convert weight text with a unit into kilograms, rounded to 2 places."""
     products = read_raw(spark, source_dir, "product_records")
     return products.select("unnamed_0", numbers.weight_to_kg("weight").alias("weight"))
 
 
 def run_multipack_weight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kilograms of a multipack such as ``12x100g`` or ``2x3kg``; null for anything else."""
     products = read_raw(spark, source_dir, "product_records")
     return products.select("unnamed_0", numbers.multipack_weight("weight").alias("weight"))
 
 
 def run_parse_mixed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse a date whose written form varies by row; failures give null."""
     stores = read_raw(spark, source_dir, "store_details")
     return stores.select("index", dates.parse_mixed_dates("opening_date").alias("opening_date"))
 
 
 def run_assemble_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a sale's local instant from text year, month, day and ``H:M:S``."""
     times = read_raw(spark, source_dir, "sale_times")
     return times.select(
         "date_uuid",
@@ -161,6 +172,7 @@ def run_assemble_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_null_junk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue codes and names with sentinels and generated codes nulled."""
     products = read_raw(spark, source_dir, "product_records")
     return products.select(
         "unnamed_0",
@@ -170,16 +182,19 @@ def run_null_junk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_valid_uuid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep a value only if it contains a lower-case hex UUID."""
     times = read_raw(spark, source_dir, "sale_times")
     return times.select("date_uuid", text.valid_uuid("date_uuid").alias("valid_date_uuid"))
 
 
 def run_digits_only(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale times with year, month and day kept only when plain digits."""
     times = read_raw(spark, source_dir, "sale_times")
     return tables.with_columns(times, {p: text.digits_only(p) for p in loads.DATE_PARTS})
 
 
 def run_remap_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country codes with the GGB typo repaired and codes outside the markets nulled."""
     users = read_raw(spark, source_dir, "user_records")
     code = text.allow_list(
         text.remap_values("country_code", text.COUNTRY_CODE_FIXES), text.COUNTRY_CODES
@@ -188,6 +203,7 @@ def run_remap_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_allow_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card rows with providers outside the known list nulled."""
     cards = read_raw(spark, source_dir, "card_records")
     return tables.with_columns(
         cards, {"card_provider": text.allow_list("card_provider", text.CARD_PROVIDERS)}
@@ -198,36 +214,44 @@ def run_allow_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_clean_generic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first clean every source gets."""
     return tables.clean_generic(read_raw(spark, source_dir, "order_lines"))
 
 
 def run_drop_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep each distinct row once, comparing all columns; nulls and NaNs compare equal."""
     return tables.drop_duplicate_rows(read_raw(spark, source_dir, "order_lines"))
 
 
 def run_drop_empty_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove rows in which every column is null (or NaN)."""
     return tables.drop_empty_rows(read_raw(spark, source_dir, "sale_times"))
 
 
 def run_drop_sparse_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep a column only if at least ``floor(fraction * rows)`` cells are filled."""
     return tables.drop_sparse_columns(read_raw(spark, source_dir, "store_details"))
 
 
 def run_drop_index_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove row-number columns that are present; absent names are ignored."""
     return tables.drop_index_columns(read_raw(spark, source_dir, "order_lines"))
 
 
 def run_require_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop rows with a null in any of ``keys``."""
     return tables.require_keys(read_raw(spark, source_dir, "product_records"), loads.PRODUCT_KEYS)
 
 
 def run_scrub_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the junk rule to every column except ``exempt``, in one projection."""
     return tables.scrub_table(
         read_raw(spark, source_dir, "store_details"), exempt=("index", "store_code")
     )
 
 
 def run_parse_date_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse every date-named column with the mixed-form date rule."""
     return tables.parse_date_columns(read_raw(spark, source_dir, "user_records"))
 
 
@@ -235,26 +259,32 @@ def run_parse_date_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned buyer table, not stored."""
     return _clean(spark, source_dir, "dim_users")
 
 
 def run_clean_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned cards table, not stored."""
     return _clean(spark, source_dir, "dim_card_details")
 
 
 def run_clean_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned store table, not stored."""
     return _clean(spark, source_dir, "dim_store_details")
 
 
 def run_clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned catalogue, not stored."""
     return _clean(spark, source_dir, "dim_products")
 
 
 def run_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned order lines, not stored."""
     return _clean(spark, source_dir, "orders_table")
 
 
 def run_clean_sale_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned sale times, not stored."""
     return _clean(spark, source_dir, "dim_date_times")
 
 
@@ -271,31 +301,37 @@ def _load(
 
 def run_load_dim_users(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                 replace_existing: bool = False) -> DataFrame:
+    """Clean the buyer records and store them as dim_users."""
     return _load(spark, source_dir, "dim_users", target_dir, replace_existing)
 
 
 def run_load_dim_card_details(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                 replace_existing: bool = False) -> DataFrame:
+    """Clean the card records and store them as dim_card_details."""
     return _load(spark, source_dir, "dim_card_details", target_dir, replace_existing)
 
 
 def run_load_dim_store_details(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                 replace_existing: bool = False) -> DataFrame:
+    """Clean the store records and store them as dim_store_details."""
     return _load(spark, source_dir, "dim_store_details", target_dir, replace_existing)
 
 
 def run_load_dim_products(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                 replace_existing: bool = False) -> DataFrame:
+    """Clean the catalogue and store it as dim_products."""
     return _load(spark, source_dir, "dim_products", target_dir, replace_existing)
 
 
 def run_load_orders_table(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                 replace_existing: bool = False) -> DataFrame:
+    """Clean the order lines and store them as orders_table."""
     return _load(spark, source_dir, "orders_table", target_dir, replace_existing)
 
 
 def run_load_dim_date_times(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                 replace_existing: bool = False) -> DataFrame:
+    """Clean the sale times and store them as dim_date_times."""
     return _load(spark, source_dir, "dim_date_times", target_dir, replace_existing)
 
 
@@ -303,6 +339,7 @@ def run_build_star(
     spark: SparkSession, source_dir: str, target_dir: str | None = None,
     replace_existing: bool = False,
 ) -> DataFrame:
+    """Store all six cleaned star tables and report rows and key violations per table."""
     tables = list(loads.LOADS)
     cleaned = dict(zip(tables, cleaned_tables(spark, source_dir, tables)))
     return star.build_star(cleaned, target_dir or default_target(spark), replace_existing)
@@ -320,19 +357,23 @@ def run_build_bucketed_star(
 
 
 def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dimension, every key value that is null or not unique, with its row count."""
     names = ["dim_users", "dim_card_details", "dim_store_details", "dim_products", "dim_date_times"]
     return star.check_primary_keys(dict(zip(names, _star(spark, source_dir, *names))))
 
 
 def run_conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per typed star column, the rows whose value was lost by its typing rule."""
     return star.conform_types(spark, source_dir)
 
 
 def run_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill profile of every raw column and whether the generic clean keeps it."""
     return star.column_profile(spark, source_dir)
 
 
 def run_junk_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw text column: filled values, values the junk rule erases, blank values."""
     return star.junk_value_report(spark, source_dir)
 
 
@@ -340,14 +381,17 @@ def run_junk_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_stores_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores per country code; null codes form one group. Unordered."""
     return reports.stores_by_country(_clean(spark, source_dir, "dim_store_details"))
 
 
 def run_stores_by_locality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores per locality, most first; ties by locality, null first."""
     return reports.stores_by_locality(_clean(spark, source_dir, "dim_store_details"))
 
 
 def run_staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total staff per country code, highest first with null totals first."""
     return reports.staff_by_country(_clean(spark, source_dir, "dim_store_details"))
 
 
@@ -357,41 +401,49 @@ def _star(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]
 
 
 def run_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per calendar month with all years pooled, highest first."""
     o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
     return reports.sales_by_month(o, p, t)
 
 
 def run_sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and units sold on the web versus offline, most lines first."""
     o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
     return reports.sales_by_channel(o, p, s)
 
 
 def run_sales_share_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per store type and its percentage of all revenue, highest first."""
     o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
     return reports.sales_share_by_store_type(o, p, s)
 
 
 def run_top_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``n`` year-month pairs with the highest revenue overall."""
     o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
     return reports.top_sales_months(o, p, t)
 
 
 def run_country_sales_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per store type among stores of one country. Unordered."""
     o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
     return reports.country_sales_by_store_type(o, p, s)
 
 
 def run_country_store_type_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per store type and country, every country at once."""
     o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
     return reports.country_store_type_sales(o, p, s)
 
 
 def run_revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and lines per store, with its type and country."""
     o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
     return reports.revenue_by_store(o, p, s)
 
 
 def run_revenue_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per store country and sale year, in key order with nulls first."""
     o, p, s, t = _star(
         spark, source_dir, "orders_table", "dim_products", "dim_store_details", "dim_date_times"
     )
@@ -399,26 +451,31 @@ def run_revenue_by_country_year(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def run_sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines per part of the day, highest revenue first."""
     o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
     return reports.sales_by_time_period(o, p, t)
 
 
 def run_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and units for every year and month found, as a time series."""
     o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
     return reports.monthly_sales(o, p, t)
 
 
 def run_top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``n`` products with the highest revenue, with their smallest name."""
     o, p = _star(spark, source_dir, "orders_table", "dim_products")
     return reports.top_products_by_revenue(o, p)
 
 
 def run_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and units per product category, highest revenue first."""
     o, p = _star(spark, source_dir, "orders_table", "dim_products")
     return reports.sales_by_category(o, p)
 
 
 def run_channel_sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web versus offline lines and revenue for each sale year."""
     o, p, s, t = _star(
         spark, source_dir, "orders_table", "dim_products", "dim_store_details", "dim_date_times"
     )
@@ -426,47 +483,57 @@ def run_channel_sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines per day of the week of the sale, Monday first."""
     o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
     return reports.sales_by_weekday(o, p, t)
 
 
 def run_revenue_by_buyer_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and lines per country of the buyer, highest revenue first."""
     o, p, u = _star(spark, source_dir, "orders_table", "dim_products", "dim_users")
     return reports.revenue_by_buyer_country(o, p, u)
 
 
 def run_sales_by_store_opening_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and lines per opening year of the selling store, oldest first."""
     o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
     return reports.sales_by_store_opening_year(o, p, s)
 
 
 def run_basket_size_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, lines and units per channel, with the mean lines and units per sale."""
     o, s = _star(spark, source_dir, "orders_table", "dim_store_details")
     return reports.basket_size_by_channel(o, s)
 
 
 def run_impossible_sale_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale year, sale-time rows and those whose date or time cannot exist."""
     return gaps.impossible_sale_dates(_clean(spark, source_dir, "dim_date_times"))
 
 
 def run_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registered buyers with two or more sales: sales, lines and revenue, most sales first."""
     o, p, u = _star(spark, source_dir, "orders_table", "dim_products", "dim_users")
     return reports.repeat_buyers(o, p, u)
 
 
 def run_card_expiry_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card rows and distinct cards per expiry year (20YY from MM/YY) and provider."""
     return reports.card_expiry_profile(_clean(spark, source_dir, "dim_card_details"))
 
 
 def run_card_provider_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card rows and distinct card numbers per provider; unknown providers are null."""
     return reports.card_provider_mix(_clean(spark, source_dir, "dim_card_details"))
 
 
 def run_users_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User rows and distinct user ids per country code."""
     return reports.users_by_country(_clean(spark, source_dir, "dim_users"))
 
 
 def run_orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose product, store or sale time has no dimension row."""
     o, p, s, t = _star(
         spark, source_dir, "orders_table", "dim_products", "dim_store_details", "dim_date_times"
     )
@@ -474,14 +541,17 @@ def run_orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_mean_sale_gap_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean gap between consecutive instants per year, longest first."""
     return gaps.mean_sale_gap_by_year(*_star(spark, source_dir, "orders_table", "dim_date_times"))
 
 
 def run_next_sale_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each joined line, the next instant in its year and the gap to it."""
     return gaps.next_sale_gap(*_star(spark, source_dir, "orders_table", "dim_date_times"))
 
 
 def run_approx_median_sale_gap_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median gap per year, in seconds, with the exact gap count."""
     return gaps.approx_median_sale_gap_by_year(
         *_star(spark, source_dir, "orders_table", "dim_date_times")
     )
@@ -491,6 +561,7 @@ def run_approx_median_sale_gap_by_year(spark: SparkSession, source_dir: str) ->
 
 
 def run_source_html_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every table row of the saved store pages as cell texts."""
     pages = read_raw(spark, source_dir, "store_pages")
     return html_tables(pages.select("page_id", "html"))
 
