@@ -1,4 +1,10 @@
-"""Session-level helpers: the shared work folder, staging and checked broadcasts."""
+"""Session-level helpers.
+
+The shared work folder and staging of intermediate results in it, size
+checks before broadcasting, results reused within a session, the record of
+folders this process wrote (so sinks replace only their own output), and
+shipping worker-side code with tasks.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +15,6 @@ import uuid
 from typing import TypeVar
 
 from pyspark import cloudpickle
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
