@@ -45,7 +45,9 @@ def source_version(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in files))
 
 
-def cleaned_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+def cleaned_table(
+    spark: SparkSession, source_dir: str, table: str, audit: bool = False
+) -> DataFrame:
     """The star table ``table`` cleaned from ``source_dir``, computed once per version.
 
     The first call runs the table's load plan (which stages the generic clean
@@ -53,18 +55,25 @@ def cleaned_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame
     DataFrame while the raw files are unchanged. Cleaned dimensions are
     staged as well, so their text rules run once rather than in every
     report; the fact table is a plain projection of its staged clean and is
-    not written again.
+    not written again. The cleaned table keeps, for each typed column, its
+    value before typing; ``audit=True`` returns those ``__pre__`` columns,
+    which the type-loss report reads.
     """
     raw_name, plan = loads.LOADS[table]
     version = source_version(spark, raw_path(source_dir, raw_name))
 
     def build() -> DataFrame:
-        cleaned = plan(read_raw(spark, source_dir, raw_name))
+        cleaned = plan(read_raw(spark, source_dir, raw_name), audit=True)
         if loads.STAR_KEYS.get(table) is not None:
             cleaned = runtime.stage(cleaned, f"clean-{table}")
         return cleaned
 
-    return runtime.remembered(spark, ("cleaned", source_dir.rstrip("/"), table, version), build)
+    audited = runtime.remembered(
+        spark, ("cleaned", source_dir.rstrip("/"), table, version), build
+    )
+    if audit:
+        return audited
+    return audited.select(*[c for c in audited.columns if not c.startswith(loads.PRE)])
 
 
 def release(spark: SparkSession) -> int:
@@ -364,7 +373,10 @@ def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per typed star column, the rows whose value was lost by its typing rule."""
-    return star.conform_types(spark, source_dir)
+    tables = list(star.TYPED_COLUMNS)
+    cleaned_tables(spark, source_dir, tables)
+    audited = {t: cleaned_table(spark, source_dir, t, audit=True) for t in tables}
+    return star.type_losses(audited)
 
 
 def run_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

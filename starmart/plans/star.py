@@ -194,21 +194,20 @@ def build_star_from_sources(
     return build_star(cleaned, target_dir, replace_existing)
 
 
-def conform_types(spark: SparkSession, source_dir: str, stage: bool = True) -> DataFrame:
-    """Per typed star column, the rows whose value was lost by its typing rule.
+def type_losses(audited: Mapping[str, DataFrame]) -> DataFrame:
+    """Per typed column of the audited cleaned tables, the rows that lost their value.
 
-    A value is lost when it was non-null just before the rule and is null
-    after it. Rows that a load drops do not count.
+    ``audited`` maps a star table name to its cleaned table carrying the
+    ``__pre__`` value of each typed column. A value is lost when it was
+    non-null just before its typing rule and is null after it.
     """
     parts = []
     for table, columns in TYPED_COLUMNS.items():
-        raw_name, plan = LOADS[table]
-        audited = plan(read_raw(spark, source_dir, raw_name), stage=stage, audit=True)
         aggs = [F.count(F.lit(1)).alias("rows")] + [
             F.count_if(col(PRE + c).isNotNull() & col(c).isNull()).alias(f"f{i}")
             for i, (c, _t) in enumerate(columns)
         ]
-        counted = audited.agg(*aggs)
+        counted = audited[table].agg(*aggs)
         rows = F.array(*[
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -229,6 +228,19 @@ def conform_types(spark: SparkSession, source_dir: str, stage: bool = True) -> D
     return _union(parts)
 
 
+def conform_types(spark: SparkSession, source_dir: str, stage: bool = True) -> DataFrame:
+    """Per typed star column, the rows whose value was lost by its typing rule.
+
+    Runs each load with its pre-typing values kept. Rows that a load drops
+    do not count.
+    """
+    audited = {
+        table: LOADS[table][1](read_raw(spark, source_dir, LOADS[table][0]), stage=stage, audit=True)
+        for table in TYPED_COLUMNS
+    }
+    return type_losses(audited)
+
+
 def _per_column_rows(table: str, df: DataFrame, measures: dict[str, callable]) -> DataFrame:
     """One aggregate over ``df``, unpivoted to one row per column of ``df``."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
