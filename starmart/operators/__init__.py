@@ -5,6 +5,7 @@ from starmart.operators.tables import (
     INDEX_COLUMNS,
     clean_generic,
     col,
+    distinct_rows,
     drop_duplicate_rows,
     drop_empty_rows,
     drop_index_columns,
@@ -23,6 +24,7 @@ __all__ = [
     "INDEX_COLUMNS",
     "clean_generic",
     "col",
+    "distinct_rows",
     "drop_duplicate_rows",
     "drop_empty_rows",
     "drop_index_columns",

@@ -95,11 +95,17 @@ def drop_index_columns(df: DataFrame, names: Iterable[str] = INDEX_COLUMNS) -> D
     return df.select(*[col(name) for name in df.columns if name not in drop])
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Repeated rows kept once, then rows with every column null dropped."""
+    return drop_empty_rows(drop_duplicate_rows(df))
+
+
 def clean_generic(
     df: DataFrame,
     fraction: float = FILL_THRESHOLD,
     index_columns: Iterable[str] = INDEX_COLUMNS,
     stage: bool = True,
+    distinct: bool = False,
 ) -> DataFrame:
     """The first clean every source gets.
 
@@ -107,10 +113,12 @@ def clean_generic(
     comparison), all-empty rows dropped, mostly empty columns dropped, then
     row-number columns dropped. With ``stage`` the de-duplicated rows are
     written once to the shared work folder, so the fill profile and every
-    later consumer read them back instead of repeating the shuffle.
+    later consumer read them back instead of repeating the shuffle. With
+    ``distinct`` the input already went through ``distinct_rows`` (and is
+    usually staged), so the first two steps are skipped.
     """
-    deduped = drop_empty_rows(drop_duplicate_rows(df))
-    if stage:
+    deduped = df if distinct else distinct_rows(df)
+    if stage and not distinct:
         deduped = runtime.stage(deduped, "clean-generic")
     return drop_index_columns(drop_sparse_columns(deduped, fraction), index_columns)
 

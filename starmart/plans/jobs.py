@@ -45,6 +45,24 @@ def source_version(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in files))
 
 
+def distinct_raw(
+    spark: SparkSession, source_dir: str, raw_name: str, version: tuple | None = None
+) -> DataFrame:
+    """A raw table with repeats kept once and empty rows dropped, staged once per version.
+
+    Both the generic clean of the loads and the column profile start from
+    this, so the whole-row de-duplication runs once per table and session.
+    """
+    if version is None:
+        version = source_version(spark, raw_path(source_dir, raw_name))
+
+    def build() -> DataFrame:
+        rows = tables.distinct_rows(read_raw(spark, source_dir, raw_name))
+        return runtime.stage(rows, f"distinct-{raw_name}")
+
+    return runtime.remembered(spark, ("distinct", source_dir.rstrip("/"), raw_name, version), build)
+
+
 def cleaned_table(
     spark: SparkSession, source_dir: str, table: str, audit: bool = False
 ) -> DataFrame:
@@ -63,7 +81,11 @@ def cleaned_table(
     version = source_version(spark, raw_path(source_dir, raw_name))
 
     def build() -> DataFrame:
-        cleaned = plan(read_raw(spark, source_dir, raw_name), audit=True)
+        if table in loads.TAKES_DISTINCT:
+            rows = distinct_raw(spark, source_dir, raw_name, version)
+            cleaned = plan(rows, audit=True, distinct=True)
+        else:
+            cleaned = plan(read_raw(spark, source_dir, raw_name), audit=True)
         if loads.STAR_KEYS.get(table) is not None:
             cleaned = runtime.stage(cleaned, f"clean-{table}")
         return cleaned
@@ -224,7 +246,7 @@ def run_allow_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_clean_generic(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first clean every source gets."""
-    return tables.clean_generic(read_raw(spark, source_dir, "order_lines"))
+    return tables.clean_generic(distinct_raw(spark, source_dir, "order_lines"), distinct=True)
 
 
 def run_drop_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -381,7 +403,9 @@ def run_conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill profile of every raw column and whether the generic clean keeps it."""
-    return star.column_profile(spark, source_dir)
+    with ThreadPoolExecutor(max_workers=len(star.RAW_TABLES)) as pool:
+        rows = list(pool.map(lambda t: distinct_raw(spark, source_dir, t), star.RAW_TABLES))
+    return star.profile_distinct(dict(zip(star.RAW_TABLES, rows)))
 
 
 def run_junk_value_report(spark: SparkSession, source_dir: str) -> DataFrame:

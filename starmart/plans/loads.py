@@ -7,6 +7,8 @@ plan per table rather than a chain of ``withColumn`` steps.
 
 With ``audit=True`` a plan also keeps, for each typed column, the value just
 before its typing rule as ``__pre__<column>``; the type-loss report uses it.
+With ``distinct=True`` a plan takes raw rows that already went through
+``distinct_rows`` (every plan but the cards', whose repair comes first).
 """
 
 from __future__ import annotations
@@ -84,9 +86,11 @@ def _typed(
     return with_columns(df, {**out, **extra})
 
 
-def clean_users(raw: DataFrame, stage: bool = True, audit: bool = False) -> DataFrame:
+def clean_users(
+    raw: DataFrame, stage: bool = True, audit: bool = False, distinct: bool = False
+) -> DataFrame:
     """Buyers: generic clean, dates parsed, junk ids dropped, codes and contacts normalised."""
-    df = clean_generic(raw, stage=stage)
+    df = clean_generic(raw, stage=stage, distinct=distinct)
     exprs: dict[str, Column] = {}
     if "user_uuid" in df.columns:
         exprs["user_uuid"] = null_junk(col("user_uuid"))
@@ -120,7 +124,11 @@ def repair_card_numbers(raw: DataFrame) -> DataFrame:
 
 
 def clean_cards(raw: DataFrame, stage: bool = True, audit: bool = False) -> DataFrame:
-    """Cards: repair numbers, generic clean, expiry scrubbed, date parsed, providers checked."""
+    """Cards: repair numbers, generic clean, expiry scrubbed, date parsed, providers checked.
+
+    The repair comes before the generic clean, so raw rows that become equal
+    after it are kept once.
+    """
     df = clean_generic(repair_card_numbers(raw), stage=stage)
     exprs: dict[str, Column] = {}
     if "expiry_date" in df.columns:
@@ -135,12 +143,14 @@ def clean_cards(raw: DataFrame, stage: bool = True, audit: bool = False) -> Data
     return out.filter(F.col("card_number").isNotNull())
 
 
-def clean_stores(raw: DataFrame, stage: bool = True, audit: bool = False) -> DataFrame:
+def clean_stores(
+    raw: DataFrame, stage: bool = True, audit: bool = False, distinct: bool = False
+) -> DataFrame:
     """Stores: generic clean, address normalised, junk nulled (not the code), values typed.
 
     No row is dropped for its key: junk rows stay with only ``store_code``.
     """
-    df = clean_generic(raw, stage=stage)
+    df = clean_generic(raw, stage=stage, distinct=distinct)
     exprs: dict[str, Column] = {}
     for n in df.columns:
         if n == "store_code":
@@ -162,9 +172,11 @@ def clean_stores(raw: DataFrame, stage: bool = True, audit: bool = False) -> Dat
 PRODUCT_KEYS = ("product_code", "uuid", "product_name")
 
 
-def clean_products(raw: DataFrame, stage: bool = True, audit: bool = False) -> DataFrame:
+def clean_products(
+    raw: DataFrame, stage: bool = True, audit: bool = False, distinct: bool = False
+) -> DataFrame:
     """Products: generic clean, junk nulled everywhere, keyless rows dropped, values typed."""
-    df = clean_generic(raw, stage=stage)
+    df = clean_generic(raw, stage=stage, distinct=distinct)
     scrubbed = {n: null_junk(col(n)) for n in df.columns}
     typed = {}
     if "date_added" in df.columns:
@@ -181,13 +193,15 @@ def clean_products(raw: DataFrame, stage: bool = True, audit: bool = False) -> D
     return out.filter(cond)
 
 
-def clean_orders(raw: DataFrame, stage: bool = True, audit: bool = False) -> DataFrame:
+def clean_orders(
+    raw: DataFrame, stage: bool = True, audit: bool = False, distinct: bool = False
+) -> DataFrame:
     """Order lines: generic clean, extra columns dropped, quantity typed as int.
 
     Lines repeated under a new index both stay: identical lines can be real
     sales. There is no key check and no join here.
     """
-    df = clean_generic(raw, stage=stage)
+    df = clean_generic(raw, stage=stage, distinct=distinct)
     df = df.select(*[col(n) for n in df.columns if n not in ORDER_EXTRA_COLUMNS])
     typed = {}
     if "product_quantity" in df.columns:
@@ -199,12 +213,14 @@ def clean_orders(raw: DataFrame, stage: bool = True, audit: bool = False) -> Dat
 DATE_PARTS = ("year", "month", "day")
 
 
-def clean_sale_times(raw: DataFrame, stage: bool = True, audit: bool = False) -> DataFrame:
+def clean_sale_times(
+    raw: DataFrame, stage: bool = True, audit: bool = False, distinct: bool = False
+) -> DataFrame:
     """Sale times: generic clean, rows without a valid sale id dropped, parts scrubbed.
 
     Year, month and day stay text, kept only when made of ASCII digits.
     """
-    df = clean_generic(raw, stage=stage)
+    df = clean_generic(raw, stage=stage, distinct=distinct)
     df = df.filter(col("date_uuid").rlike(UUID))
     exprs = {
         n: digits_only(null_junk(col(n))) if n in DATE_PARTS else null_junk(col(n))
@@ -213,6 +229,9 @@ def clean_sale_times(raw: DataFrame, stage: bool = True, audit: bool = False) ->
     return with_columns(df, exprs)
 
 
+# Plans that accept rows already made distinct (the cards plan repairs first).
+TAKES_DISTINCT = {"orders_table", "dim_date_times", "dim_users", "dim_store_details", "dim_products"}
+
 # Load plan of each star table, and the raw table it reads.
 LOADS = {
     "orders_table": ("order_lines", clean_orders),

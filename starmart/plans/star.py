@@ -16,8 +16,7 @@ from starmart.operators.tables import (
     FILL_THRESHOLD,
     INDEX_COLUMNS,
     col,
-    drop_duplicate_rows,
-    drop_empty_rows,
+    distinct_rows,
     present,
 )
 from starmart.plans.loads import LOADS, PRE, STAR_KEYS, TYPED_COLUMNS
@@ -261,6 +260,27 @@ def _per_column_rows(table: str, df: DataFrame, measures: dict[str, callable]) -
     )
 
 
+def profile_distinct(
+    distinct: Mapping[str, DataFrame],
+    fraction: float = FILL_THRESHOLD,
+    index_columns=INDEX_COLUMNS,
+) -> DataFrame:
+    """Fill profile of tables whose repeats and empty rows are already removed.
+
+    One row per table and column: rows, filled cells (NaN is not filled,
+    text such as ``NULL`` is), and whether the generic clean keeps the
+    column under the same fill threshold and index-column rule.
+    """
+    frac = Fraction(str(fraction))
+    parts = []
+    for table, df in distinct.items():
+        prof = _per_column_rows(table, df, {"non_null": lambda d, n: F.count_if(present(d, n))})
+        need = F.expr(f"rows * {frac.numerator} div {frac.denominator}")
+        kept = (F.col("non_null") >= need) & ~F.col("column_name").isin(list(index_columns))
+        parts.append(prof.select("table_name", "column_name", "rows", "non_null", kept.alias("kept")))
+    return _union(parts)
+
+
 def column_profile(
     spark: SparkSession,
     source_dir: str,
@@ -274,15 +294,8 @@ def column_profile(
     in the generic clean; ``kept`` applies the same fill threshold and
     index-column rule, so kept columns are exactly those it returns.
     """
-    frac = Fraction(str(fraction))
-    parts = []
-    for table in tables:
-        df = drop_empty_rows(drop_duplicate_rows(read_raw(spark, source_dir, table)))
-        prof = _per_column_rows(table, df, {"non_null": lambda d, n: F.count_if(present(d, n))})
-        need = F.expr(f"rows * {frac.numerator} div {frac.denominator}")
-        kept = (F.col("non_null") >= need) & ~F.col("column_name").isin(list(index_columns))
-        parts.append(prof.select("table_name", "column_name", "rows", "non_null", kept.alias("kept")))
-    return _union(parts)
+    distinct = {t: distinct_rows(read_raw(spark, source_dir, t)) for t in tables}
+    return profile_distinct(distinct, fraction, index_columns)
 
 
 def junk_value_report(spark: SparkSession, source_dir: str, tables=RAW_TABLES) -> DataFrame:
