@@ -82,3 +82,17 @@ def test_release_removes_only_staged_folders(spark):
     assert removed > 0
     assert not [d for d in os.listdir(base) if not d.startswith(".")]
     assert jobs.run_sales_by_month(spark, data_dir("sf0.001")).collect() == first
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    import os
+    import tempfile
+
+    from starmart.__main__ import job_names, main
+
+    assert "sales_by_month" in job_names() and "build_star" in job_names()
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "months")
+    main(["sales_by_month", data_dir("sf0.001"), "--out", out], spark=spark)
+    assert spark.read.parquet(out).count() == 12
+    main(["--list"], spark=spark)
+    assert "next_sale_gap" in capsys.readouterr().out
