@@ -28,6 +28,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={work}")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

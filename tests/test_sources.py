@@ -240,3 +240,12 @@ def test_sales_stream_keeps_month_totals(spark):
         month = "2" if i % 3 == 2 else "1"
         want[month] = want.get(month, 0) + i * (1.5 if i % 2 == 0 else 2.0)
     assert got == want
+
+
+def test_catalog_sink_replaces_the_table(spark):
+    from starmart.sources.sink import replace_catalog_table
+
+    name = f"sink_test_{uuid.uuid4().hex[:8]}"
+    replace_catalog_table(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), name)
+    out = replace_catalog_table(spark.createDataFrame([(3, "c")], "k long, v string"), name)
+    assert [tuple(r) for r in out.collect()] == [(3, "c")]
