@@ -96,3 +96,17 @@ def test_command_line_runs_a_job(spark, capsys):
     assert spark.read.parquet(out).count() == 12
     main(["--list"], spark=spark)
     assert "next_sale_gap" in capsys.readouterr().out
+
+
+def test_reports_over_a_stored_star_match_the_jobs(spark):
+    import os
+    import tempfile
+
+    from starmart.plans import reports, star
+
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "star")
+    summary = {r.table_name: r.rows for r in jobs.run_build_star(spark, data_dir("sf0.001"), target).collect()}
+    t = star.read_star(spark, target)
+    assert {name: df.count() for name, df in t.items()} == summary
+    stored = reports.sales_by_channel(t["orders_table"], t["dim_products"], t["dim_store_details"]).collect()
+    assert stored == jobs.run_sales_by_channel(spark, data_dir("sf0.001")).collect()
