@@ -110,3 +110,12 @@ def test_reports_over_a_stored_star_match_the_jobs(spark):
     assert {name: df.count() for name, df in t.items()} == summary
     stored = reports.sales_by_channel(t["orders_table"], t["dim_products"], t["dim_store_details"]).collect()
     assert stored == jobs.run_sales_by_channel(spark, data_dir("sf0.001")).collect()
+
+
+def test_store_reports_do_not_shuffle_order_lines(spark):
+    text = plan_text(jobs.run_sales_by_channel(spark, data_dir("sf0.01")))
+    exchanges = [line for line in text.splitlines() if line.strip().startswith("(") and "Exchange" in line]
+    assert "BroadcastHashJoin" in text
+    assert not any("hashpartitioning(product_code" in e or "hashpartitioning(store_code" in e for e in exchanges)
+    hashed = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert all("location" in line for line in hashed), hashed
