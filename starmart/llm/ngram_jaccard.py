@@ -31,6 +31,7 @@ from starmart import runtime
 from starmart.llm import text_arrays as ta
 from starmart.llm.cells import linked, places
 from starmart.llm.components import components
+from starmart.llm.prefilter import with_partner
 from starmart.llm.staging import stage
 
 runtime.ship_with_tasks(__name__)
@@ -223,7 +224,7 @@ def _heavy(
         .select("entry", "cell")
     )
     cells = stage(listed.join(heads, "entry").select("cell", "id", "n").distinct(), "cells")
-    placed = texts.join(places(cells), "id").mapInArrow(
+    placed = with_partner(texts, cells).join(places(cells), "id").mapInArrow(
         lambda batches: _placed_sets(batches, words),
         "id long, cell long, own int, other int, shingles array<long>",
     )

@@ -21,6 +21,7 @@ from starmart import runtime
 from starmart.llm import text_arrays as ta
 from starmart.llm.cells import linked, places
 from starmart.llm.components import components
+from starmart.llm.prefilter import with_partner
 from starmart.llm.staging import stage
 
 runtime.ship_with_tasks(__name__)
@@ -83,14 +84,15 @@ def find_repeats(
         entries.join(heads, "band").select("cell", "id").distinct().join(classes.select("id", "n"), "id"),
         "cells",
     )
-    spots = (
+    spots = stage(
         places(cells)
         .join(classes.select("id", "doc", "start", "end"), "id")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("id", "start", "end", "places")).alias("parts"))
-        .withColumnRenamed("doc", "id")
+        .withColumnRenamed("doc", "id"),
+        "places",
     )
-    placed = texts.join(spots, "id").mapInArrow(
+    placed = with_partner(texts, spots).join(spots, "id").mapInArrow(
         lambda batches: _placed_sets(batches, words),
         "id long, cell long, own int, other int, shingles array<long>",
     )
