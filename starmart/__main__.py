@@ -18,7 +18,6 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import jobs
-from starmart.sources.sink import replace_table
 
 
 def job_names() -> list[str]:
@@ -29,7 +28,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> DataFrame | None:
     parser = argparse.ArgumentParser(prog="starmart", description="Run one starmart job.")
     parser.add_argument("job", nargs="?", help="job name, e.g. sales_by_month")
-    parser.add_argument("source_dir", nargs="?", help="folder of landed raw tables")
+    parser.add_argument("source_dir", nargs="?", help="folder of landed raw tables, or of a stored star")
     parser.add_argument("--target", help="where load and star jobs store tables")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
@@ -53,7 +52,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
             print(f"{name}: {df.count()} rows")
         return None
     if args.out:
-        replace_table(result, args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return result

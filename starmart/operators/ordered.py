@@ -46,6 +46,8 @@ def next_in_group(
         df.repartitionByRange(n, *sort_cols).withColumn("__range", F.spark_partition_id()),
         "ranges",
     )
+    # One range per task: hashing the range numbers would double up some.
+    placed = ranged.repartitionById(n, F.col("__range"))
 
     # The sort key and the carried values of a row, packed as one struct whose
     # field order is the sort order, so struct comparison follows it.
@@ -56,7 +58,7 @@ def next_in_group(
 
     # Following row inside the same range.
     w = Window.partitionBy("__range").orderBy(*sort_cols)
-    local = ranged.select("*", F.lead(packed).over(w).alias("__lead"))
+    local = placed.select("*", F.lead(packed).over(w).alias("__lead"))
 
     # First row of every non-empty range: one small row per range.
     firsts = ranged.groupBy("__range").agg(F.min(packed).alias("__first"))
@@ -128,7 +130,7 @@ def global_row_number(
         total += count
     start = spark.createDataFrame(offsets, "__range int, __offset long")
     w = Window.partitionBy("__range").orderBy(*sort_cols)
-    numbered = ranged.join(F.broadcast(start), "__range").select(
+    numbered = ranged.repartitionById(n, F.col("__range")).join(F.broadcast(start), "__range").select(
         *[F.col(c) for c in df.columns],
         (F.col("__offset") + F.row_number().over(w) - F.lit(1)).alias(name),
     )

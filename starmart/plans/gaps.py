@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import assemble_timestamp, interval_seconds
 from starmart.operators.ordered import expand_counts, next_in_group
-from starmart.runtime import remembered
 
 
 def sale_instants(times: DataFrame) -> DataFrame:
@@ -72,16 +71,9 @@ def mean_sale_gap_by_year(orders: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def keys_with_next(orders: DataFrame, times: DataFrame) -> DataFrame:
-    """Sale keys with the instant of the following key in the same year.
-
-    The result is reused within the session for the same inputs, so the
-    per-line gaps and the median gap share one range-partitioned pass.
-    """
-    keys = sale_keys(orders, times)
-    return remembered(
-        keys.sparkSession,
-        ("next-keys", keys.semanticHash(), keys.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        lambda: next_in_group(keys, "year", ["date_time", "date_uuid"], ["date_time"]),
+    """Sale keys with the instant of the following key in the same year."""
+    return next_in_group(
+        sale_keys(orders, times), "year", ["date_time", "date_uuid"], ["date_time"]
     )
 
 

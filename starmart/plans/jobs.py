@@ -15,6 +15,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import runtime
 from starmart.functions import dates, numbers, text
@@ -22,6 +23,7 @@ from starmart.operators import tables
 from starmart.plans import gaps, loads, reports, star
 from starmart.sources.html import html_tables
 from starmart.sources.raw import raw_path, read_raw
+from starmart.sources.sink import latest_version
 
 
 def default_target(spark: SparkSession) -> str:
@@ -32,17 +34,14 @@ def default_target(spark: SparkSession) -> str:
 
 
 def source_version(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the files under ``path``.
+    """What tells one state of the files under ``path`` from another.
 
     Only the file listing is read (the binary file source prunes the
-    content), so this is cheap, and it changes whenever the data does.
+    content) and one row reaches the driver.
     """
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        .select("path", "length", "modificationTime")
-        .collect()
-    )
-    return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in files))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    listed = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return tuple(files.agg(F.count("*"), F.max("modificationTime"), F.sum(listed)).first())
 
 
 def distinct_raw(
@@ -75,8 +74,14 @@ def cleaned_table(
     report; the fact table is a plain projection of its staged clean and is
     not written again. The cleaned table keeps, for each typed column, its
     value before typing; ``audit=True`` returns those ``__pre__`` columns,
-    which the type-loss report reads.
+    which the type-loss report reads. If ``source_dir`` is a folder that
+    ``build_star`` stored, the stored table is read as it is.
     """
+    stored = latest_version(spark, f"{source_dir.rstrip('/')}/{table}")
+    if stored is not None:
+        if audit:
+            raise ValueError(f"{source_dir} holds a stored star, not raw tables")
+        return spark.read.parquet(stored)
     raw_name, plan = loads.LOADS[table]
     version = source_version(spark, raw_path(source_dir, raw_name))
 
@@ -324,56 +329,48 @@ def run_clean_sale_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _load(
     spark: SparkSession, source_dir: str, table: str, target_dir: str | None,
-    replace_existing: bool = False,
 ) -> DataFrame:
     target = target_dir or default_target(spark)
-    return star.store_table(_clean(spark, source_dir, table), table, target, replace_existing)
+    return star.store_table(_clean(spark, source_dir, table), table, target)
 
 
-def run_load_dim_users(spark: SparkSession, source_dir: str, target_dir: str | None = None,
-                replace_existing: bool = False) -> DataFrame:
+def run_load_dim_users(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Clean the buyer records and store them as dim_users."""
-    return _load(spark, source_dir, "dim_users", target_dir, replace_existing)
+    return _load(spark, source_dir, "dim_users", target_dir)
 
 
-def run_load_dim_card_details(spark: SparkSession, source_dir: str, target_dir: str | None = None,
-                replace_existing: bool = False) -> DataFrame:
+def run_load_dim_card_details(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Clean the card records and store them as dim_card_details."""
-    return _load(spark, source_dir, "dim_card_details", target_dir, replace_existing)
+    return _load(spark, source_dir, "dim_card_details", target_dir)
 
 
-def run_load_dim_store_details(spark: SparkSession, source_dir: str, target_dir: str | None = None,
-                replace_existing: bool = False) -> DataFrame:
+def run_load_dim_store_details(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Clean the store records and store them as dim_store_details."""
-    return _load(spark, source_dir, "dim_store_details", target_dir, replace_existing)
+    return _load(spark, source_dir, "dim_store_details", target_dir)
 
 
-def run_load_dim_products(spark: SparkSession, source_dir: str, target_dir: str | None = None,
-                replace_existing: bool = False) -> DataFrame:
+def run_load_dim_products(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Clean the catalogue and store it as dim_products."""
-    return _load(spark, source_dir, "dim_products", target_dir, replace_existing)
+    return _load(spark, source_dir, "dim_products", target_dir)
 
 
-def run_load_orders_table(spark: SparkSession, source_dir: str, target_dir: str | None = None,
-                replace_existing: bool = False) -> DataFrame:
+def run_load_orders_table(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Clean the order lines and store them as orders_table."""
-    return _load(spark, source_dir, "orders_table", target_dir, replace_existing)
+    return _load(spark, source_dir, "orders_table", target_dir)
 
 
-def run_load_dim_date_times(spark: SparkSession, source_dir: str, target_dir: str | None = None,
-                replace_existing: bool = False) -> DataFrame:
+def run_load_dim_date_times(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Clean the sale times and store them as dim_date_times."""
-    return _load(spark, source_dir, "dim_date_times", target_dir, replace_existing)
+    return _load(spark, source_dir, "dim_date_times", target_dir)
 
 
 def run_build_star(
     spark: SparkSession, source_dir: str, target_dir: str | None = None,
-    replace_existing: bool = False,
 ) -> DataFrame:
     """Store all six cleaned star tables and report rows and key violations per table."""
     tables = list(loads.LOADS)
     cleaned = dict(zip(tables, cleaned_tables(spark, source_dir, tables)))
-    return star.build_star(cleaned, target_dir or default_target(spark), replace_existing)
+    return star.build_star(cleaned, target_dir or default_target(spark))
 
 
 def run_build_bucketed_star(

@@ -67,6 +67,7 @@ PRE = "__pre__"
 
 # Name of the column where card extraction fused number and expiry together.
 FUSED_CARD_COLUMN = "card_number_expiry_date"
+FUSED_CARD_HEADER = "card_number expiry_date"
 
 
 def _typed(
@@ -117,6 +118,9 @@ def repair_card_numbers(raw: DataFrame) -> DataFrame:
     A number recovered from the fused cell skips the length rule.
     """
     number = normalize_card_number(col("card_number"))
+    # Rows read from documents say where they stood and keep the printed header.
+    raw = raw.drop("path", "page", "table", "row")
+    raw = raw.withColumnRenamed(FUSED_CARD_HEADER, FUSED_CARD_COLUMN)
     if FUSED_CARD_COLUMN not in raw.columns:
         return with_columns(raw, {"card_number": number})
     num, exp = split_fused_column(col(FUSED_CARD_COLUMN), number, col("expiry_date"))

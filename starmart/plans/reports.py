@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.runtime import broadcast_if_small, is_small
 
 MONEY = "decimal(38,2)"
 
@@ -62,8 +61,6 @@ def sales_facts(
     quantity, exactly.
     """
     prod = products.select("product_code", "product_price", *product_cols)
-    all_small = is_small(prod)
-    prod = F.broadcast(prod) if all_small else prod
     st = None
     store_names: list[str] = []
     if stores is not None:
@@ -77,15 +74,12 @@ def sales_facts(
                 exprs.append(F.col(item))
                 store_names.append(item)
         st = st.select("store_code", *exprs)
-        st_small = is_small(st)
-        all_small = all_small and st_small
-        st = F.broadcast(st) if st_small else st
     keys = list(product_cols) + store_names
 
-    if times is None and not all_small:
-        # A dimension too large to broadcast: sum lines per product and store
-        # first, so the shuffle joins see one row per pair, not one per line.
-        pairs = orders.groupBy("product_code", "store_code").agg(
+    if times is None:
+        # Sum lines per product and store first, so the joins see one row per
+        # pair, not one per line, whatever the size of the dimensions.
+        pairs = orders.groupBy("product_code", *(["store_code"] if st is not None else [])).agg(
             F.sum("product_quantity").alias("units"),
             F.count(F.lit(1)).alias("lines"),
         )
@@ -104,15 +98,6 @@ def sales_facts(
     if st is not None:
         df = df.join(st, "store_code")
     df = df.withColumn("revenue", F.col("product_quantity") * F.col("product_price"))
-    if times is None:
-        # Broadcast joins ran map-side; the caller's grouping aggregates
-        # partially before its only shuffle.
-        return df.select(
-            *keys,
-            F.col("revenue"),
-            F.col("product_quantity").cast("bigint").alias("units"),
-            F.lit(1).cast("bigint").alias("lines"),
-        )
 
     # Sum per sale before the shuffle join to the sale times.
     per_sale = df.groupBy("date_uuid", *keys).agg(
@@ -294,7 +279,7 @@ def top_products_by_revenue(orders: DataFrame, products: DataFrame, n: int = 10)
     code listed twice in the catalogue still counts its lines twice.
     """
     per_product = orders.groupBy("product_code").agg(F.sum("product_quantity").alias("units"))
-    prod = broadcast_if_small(products.select("product_code", "product_price", "product_name"))
+    prod = products.select("product_code", "product_price", "product_name")
     joined = per_product.join(prod, "product_code")
     return (
         joined.groupBy("product_code")
@@ -416,7 +401,7 @@ def revenue_by_buyer_country(orders: DataFrame, products: DataFrame, users: Data
     """
     lines = orders.select("user_uuid", "product_code", "product_quantity")
     prod = products.select("product_code", "product_price")
-    df = lines.join(broadcast_if_small(prod), "product_code")
+    df = lines.join(prod, "product_code")
     per_buyer = df.groupBy("user_uuid").agg(
         F.sum(F.col("product_quantity") * F.col("product_price")).alias("revenue"),
         F.sum("product_quantity").alias("units"),
@@ -452,7 +437,7 @@ def basket_size_by_channel(orders: DataFrame, stores: DataFrame) -> DataFrame:
     a map-side partial aggregate first, so a very large sale is one row
     before the final grouping.
     """
-    st = broadcast_if_small(stores.select("store_code", channel().alias("location")))
+    st = stores.select("store_code", channel().alias("location"))
     per_sale = (
         orders.select("date_uuid", "store_code", "product_quantity")
         .join(st, "store_code")
@@ -482,7 +467,7 @@ def repeat_buyers(orders: DataFrame, products: DataFrame, users: DataFrame) -> D
     only buyers present in the users dimension (a semi join, so a buyer
     listed twice is still one row).
     """
-    prod = broadcast_if_small(products.select("product_code", "product_price"))
+    prod = products.select("product_code", "product_price")
     lines = orders.select("user_uuid", "date_uuid", "product_code", "product_quantity").join(
         prod, "product_code"
     )

@@ -22,7 +22,7 @@ from starmart.operators.tables import (
 from starmart.plans.loads import LOADS, PRE, STAR_KEYS, TYPED_COLUMNS
 from starmart.runtime import made_here, note_made
 from starmart.sources.raw import read_raw
-from starmart.sources.sink import replace_table
+from starmart.sources.sink import read_table, replace_table
 
 # Raw tables the star is built from, in load order.
 RAW_TABLES = (
@@ -81,31 +81,18 @@ def table_summary(name: str, df: DataFrame) -> DataFrame:
 
 
 def store_table(
-    cleaned: DataFrame, table: str, target_dir: str, replace_existing: bool = False
+    cleaned: DataFrame, table: str, target_dir: str
 ) -> DataFrame:
     """Store a cleaned star table as ``target_dir/<table>``; return it read back.
 
     A table written earlier by this process is replaced whole; an older one
     only with ``replace_existing``.
     """
-    return replace_table(cleaned, f"{target_dir.rstrip('/')}/{table}", replace_existing=replace_existing)
-
-
-def load_table(
-    spark: SparkSession, source_dir: str, table: str, target_dir: str, stage: bool = True,
-    replace_existing: bool = False,
-) -> DataFrame:
-    """Read one raw table, clean it and store it as ``target_dir/<table>``, replacing it.
-
-    Returns the stored table read back.
-    """
-    raw_name, plan = LOADS[table]
-    cleaned = plan(read_raw(spark, source_dir, raw_name), stage=stage)
-    return store_table(cleaned, table, target_dir, replace_existing)
+    return replace_table(cleaned, f"{target_dir.rstrip('/')}/{table}")
 
 
 def build_star(
-    cleaned: Mapping[str, DataFrame], target_dir: str, replace_existing: bool = False
+    cleaned: Mapping[str, DataFrame], target_dir: str
 ) -> DataFrame:
     """Store all six cleaned star tables, register them, and check their keys.
 
@@ -120,7 +107,7 @@ def build_star(
     # the six writes are independent Spark jobs; submit them side by side
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         stored = list(pool.map(
-            lambda t: store_table(cleaned[t], t, target_dir, replace_existing), tables
+            lambda t: store_table(cleaned[t], t, target_dir), tables
         ))
     for table, df in zip(tables, stored):
         df.createOrReplaceTempView(table)
@@ -179,18 +166,7 @@ def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
     Reports take these DataFrames directly, so a star built once serves any
     number of reports without cleaning the sources again.
     """
-    return {table: spark.read.parquet(f"{star_dir.rstrip('/')}/{table}") for table in LOADS}
-
-
-def build_star_from_sources(
-    spark: SparkSession, source_dir: str, target_dir: str, replace_existing: bool = False
-) -> DataFrame:
-    """Load, clean, type, key-check and store all six star tables from raw sources."""
-    cleaned = {
-        table: plan(read_raw(spark, source_dir, raw_name))
-        for table, (raw_name, plan) in LOADS.items()
-    }
-    return build_star(cleaned, target_dir, replace_existing)
+    return {table: read_table(spark, f"{star_dir.rstrip('/')}/{table}") for table in LOADS}
 
 
 def type_losses(audited: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,8 +1,7 @@
 """Session-level helpers.
 
-The shared work folder and staging of intermediate results in it, size
-checks before broadcasting, results reused within a session, the record of
-folders this process wrote (so sinks replace only their own output), and
+The shared work folder and staging of intermediate results in it, results
+reused within a session, the record of folders this process wrote, and
 shipping worker-side code with tasks.
 """
 
@@ -16,13 +15,6 @@ from typing import TypeVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a dimension side may have to be broadcast to every
-# executor. Only the join key and the few columns a report needs are
-# broadcast, so this stays within a few tens of megabytes.
-BROADCAST_MAX_ROWS = 250_000
-
 
 # Output folders this process has written, so a later write may replace them.
 _MADE: set[str] = set()
@@ -81,8 +73,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 
 T = TypeVar("T")
 
-# Results this process computed once per session and reuses: cleaned tables,
-# size checks, staged intermediate keys. Keys start with the application id.
+# Results this process computed once per session and reuses: cleaned tables. Keys start with the application id.
 _MEMO: dict[tuple, object] = {}
 _MEMO_LOCKS: dict[tuple, threading.Lock] = {}
 _MEMO_GUARD = threading.Lock()
@@ -111,31 +102,6 @@ def forget(spark: SparkSession) -> None:
             del _MEMO[key]
 
 
-def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
-
-    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``.
-
-    The answer is remembered per plan (``semanticHash``), so a dimension that
-    several reports join is counted once per session.
-    """
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return remembered(
-        df.sparkSession,
-        ("small", df.semanticHash(), limit),
-        lambda: df.limit(limit + 1).count() <= limit,
-    )
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when its row count is proven small.
-
-    Larger inputs are left to a shuffle join, where adaptive execution still
-    splits skewed partitions.
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions to Python workers by value.
 

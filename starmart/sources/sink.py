@@ -1,32 +1,49 @@
 """Table sink: store a DataFrame under a name, replacing what was there.
 
 Stored tables have exactly the DataFrame's columns, names, types and
-values; Spark never adds an index column. A table this process wrote is
-replaced whole by the next write to the same place. Data that was already
-there before is only replaced when the caller says so, so a mistyped path
-never wipes someone else's folder.
+values; Spark never adds an index column. Every write goes to a new
+``version-`` folder under the table's path, and readers take the newest one
+whose write finished. So any process can replace a table, a stopped write
+changes nothing, running readers keep their files, and no folder is ever
+deleted: whoever owns the path removes old versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
 
-from starmart import runtime
+from pyspark.sql import DataFrame, SparkSession
 
 
-def replace_table(
-    df: DataFrame, path: str, fmt: str = "parquet", replace_existing: bool = False
-) -> DataFrame:
-    """Write ``df`` to ``path`` and return the stored table read back.
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and were written to the end."""
+    glob = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    system = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getParent().toString() for f in system.globStatus(glob) or ()]
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished version of the table at ``path``, if any."""
+    return max(finished_folders(spark, f"{path.rstrip('/')}/version-*"), default=None)
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Store ``df`` as the table at ``path`` and return the stored table read back.
 
-    A table this process wrote at ``path`` is replaced whole. Anything else
-    already at ``path`` makes the write fail, unless ``replace_existing``.
     The write runs in parallel, one file per partition.
     """
-    mode = "overwrite" if (replace_existing or runtime.made_here(path)) else "errorifexists"
-    df.write.mode(mode).format(fmt).save(path)
-    runtime.note_made(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    version = f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).save(version)
+    return df.sparkSession.read.format(fmt).load(version)
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The newest finished version of the table at ``path``."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no finished table at {path}")
+    return spark.read.format(fmt).load(version)
 
 
 def replace_catalog_table(df: DataFrame, name: str) -> DataFrame:

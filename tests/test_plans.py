@@ -112,10 +112,23 @@ def test_reports_over_a_stored_star_match_the_jobs(spark):
     assert stored == jobs.run_sales_by_channel(spark, data_dir("sf0.001")).collect()
 
 
-def test_store_reports_do_not_shuffle_order_lines(spark):
+def test_store_reports_shuffle_sums_instead_of_order_lines(spark):
     text = plan_text(jobs.run_sales_by_channel(spark, data_dir("sf0.01")))
-    exchanges = [line for line in text.splitlines() if line.strip().startswith("(") and "Exchange" in line]
-    assert "BroadcastHashJoin" in text
-    assert not any("hashpartitioning(product_code" in e or "hashpartitioning(store_code" in e for e in exchanges)
-    hashed = [line for line in text.splitlines() if "hashpartitioning(" in line]
-    assert all("location" in line for line in hashed), hashed
+    assert "partial_sum(product_quantity" in text
+
+
+def test_one_range_per_task_and_no_shuffle_before_the_window(spark):
+    from starmart.operators.ordered import next_in_group
+
+    rows = spark.range(4000).selectExpr("1 as g", "id as o")
+    result = next_in_group(rows, "g", ["o"], ["o"], num_ranges=16)
+    text = plan_text(result)
+    assert text.count("hashpartitioning(__range") <= 2  # the boundary rows alone
+    assert result.where("next_o = o + 1").count() == 3999
+
+
+def test_every_report_runs_on_a_stored_star(spark, tmp_path):
+    jobs.run_build_star(spark, data_dir("sf0.001"), str(tmp_path)).collect()
+    jobs.run_build_star(spark, data_dir("sf0.001"), str(tmp_path)).collect()
+    for job in (jobs.run_sales_by_month, jobs.run_stores_by_country, jobs.run_mean_sale_gap_by_year):
+        assert job(spark, str(tmp_path)).collect() == job(spark, data_dir("sf0.001")).collect()

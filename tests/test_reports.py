@@ -221,24 +221,21 @@ def test_global_row_number_is_dense_and_ordered(spark):
     assert got == [(k, i) for i, k in enumerate(sorted(keys))]
 
 
-def test_large_dimension_plans_give_the_same_results(spark, star, monkeypatch):
-    from starmart import runtime
-
-    o, p, s, t = star
-    before = [
-        values(reports.sales_by_channel(o, p, s)),
-        sorted(values(reports.country_store_type_sales(o, p, s))),
-        values(reports.sales_by_category(o, p)),
-        values(reports.sales_by_month(o, p, t)),
-    ]
-    monkeypatch.setattr(runtime, "BROADCAST_MAX_ROWS", 1)
-    after = [
-        values(reports.sales_by_channel(o, p, s)),
-        sorted(values(reports.country_store_type_sales(o, p, s))),
-        values(reports.sales_by_category(o, p)),
-        values(reports.sales_by_month(o, p, t)),
-    ]
-    assert after == before
+def test_gaps_follow_a_replaced_star(spark, tmp_path):
+    from starmart.sources.sink import read_table, replace_table
+
+    def stored(minutes):
+        sales = [(f"s{m}", "2020", "1", "1", f"10:{m:02d}:00") for m in range(minutes)]
+        times = spark.createDataFrame(
+            sales, "date_uuid string, year string, month string, day string, timestamp string"
+        )
+        replace_table(times, f"{tmp_path}/dim_date_times")
+        replace_table(times.select("date_uuid"), f"{tmp_path}/orders_table")
+        tables = [read_table(spark, f"{tmp_path}/{t}") for t in ("orders_table", "dim_date_times")]
+        return gaps.next_sale_gap(*tables).count(), gaps.approx_median_sale_gap_by_year(*tables).first().gaps
+
+    assert stored(5) == (5, 4)
+    assert stored(20) == (20, 19)
 
 
 @pytest.mark.parametrize("lines_per_sale", [1, 2])

@@ -17,7 +17,7 @@ from starmart.sources.jdbc import read_jdbc_table
 from starmart.sources.json import read_json_tables
 from starmart.sources.paged import read_paged_tables
 from starmart.sources.rest import fetch_records
-from starmart.sources.sink import replace_jdbc_table, replace_table
+from starmart.sources.sink import read_table, replace_jdbc_table, replace_table
 from starmart.streaming.orders import read_month_totals, start_order_load, start_sales_by_month
 
 
@@ -185,17 +185,53 @@ def test_sink_replaces_whole_table(spark):
     assert out.columns == ["k", "v"] and sorted(map(tuple, out.collect())) == [(2, None), (2, None)]
 
 
-def test_sink_never_replaces_data_it_did_not_write(spark):
-    target = os.path.join(fresh_dir(), "someone_elses")
-    os.makedirs(target)
+def test_sink_leaves_other_files_and_unfinished_versions_alone(spark):
+    target = os.path.join(fresh_dir(), "shared")
+    os.makedirs(os.path.join(target, "version-9-stopped"))
     with open(os.path.join(target, "keep.txt"), "w") as f:
         f.write("made up for the test")
-    df = spark.createDataFrame([(1,)], "k long")
-    with pytest.raises(Exception):
-        replace_table(df, target)
+    replace_table(spark.createDataFrame([(1,)], "k long"), target)
+    assert read_table(spark, target).collect() == [(1,)]
     assert os.path.exists(os.path.join(target, "keep.txt"))
 
 
+def test_broken_json_file_fails_the_read(spark):
+    folder = fresh_dir()
+    for name, text in (("a", '\n [{"k": "1"}]'), ("b", '{"k": {"0": "2"}}')):
+        with open(os.path.join(folder, f"{name}.json"), "w") as f:
+            f.write(text)
+    assert sorted(r.k for r in read_json_tables(spark, folder).collect()) == ["1", "2"]
+    with open(os.path.join(folder, "c.json"), "w") as f:
+        f.write('[{"k": "3"}, {"k":')  # cut off for the test
+    with pytest.raises(Exception, match="c.json"):
+        read_json_tables(spark, folder, ["k"]).collect()
+
+
+def test_answer_that_is_not_json_fails(spark):
+    from starmart.sources.rest import fetch_text
+
+    page = os.path.join(fresh_dir(), "busy")
+    with open(page, "w") as f:
+        f.write("<html>busy</html>")  # made up for the test
+    with pytest.raises(RuntimeError):
+        fetch_text(f"file://{page}", retries=0)
+
+
+def test_row_of_empty_cells_stays_in_its_table():
+    from starmart.sources.paged import text_page_tables
+
+    rows = [cells for *_, cells in text_page_tables(b"a\tb\n1\t2\n\t\n3\t4\n\nc\n5\n")]
+    assert rows == [{"a": "1", "b": "2"}, {"a": None, "b": None}, {"a": "3", "b": "4"}, {"c": "5"}]
+
+
+def test_legal_html_without_end_tags(spark):
+    from starmart.sources.html import html_tables
+
+    html = "<!-- <table><tr><td>no</td></tr></table> --><table><tr><td title='a>b'>x<td>y<tr><th>z</table>"
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    assert [r.cells for r in html_tables(pages).orderBy("row_index").collect()] == [["x", "y"], ["z"]]
+
+
 ORDER_SCHEMA = (
     "index long, level_0 long, date_uuid string, first_name string, last_name string, "
     "user_uuid string, card_number string, store_code string, product_code string, "
