@@ -209,33 +209,37 @@ def _revealing_terms(texts: DataFrame, beside: DataFrame) -> DataFrame | None:
         .mapInArrow(_hashed, "hash long, value string, n long"),
         "beside-values",
     )
-    bits = likely.select((F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1)).alias("low")).distinct()
-    lows = bits.toArrow().column("low").to_numpy()
-    if not len(lows):
+    if likely.isEmpty():
         return None
-    wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
-    wanted[lows] = True
-    hits = stage(
-        texts.mapInArrow(
-            lambda batches: _places(batches, wanted), "id long, hash long, start long, end long"
-        ).join(likely.select("hash").distinct(), "hash", "left_semi"),
-        "word-places",
-    )
-    shares = beside.groupBy("value").agg(F.countDistinct("around").alias("n"))
-    total = shares.agg(F.sum("n")).first()[0]
+    places = texts.mapInArrow(_counted(_filter(likely)), "hash long, n long")
+    places = places.groupBy("hash").agg(F.sum("n").alias("places"))
+    shares = beside.groupBy("value").agg(F.countDistinct("around").alias("of_value"))
+    total = shares.agg(F.sum("of_value")).first()[0]
     share = F.log(F.lit(float(total)) / F.col("of_value"))
     told = F.log(F.col("n") / F.col("places")) + share
-    revealing = (
-        likely.join(hits.groupBy("hash").agg(F.count("*").alias("places")), "hash")
-        .join(shares.withColumnRenamed("n", "of_value"), "value")
+    revealing = stage(
+        likely.join(places, "hash")
+        .join(shares, "value")
         .where((share > 0) & (told >= DISCLOSURE * share))
         .select("hash")
-        .distinct()
+        .distinct(),
+        "revealing-words",
     )
+    if revealing.isEmpty():
+        return None
     place = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
+    hits = texts.mapInArrow(_placed(_filter(revealing)), "id long, hash long, start long, end long")
     return hits.join(revealing, "hash").groupBy("id").agg(F.collect_list(place).alias("terms"))
 
 
+def _filter(words: DataFrame) -> np.ndarray:
+    """True at the low bits of every hash in ``words``; at most one entry per place is gathered."""
+    low = words.select(F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1).alias("low")).distinct()
+    wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
+    wanted[low.toArrow().column("low").to_numpy()] = True
+    return wanted
+
+
 def _word_hashes(column: pa.Array) -> np.ndarray:
     data, offsets = ta.text_bytes(column)
     return ta.hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
@@ -249,24 +253,47 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _places(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Every word whose hash may be wanted, with its place in code points."""
-    for batch in batches:
-        for first, last, data, offsets in ta.slices(batch.column("text")):
-            lower = ta.LOWER[data]
-            row, starts, lengths = ta.words(lower, offsets, _LETTER)
-            value = ta.hash_spans(lower, starts, lengths)
-            at = np.flatnonzero(wanted[value & np.uint64(len(wanted) - 1)])
-            if len(at):
-                row, starts, ends = row[at], starts[at], starts[at] + lengths[at]
-                points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                ids = batch.column("id").slice(first, last - first)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.take(pa.array(row)),
-                        pa.array(value[at].view(np.int64)),
-                        pa.array(points[starts] - points[offsets[row]]),
-                        pa.array(points[ends] - points[offsets[row]]),
-                    ],
-                    ["id", "hash", "start", "end"],
-                )
+def _wanted_words(batch: pa.RecordBatch, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each slice: ids, bytes and offsets, and row, span and hash of words that may be wanted."""
+    for first, last, data, offsets in ta.slices(batch.column("text")):
+        lower = ta.LOWER[data]
+        row, starts, lengths = ta.words(lower, offsets, _LETTER)
+        value = ta.hash_spans(lower, starts, lengths)
+        at = np.flatnonzero(wanted[value & np.uint64(len(wanted) - 1)])
+        ids = batch.column("id").slice(first, last - first)
+        yield ids, data, offsets, row[at], starts[at], starts[at] + lengths[at], value[at].view(np.int64)
+
+
+def _counted(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Places per word, summed over each batch so that a common word costs one row."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [value for *_, value in _wanted_words(batch, wanted)]
+            if found:
+                words, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["hash", "n"])
+
+    return count
+
+
+def _placed(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every place of the words, in code points."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, data, offsets, row, starts, ends, value in _wanted_words(batch, wanted):
+                if len(row):
+                    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                    begin = points[offsets[row]]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            ids.take(pa.array(row)),
+                            pa.array(value),
+                            pa.array(points[starts] - begin),
+                            pa.array(points[ends] - begin),
+                        ],
+                        ["id", "hash", "start", "end"],
+                    )
+
+    return place

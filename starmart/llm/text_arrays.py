@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Byte classes, indexed by byte value.
 LOWER = np.arange(256, dtype=np.uint8)
