@@ -63,7 +63,8 @@ def scan_licenses(
     often = np.zeros(len(vocabulary), np.int64)
     for row in found.groupBy("word").agg(F.sum("n").alias("n")).collect():
         often[row["word"]] = row["n"]
-    plan = _Plan(vocabulary, often, phrases, templates, threshold)
+    rarest_first = [w for _, w in sorted(zip(often.tolist(), vocabulary))]
+    plan = _Plan(rarest_first, phrases, templates, threshold)
     schema = (
         "id long, n_words long, n_base long, first_word long, last_word long,"
         " base_labels string, labels string, score double"
@@ -104,12 +105,11 @@ def _frequencies(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> It
 
 
 class _Plan:
-    """Phrases and templates as word numbers, with each template's prefix."""
+    """Phrases and templates as word numbers, rarest word first, with each template's prefix."""
 
     def __init__(
         self,
         vocabulary: list[str],
-        often: np.ndarray,
         phrases: Mapping[str, str],
         templates: Mapping[str, str],
         threshold: float,
@@ -120,7 +120,7 @@ class _Plan:
         self.templates = []
         for label, text in templates.items():
             words = [number[w] for w in text.split()]
-            rare_first = sorted(set(words), key=lambda w: (often[w], w))
+            rare_first = sorted(set(words))
             needed = ceil(threshold * len(rare_first) - 1e-9)
             prefix = np.zeros(len(vocabulary) + 1, dtype=bool)
             prefix[rare_first[: len(rare_first) - needed + 1]] = True
@@ -162,6 +162,9 @@ def _scan(batches: Iterator[pa.RecordBatch], plan: _Plan) -> Iterator[pa.RecordB
                     if b - a < needed:
                         continue
                     held = number[a:b]
+                    # Template words can't be rarer than the rarest prefix word met.
+                    if np.count_nonzero(held >= held[prefix[held]].min()) < needed:
+                        continue
                     share = len(np.unique(held[inside[held]])) / distinct
                     if share * distinct >= needed:
                         more.setdefault(first + r, set()).add(label)
