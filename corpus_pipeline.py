@@ -27,15 +27,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.train(docs)
     if not model.languages:
         return docs
-    scored = language_id.predict(docs.withColumn("read", F.col("text")), model, "read")
+    scored = language_id.predict(docs.select(F.struct("*").alias("document"), "text"), model)
     clear = (F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")
-    return scored.where(clear).select(docs.columns)
+    return scored.where(clear).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of every group of near duplicates."""
+    """Keep one document, that with the smallest id, of every group of near duplicates.
+
+    Rows with the same id are one document; rows without an id all stay.
+    """
     groups = ngram_jaccard.ngram_jaccard_join(docs, words=5, threshold=Fraction(4, 5))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,8 +54,9 @@ def ngram_jaccard_join(
     fewer than ``words`` words is one shingle, and a null, empty or blank
     text has none and links with nothing. Returns ``id_col``, ``n_shingles``
     and ``component_id``, the smallest id reachable by links. Ids must be
-    unique and not null; other columns are ignored. Every document is
-    returned, also when no document links. Linked pairs are found but for a
+    unique; a row without one links with nothing, but gets the group of its
+    exact copies. Other columns are ignored. Every document is returned, also
+    when no document links. Linked pairs are found but for a
     chance of about ``MISS`` each; whatever is linked was compared exactly.
     """
     threshold = Fraction(threshold)
@@ -68,7 +69,7 @@ def ngram_jaccard_join(
         "sets",
     )
     same = stage(
-        sets.where("n > 0")
+        sets.where("n > 0 and id is not null")
         .groupBy("n", "a", "b")
         .agg(F.min(F.struct("id", "sketch")).alias("low"))
         .select("n", "a", "b", "low.id", "low.sketch"),

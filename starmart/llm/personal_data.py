@@ -59,23 +59,33 @@ def find_personal_data(
     ``n_term``, ``base_spans`` (all but terms) and ``all_spans``: arrays of
     (start, kind, end) in code points, end exclusive, kinds numbered as in
     KINDS, sorted. Terms that overlap another value are left out. A null or
-    empty text has none. Ids must be unique; extra columns are ignored.
+    empty text has none. Every row is returned, also when its id is null or
+    repeats; extra columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _found(docs, id_col, text_col).drop("key").withColumnRenamed("id", id_col)
+
+
+def _key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart by id and text, so that a repeated or null id does no harm."""
+    return F.xxhash64(id_col, text_col).alias("key")
+
+
+def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    texts = docs.select(_key(id_col, text_col), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = stage(
         texts.mapInArrow(
             _values,
-            f"id long, spans array<{_SPAN}>,"
+            f"key long, id long, spans array<{_SPAN}>,"
             " beside array<struct<value: string, word: string, around: long>>",
         ),
         "personal-data",
     )
     terms = _revealing_terms(texts, found.select(F.explode("beside").alias("b")).select("b.*"))
-    named = found.select("id", "spans")
+    named = found.select("key", "id", "spans")
     if terms is None:
         named = named.withColumn("terms", F.lit(None).cast(f"array<{_SPAN}>"))
     else:
-        named = named.join(terms, "id", "left")
+        named = named.join(terms, "key", "left")
     apart = F.filter(
         F.coalesce("terms", F.array().cast(f"array<{_SPAN}>")),
         lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
@@ -85,7 +95,7 @@ def find_personal_data(
         F.size(F.filter("all_spans", _is_kind(k))).cast("long").alias(f"n_{kind}")
         for k, kind in enumerate(KINDS)
     ]
-    return result.select(F.col("id").alias(id_col), *counts, F.col("spans").alias("base_spans"), "all_spans")
+    return result.select("key", "id", *counts, F.col("spans").alias("base_spans"), "all_spans")
 
 
 def _is_kind(number: int) -> Callable[[Column], Column]:
@@ -106,27 +116,41 @@ def written(spans: str) -> Column:
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every value replaced by its kind in brackets, as in ``[EMAIL]``.
 
-    All rows and columns are kept, null texts stay null.
+    All rows and columns are kept, null texts stay null. Values that overlap
+    are replaced as one, named for the first.
     """
-    found = find_personal_data(docs, id_col, text_col).select(id_col, "all_spans")
-    joined = docs.join(found.where(F.size("all_spans") > 0), id_col, "left")
+    found = _found(docs, id_col, text_col).where(F.size("all_spans") > 0)
+    joined = docs.select(_key(id_col, text_col), F.struct("*").alias("row")).join(
+        found.select("key", "all_spans").dropDuplicates(["key"]), "key", "left"
+    )
     columns = docs.columns
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text_col).to_pylist()
-            for k, spans in enumerate(batch.column("all_spans").to_pylist()):
-                for span in reversed(spans or ()):
-                    label = f"[{KINDS[span['kind']].upper()}]"
-                    texts[k] = texts[k][: span["start"]] + label + texts[k][span["end"] :]
-            new = pa.array(texts, batch.schema.field(text_col).type)
-            yield pa.RecordBatch.from_arrays(
-                [new if c == text_col else batch.column(c) for c in columns], columns
-            )
+            whole = batch.column("row").field(text_col)
+            for first, last, _, _ in ta.slices(whole):
+                part = batch.slice(first, last - first)
+                row = part.column("row")
+                spans = part.column("all_spans").to_pylist()
+                texts = [_without(t, s) if s else t for t, s in zip(row.field(text_col).to_pylist(), spans)]
+                new = pa.array(texts, whole.type)
+                yield pa.RecordBatch.from_arrays(
+                    [new if c == text_col else row.field(c) for c in columns], columns
+                )
 
     return joined.mapInArrow(replaced, docs.schema)
 
 
+def _without(text: str, spans: list[dict]) -> str:
+    """``text`` with every run of overlapping spans replaced by the kind of its first."""
+    parts, end = [], 0
+    for span in spans:
+        if span["start"] >= end:
+            parts += [text[end : span["start"]], f"[{KINDS[span['kind']].upper()}]"]
+        end = max(end, span["end"])
+    return "".join([*parts, text[end:]])
+
+
 def values(text: str) -> list[tuple[int, int, int]]:
     """Start, kind and end of every email, IP address, card and phone number."""
     found = []
@@ -174,8 +198,8 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans.append([{"start": a, "kind": k, "end": b} for a, k, b in own])
             beside.append(_beside(text, own) if own else [])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(spans, span), pa.array(beside, near)],
-            ["id", "spans", "beside"],
+            [batch.column("key"), batch.column("id"), pa.array(spans, span), pa.array(beside, near)],
+            ["key", "id", "spans", "beside"],
         )
 
 
@@ -228,8 +252,8 @@ def _revealing_terms(texts: DataFrame, beside: DataFrame) -> DataFrame | None:
     if revealing.isEmpty():
         return None
     place = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
-    hits = texts.mapInArrow(_placed(_filter(revealing)), "id long, hash long, start long, end long")
-    return hits.join(revealing, "hash").groupBy("id").agg(F.collect_list(place).alias("terms"))
+    hits = texts.mapInArrow(_placed(_filter(revealing)), "key long, hash long, start long, end long")
+    return hits.join(revealing, "hash").groupBy("key").agg(F.collect_set(place).alias("terms"))
 
 
 def _filter(words: DataFrame) -> np.ndarray:
@@ -254,14 +278,14 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _wanted_words(batch: pa.RecordBatch, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each slice: ids, bytes and offsets, and row, span and hash of words that may be wanted."""
+    """For each slice: keys, bytes and offsets, and row, span and hash of words that may be wanted."""
     for first, last, data, offsets in ta.slices(batch.column("text")):
         lower = ta.LOWER[data]
         row, starts, lengths = ta.words(lower, offsets, _LETTER)
         value = ta.hash_spans(lower, starts, lengths)
         at = np.flatnonzero(wanted[value & np.uint64(len(wanted) - 1)])
-        ids = batch.column("id").slice(first, last - first)
-        yield ids, data, offsets, row[at], starts[at], starts[at] + lengths[at], value[at].view(np.int64)
+        keys = batch.column("key").slice(first, last - first)
+        yield keys, data, offsets, row[at], starts[at], starts[at] + lengths[at], value[at].view(np.int64)
 
 
 def _counted(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -282,18 +306,18 @@ def _placed(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, data, offsets, row, starts, ends, value in _wanted_words(batch, wanted):
+            for keys, data, offsets, row, starts, ends, value in _wanted_words(batch, wanted):
                 if len(row):
                     points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                     begin = points[offsets[row]]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            ids.take(pa.array(row)),
+                            keys.take(pa.array(row)),
                             pa.array(value),
                             pa.array(points[starts] - begin),
                             pa.array(points[ends] - begin),
                         ],
-                        ["id", "hash", "start", "end"],
+                        ["key", "hash", "start", "end"],
                     )
 
     return place

@@ -90,6 +90,18 @@ def test_words_that_name_an_address_are_terms(spark):
     assert len(clean) == len(rows) and not any("@" in (t or "") for t in clean.values())
 
 
+def test_redaction_bears_overlaps_and_any_id(spark):
+    # Made-up values: the first number is too long for a phone number but passes as a card number.
+    rows = [(1, "call +4539148803436467 or +4539148803436 today"), (1, "mail jo@example.com"), (1, "mail jo@example.com"),
+            (None, "at 10.0.0.1 now"), (None, None), (2, "nothing here")]
+    docs = spark.createDataFrame([(i, t, "own", 7) for i, t in rows], "doc_id long, text string, key string, all_spans int")
+    got = personal_data.redact(docs)
+    assert got.columns == docs.columns and {r[2:] for r in got.collect()} == {("own", 7)}
+    assert sorted((r.text or "" for r in got.collect())) == sorted(
+        ["call +[CARD] or [PHONE] today", "mail [EMAIL]", "mail [EMAIL]", "at [IP] now", "", "nothing here"])
+    assert personal_data._without("ab cdefgh ij", [{"start": 3, "kind": 3, "end": 7}, {"start": 4, "kind": 2, "end": 9}]) == "ab [PHONE] ij"
+
+
 def test_fingerprints_follow_shared_text(spark):
     rows = texts()
     got = sorted(fingerprints.fingerprint_edits(table(spark, rows)).collect())

@@ -1,16 +1,24 @@
 """All stages over a small folder of tables."""
 
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpora import sentence, table, texts
 
 
 def test_stages_keep_clean_documents(spark, tmp_path):
-    import random
-
     item = sentence(random.Random(9), 30)
     rows = [*texts(), f"before {item} after"]
-    table(spark, rows).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = table(spark, rows).select("doc_id", "text", "lang", "source", "n_chars")
+    extra = docs.limit(1).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a text without an id").alias("text"),
+                                 "lang", "source", "n_chars")
+    clashing = {c: F.lit("own") for c in ("score", "lang_pred", "document", "row", "key", "all_spans", "component_id", "id")}
+    docs.union(extra).union(docs.where("doc_id = 0")).withColumns(clashing).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    kept = {r.doc_id // 3 for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
+    found = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()]
+    kept = {i // 3 for i in found if i is not None}
+    assert None in found
     assert len(rows) - 1 not in kept and not {0, 1, 2} & kept
     assert {len(rows) - 2, len(rows) - 3} <= kept
