@@ -31,8 +31,6 @@ def default_target(spark: SparkSession) -> str:
     return f"{runtime.work_dir(spark)}/star"
 
 
-
-
 def source_version(spark: SparkSession, path: str) -> tuple:
     """What tells one state of the files under ``path`` from another.
 
@@ -597,5 +595,3 @@ def run_source_html_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every table row of the saved store pages as cell texts."""
     pages = read_raw(spark, source_dir, "store_pages")
     return html_tables(pages.select("page_id", "html"))
-
-
