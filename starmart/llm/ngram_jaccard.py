@@ -10,7 +10,7 @@ a threshold. The join treats sets by size:
   linked sets share most of their sketches, so each set needs only the
   rarest part of its sketch, counted over all documents, to meet every
   partner in some list. Lists with the same first member form one cell, and
-  the sets of a cell are compared exactly, block against block.
+  the sets of a cell are compared exactly, in blocks.
 
 The size that divides light from heavy is the cheapest for the sizes present.
 """
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from starmart import runtime
 from starmart.llm import text_arrays as ta
-from starmart.llm.cells import linked, places
+from starmart.llm.cells import PLACED, links
 from starmart.llm.components import components
 from starmart.llm.prefilter import with_partner
 from starmart.llm.staging import stage
@@ -225,11 +225,15 @@ def _heavy(
         .select("entry", "cell")
     )
     cells = stage(listed.join(heads, "entry").select("cell", "id", "n").distinct(), "cells")
-    placed = with_partner(texts, cells).join(places(cells), "id").mapInArrow(
-        lambda batches: _placed_sets(batches, words),
-        "id long, cell long, own int, other int, shingles array<long>",
-    )
-    return linked(placed, threshold)
+
+    def sent(places: DataFrame) -> DataFrame:
+        return (
+            with_partner(texts, places)
+            .join(places, "id")
+            .mapInArrow(lambda batches: _placed_sets(batches, words), PLACED)
+        )
+
+    return links(cells, sent, threshold)
 
 
 def _placed_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -238,15 +242,12 @@ def _placed_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
             rows = last - first
             spots = batch.column("places").slice(first, rows)
             which = np.repeat(np.arange(rows), spots.value_lengths().to_numpy())
-            flat = spots.flatten()
             taken = pa.array(which)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").slice(first, rows).take(taken),
-                    flat.field("cell"),
-                    flat.field("own"),
-                    flat.field("other"),
+                    spots.flatten(),
                     ta.lists(row, value, rows).take(taken),
                 ],
-                ["id", "cell", "own", "other", "shingles"],
+                ["id", "place", "shingles"],
             )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart import runtime
 from starmart.llm import text_arrays as ta
-from starmart.llm.cells import linked, places
+from starmart.llm.cells import PLACED, links
 from starmart.llm.components import components
 from starmart.llm.prefilter import with_partner
 from starmart.llm.staging import stage
@@ -84,19 +84,22 @@ def find_repeats(
         entries.join(heads, "band").select("cell", "id").distinct().join(classes.select("id", "n"), "id"),
         "cells",
     )
-    spots = stage(
-        places(cells)
-        .join(classes.select("id", "doc", "start", "end"), "id")
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("id", "start", "end", "places")).alias("parts"))
-        .withColumnRenamed("doc", "id"),
-        "places",
-    )
-    placed = with_partner(texts, spots).join(spots, "id").mapInArrow(
-        lambda batches: _placed_sets(batches, words),
-        "id long, cell long, own int, other int, shingles array<long>",
-    )
-    groups = components(linked(placed, threshold))
+
+    def sent(places: DataFrame) -> DataFrame:
+        spots = stage(
+            places.join(classes.select("id", "doc", "start", "end"), "id")
+            .groupBy("doc")
+            .agg(F.collect_list(F.struct("id", "start", "end", "places")).alias("parts"))
+            .withColumnRenamed("doc", "id"),
+            "places",
+        )
+        return (
+            with_partner(texts, spots)
+            .join(spots, "id")
+            .mapInArrow(lambda batches: _placed_sets(batches, words), PLACED)
+        )
+
+    groups = components(links(cells, sent, threshold))
     named = classes.join(groups, "id", "left").select(
         "id", F.coalesce("component_id", "id").alias("component_id"), "doc", "start"
     )
@@ -184,14 +187,11 @@ def _placed_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
             sets = ta.lists(*ta.distinct(row, value), len(length))
             spots = flat.field("places").slice(k, len(length))
             which = pa.array(np.repeat(np.arange(len(length)), spots.value_lengths().to_numpy()))
-            place = spots.flatten()
             yield pa.RecordBatch.from_arrays(
                 [
                     flat.field("id").slice(k, len(length)).take(which),
-                    place.field("cell"),
-                    place.field("own"),
-                    place.field("other"),
+                    spots.flatten(),
                     sets.take(which),
                 ],
-                ["id", "cell", "own", "other", "shingles"],
+                ["id", "place", "shingles"],
             )
