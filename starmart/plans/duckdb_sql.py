@@ -526,6 +526,41 @@ REPEAT_BUYERS = _with(ORDERS_CTE, PRODUCTS_CTE, USERS_CTE) + (
     "GROUP BY o.user_uuid HAVING COUNT(DISTINCT o.date_uuid) >= 2 "
     "ORDER BY sales DESC, total_sales DESC NULLS FIRST, user_uuid"
 )
+STORE_DENSITY_BY_LOCALITY = _with(ORDERS_CTE, PRODUCTS_CTE, STORES_CTE) + (
+    "SELECT d.locality AS locality, d.n AS total_no_stores, d.staff AS total_staff_numbers, r.total_sales "
+    "FROM (SELECT locality, COUNT(*) AS n, CAST(SUM(staff_numbers) AS BIGINT) AS staff FROM stores_t "
+    f"GROUP BY locality) d LEFT JOIN (SELECT s.locality AS locality, {MONEY} AS total_sales {_OPS}"
+    "GROUP BY s.locality) r ON d.locality IS NOT DISTINCT FROM r.locality"
+)
+PRODUCT_REMOVAL_IMPACT = _with(ORDERS_CTE, PRODUCTS_CTE, TIMES_CTE) + (
+    f"SELECT t.year AS year, p.removed AS removed, {MONEY} AS total_sales {_OPT}GROUP BY t.year, p.removed"
+)
+BUYER_RETENTION = _with(
+    ORDERS_CTE, TIMES_CTE, USERS_CTE,
+    "active AS (SELECT DISTINCT o.user_uuid AS buyer, TRY_CAST(t.year AS INTEGER) AS year FROM orders_t o "
+    "JOIN times_t t ON o.date_uuid = t.date_uuid WHERE TRY_CAST(t.year AS INTEGER) IS NOT NULL "
+    "AND o.user_uuid IN (SELECT user_uuid FROM users_t WHERE user_uuid IS NOT NULL))",
+    "won AS (SELECT buyer, MIN(year) AS first_year FROM active GROUP BY buyer)",
+    "cohorts AS (SELECT first_year, COUNT(*) AS buyers FROM won GROUP BY first_year)",
+) + (
+    "SELECT w.first_year AS first_year, a.year AS year, c.buyers AS cohort_buyers, COUNT(*) AS active_buyers "
+    "FROM active a JOIN won w ON a.buyer = w.buyer JOIN cohorts c ON w.first_year = c.first_year "
+    "GROUP BY w.first_year, a.year, c.buyers"
+)
+PRODUCTS_BOUGHT_TOGETHER = _with(
+    ORDERS_CTE, PRODUCTS_CTE,
+    "baskets AS (SELECT DISTINCT date_uuid, product_code FROM orders_t WHERE date_uuid IS NOT NULL "
+    "AND product_code IN (SELECT product_code FROM products_t))",
+    "sold AS (SELECT product_code, COUNT(*) AS sales FROM baskets GROUP BY product_code)",
+    "pairs AS (SELECT a.product_code AS product_a, b.product_code AS product_b, COUNT(*) AS sales_together "
+    "FROM baskets a JOIN baskets b ON a.date_uuid = b.date_uuid AND a.product_code < b.product_code "
+    "GROUP BY a.product_code, b.product_code)",
+) + (
+    "SELECT product_a, product_b, sales_together, a.sales AS sales_a, b.sales AS sales_b, "
+    "CAST(sales_together AS DOUBLE) * (SELECT COUNT(DISTINCT date_uuid) FROM baskets) "
+    "/ (CAST(a.sales AS DOUBLE) * b.sales) AS lift "
+    "FROM pairs JOIN sold a ON a.product_code = product_a JOIN sold b ON b.product_code = product_b"
+)
 CARD_EXPIRY_PROFILE = _with(CARDS_CTE) + (
     "SELECT CASE WHEN regexp_full_match(expiry_date, '[0-9]{2}/[0-9]{2}') "
     "THEN 2000 + CAST(split_part(expiry_date, '/', 2) AS INTEGER) END AS expiry_year, "
@@ -641,3 +676,39 @@ STREAM_LOAD_ORDERS = LOAD_ORDERS_TABLE
 STREAM_SALES_BY_MONTH = _with(ORDERS_CTE, PRODUCTS_CTE, TIMES_CTE) + (
     f"SELECT {MONEY} AS total_sales, t.month AS month {_OPT}GROUP BY t.month"
 )
+
+
+def _answers(name: str, report: str, groups: tuple[str, ...], measures: dict[str, str]) -> str:
+    """A report's rows as report, groups, measure and value; ``measures`` maps a name to its number."""
+    group = [f"CAST({g} AS VARCHAR)" for g in groups] + ["NULL"]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, {group[0]} AS group_1, {group[1]} AS group_2, '{m}' AS measure, "
+        f"CAST({number} AS DOUBLE) AS value FROM ({report}) r"
+        for m, number in measures.items()
+    )
+
+
+SALES_INSIGHTS = "\nUNION ALL\n".join([
+    _answers("stores_by_country", STORES_BY_COUNTRY, ("country_code",), {"total_no_stores": "total_no_stores"}),
+    _answers("stores_by_locality", STORES_BY_LOCALITY, ("locality",), {"total_no_stores": "total_no_stores"}),
+    _answers("sales_by_month", SALES_BY_MONTH, ("month",), {"total_sales": "total_sales"}),
+    _answers(
+        "sales_by_channel", SALES_BY_CHANNEL, ("location",),
+        {"number_of_sales": "number_of_sales", "product_quantity_count": "product_quantity_count"},
+    ),
+    _answers(
+        "sales_share_by_store_type", SALES_SHARE_BY_STORE_TYPE, ("store_type",),
+        {"total_sales": "total_sales", "percentage_total(%)": '"percentage_total(%)"'},
+    ),
+    _answers("top_sales_months", TOP_SALES_MONTHS, ("year", "month"), {"total_sales": "total_sales"}),
+    _answers(
+        "staff_by_country", STAFF_BY_COUNTRY, ("country_code",), {"total_staff_numbers": "total_staff_numbers"}
+    ),
+    _answers(
+        "country_sales_by_store_type", COUNTRY_SALES_BY_STORE_TYPE, ("store_type", "country_code"),
+        {"total_sales": "total_sales"},
+    ),
+    _answers(
+        "mean_sale_gap_by_year", MEAN_SALE_GAP_BY_YEAR, ("year",), {"actual_time_taken": "epoch(actual_time_taken)"}
+    ),
+])

@@ -13,6 +13,7 @@ rule's result, so that a rule can be checked row by row.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -588,6 +589,63 @@ def run_approx_median_sale_gap_by_year(spark: SparkSession, source_dir: str) ->
     )
 
 
+def run_store_density_by_locality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores, staff and revenue per locality. Unordered."""
+    o, p, s = _star(spark, source_dir, "orders_table", "dim_products", "dim_store_details")
+    return reports.store_density_by_locality(o, p, s)
+
+
+def run_product_removal_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per year from products since removed and those still available."""
+    o, p, t = _star(spark, source_dir, "orders_table", "dim_products", "dim_date_times")
+    return reports.product_removal_impact(o, p, t)
+
+
+def run_buyer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of the buyers won in each year buy in that year and later ones."""
+    o, t, u = _star(spark, source_dir, "orders_table", "dim_date_times", "dim_users")
+    return reports.buyer_retention(o, t, u)
+
+
+def run_products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products sold in one sale, and how much more often than chance."""
+    return reports.products_bought_together(*_star(spark, source_dir, "orders_table", "dim_products"))
+
+
+def run_sales_insights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine sales questions in one table: report, groups, measure and value.
+
+    Meant for a stored star, whose tables are read once more for every
+    question but never cleaned again.
+    """
+    o, p, s, t = _star(
+        spark, source_dir, "orders_table", "dim_products", "dim_store_details", "dim_date_times"
+    )
+    found = [
+        reports.answers(reports.stores_by_country(s), "stores_by_country", ["country_code"], ["total_no_stores"]),
+        reports.answers(reports.stores_by_locality(s), "stores_by_locality", ["locality"], ["total_no_stores"]),
+        reports.answers(reports.sales_by_month(o, p, t), "sales_by_month", ["month"], ["total_sales"]),
+        reports.answers(
+            reports.sales_by_channel(o, p, s), "sales_by_channel", ["location"],
+            ["number_of_sales", "product_quantity_count"],
+        ),
+        reports.answers(
+            reports.sales_share_by_store_type(o, p, s), "sales_share_by_store_type", ["store_type"],
+            ["total_sales", "percentage_total(%)"],
+        ),
+        reports.answers(reports.top_sales_months(o, p, t), "top_sales_months", ["year", "month"], ["total_sales"]),
+        reports.answers(reports.staff_by_country(s), "staff_by_country", ["country_code"], ["total_staff_numbers"]),
+        reports.answers(
+            reports.country_sales_by_store_type(o, p, s), "country_sales_by_store_type",
+            ["store_type", "country_code"], ["total_sales"],
+        ),
+        reports.answers(
+            gaps.mean_sale_gap_by_year(o, t), "mean_sale_gap_by_year", ["year"], ["actual_time_taken"]
+        ),
+    ]
+    return reduce(DataFrame.union, found)
+
+
 # Saved web pages ------------------------------------------------------------------------
 
 

@@ -2,13 +2,12 @@
 
 Every report is a function of star DataFrames and returns a lazy DataFrame.
 
-Join plan: order lines are the only table that grows without bound. Products
-and stores are joined with a broadcast only after their row count is
-checked (``broadcast_if_small``); larger dimensions fall back to a shuffle
-join where adaptive execution splits skewed keys. Sale times grow with the
-orders, so lines are first summed per sale (``date_uuid``) with a map-side
-partial aggregate and only those per-sale sums are shuffled and joined to
-the sale times. Revenue is ``product_quantity * product_price`` in exact
+Join plan: order lines are the only table that grows without bound, so they
+are summed before they are joined: per product and store, or per sale
+(``date_uuid``) where a report needs sale times. The dimensions carry no join
+hints; Spark broadcasts those it estimates to be small and otherwise shuffles,
+with adaptive execution splitting skewed keys.
+Revenue is ``product_quantity * product_price`` in exact
 decimal arithmetic; null factors give null, which the sums skip.
 """
 
@@ -18,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType
 
 
 MONEY = "decimal(38,2)"
@@ -501,3 +501,113 @@ def card_expiry_profile(cards: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("card_rows"), F.countDistinct("card_number").alias("cards"))
         .orderBy(_asc("expiry_year"), _asc("card_provider"))
     )
+
+
+def store_density_by_locality(
+    orders: DataFrame, products: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """Stores, staff and revenue per locality. Unordered.
+
+    Stores are counted before sales are joined, so busy stores don't count
+    more; a locality that sold nothing keeps its row with null revenue.
+    """
+    towns = stores.groupBy("locality").agg(
+        F.count(F.lit(1)).alias("total_no_stores"),
+        F.sum("staff_numbers").cast("bigint").alias("total_staff_numbers"),
+    )
+    facts = sales_facts(orders, products, stores, store_cols=[("town", F.col("locality"))])
+    sold = _totals(facts, ["town"]).select("town", "total_sales")
+    return towns.join(sold, F.col("locality").eqNullSafe(F.col("town")), "left").drop("town")
+
+
+def product_removal_impact(orders: DataFrame, products: DataFrame, times: DataFrame) -> DataFrame:
+    """Revenue per year from products since removed and those still available. Unordered."""
+    facts = sales_facts(orders, products, times=times, product_cols=["removed"], time_cols=["year"])
+    return _totals(facts, ["year", "removed"]).select("year", "removed", "total_sales")
+
+
+def buyer_retention(orders: DataFrame, times: DataFrame, users: DataFrame) -> DataFrame:
+    """How many of the buyers won in each year buy in that year and later ones. Unordered.
+
+    Only registered buyers and sales with a year count. Visits shrink to one
+    row per buyer and year before anything is grouped by year.
+    """
+    years = times.select("date_uuid", F.col("year").try_cast("int").alias("year")).where("year is not null")
+    active = (
+        orders.select("user_uuid", "date_uuid")
+        .distinct()
+        .join(years, "date_uuid")
+        .select("user_uuid", "year")
+        .distinct()
+        .join(users.select("user_uuid"), "user_uuid", "left_semi")
+    )
+    per_buyer = active.groupBy("user_uuid").agg(
+        F.min("year").alias("first_year"), F.collect_set("year").alias("years")
+    )
+    per_year = (
+        per_buyer.select("first_year", F.explode("years").alias("year"))
+        .groupBy("first_year", "year")
+        .agg(F.count(F.lit(1)).alias("active_buyers"))
+    )
+    # All buyers won in a year are active in it.
+    cohort = F.max(F.when(F.col("year") == F.col("first_year"), F.col("active_buyers")))
+    return per_year.select(
+        "first_year",
+        "year",
+        cohort.over(Window.partitionBy("first_year")).alias("cohort_buyers"),
+        "active_buyers",
+    )
+
+
+def products_bought_together(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of products sold in one sale, and how much more often than chance. Unordered.
+
+    ``lift`` is 1 when two products meet as often as their own sales suggest.
+    A sale holds each product once, so its pairs are bounded by the catalogue
+    however many lines it has.
+    """
+    baskets = (
+        orders.where("date_uuid is not null")
+        .select("date_uuid", "product_code")
+        .distinct()
+        .join(products.select("product_code"), "product_code", "left_semi")
+    )
+    sales = baskets.groupBy("product_code").agg(F.count(F.lit(1)).alias("sales"))
+    all_sales = baskets.agg(F.count_distinct("date_uuid")).scalar()
+    first = baskets.select("date_uuid", F.col("product_code").alias("product_a"))
+    second = baskets.select("date_uuid", F.col("product_code").alias("product_b"))
+    return (
+        first.join(second, "date_uuid")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("sales_together"))
+        .join(sales.select(F.col("product_code").alias("product_a"), F.col("sales").alias("sales_a")), "product_a")
+        .join(sales.select(F.col("product_code").alias("product_b"), F.col("sales").alias("sales_b")), "product_b")
+        .select(
+            "product_a", "product_b", "sales_together", "sales_a", "sales_b",
+            (
+                F.col("sales_together").cast("double") * all_sales
+                / (F.col("sales_a").cast("double") * F.col("sales_b"))
+            ).alias("lift"),
+        )
+    )
+
+
+def answers(report: DataFrame, name: str, groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """A report's rows in one common form: a row per result row and measure.
+
+    Returns ``report``, ``group_1``, ``group_2``, ``measure`` and ``value``;
+    times between sales are in seconds.
+    """
+    def number(column: str) -> Column:
+        value = F.col(column)
+        if not isinstance(report.schema[column].dataType, DayTimeIntervalType):
+            return value.cast("double")
+        parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+        return sum((F.extract(F.lit(p), value) * n for p, n in parts.items()), F.lit(0)).cast("double")
+
+    group = [F.col(g).cast("string") for g in groups] + [F.lit(None).cast("string")]
+    rows = F.array(*(F.struct(F.lit(m).alias("measure"), number(m).alias("value")) for m in measures))
+    return report.select(
+        F.lit(name).alias("report"), group[0].alias("group_1"), group[1].alias("group_2"), F.inline(rows)
+    )

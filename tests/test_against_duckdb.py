@@ -78,6 +78,11 @@ CASES = {
     "impossible_sale_dates": (jobs.run_impossible_sale_dates, sql.IMPOSSIBLE_SALE_DATES),
     "repeat_buyers": (jobs.run_repeat_buyers, sql.REPEAT_BUYERS),
     "card_expiry_profile": (jobs.run_card_expiry_profile, sql.CARD_EXPIRY_PROFILE),
+    "store_density_by_locality": (jobs.run_store_density_by_locality, sql.STORE_DENSITY_BY_LOCALITY),
+    "product_removal_impact": (jobs.run_product_removal_impact, sql.PRODUCT_REMOVAL_IMPACT),
+    "buyer_retention": (jobs.run_buyer_retention, sql.BUYER_RETENTION),
+    "products_bought_together": (jobs.run_products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
+    "sales_insights": (jobs.run_sales_insights, sql.SALES_INSIGHTS),
 }
 
 # Reports whose row order is part of the result (with a total order on their keys).

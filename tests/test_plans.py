@@ -132,3 +132,5 @@ def test_every_report_runs_on_a_stored_star(spark, tmp_path):
     jobs.run_build_star(spark, data_dir("sf0.001"), str(tmp_path)).collect()
     for job in (jobs.run_sales_by_month, jobs.run_stores_by_country, jobs.run_mean_sale_gap_by_year):
         assert job(spark, str(tmp_path)).collect() == job(spark, data_dir("sf0.001")).collect()
+    insights = [jobs.run_sales_insights(spark, d) for d in (str(tmp_path), data_dir("sf0.001"))]
+    assert len({frozenset(map(tuple, r.collect())) for r in insights}) == 1
