@@ -56,7 +56,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 2048 tokens."""
+    """Cut the documents into token ids and place them in sequences of at most 2048 tokens."""
     return packing.pack(docs, capacity=2048)
 
 

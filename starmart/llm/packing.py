@@ -5,7 +5,8 @@ table of at most ``capacity`` rows. A branch-and-bound search works on that
 table: it takes the largest remaining length, enumerates fillings for the
 space beside it, and repeats the best one for as long as its pieces last.
 The resulting plan is applied to the pieces by their rank among equals, so
-the documents themselves are never gathered.
+the documents themselves are never gathered. Every piece carries its token
+ids: the pieces of a sequence, in order of their offsets, are its tokens.
 """
 
 from __future__ import annotations
@@ -40,13 +41,14 @@ def pack(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Sequence and place of every piece of every document.
+    """Token ids, sequence and place of every piece of every document.
 
     A document is its token ids and a final id 0 (a null or empty text: the 0
     alone). Documents longer than ``capacity`` are cut into pieces of that
     length; all others stay whole. Returns ``id_col``, ``piece`` (from 0),
     ``start`` and ``length`` in the document's ids, ``ids_crc32`` (of the
-    ids as little-endian 32-bit numbers), ``sequence_id`` and ``offset``.
+    ids as little-endian 32-bit numbers), ``token_ids``, ``sequence_id`` and
+    ``offset``. Token ids are not read again where they are not selected.
     Repeated document rows are packed each; extra columns are ignored.
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
@@ -54,7 +56,7 @@ def pack(
     pieces = stage(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
             lambda batches: _pieces(batches, path, capacity),
-            "id long, piece int, start long, length long, ids_crc32 long",
+            "id long, piece int, start long, length long, ids_crc32 long, token_ids array<int>",
         ),
         "pieces",
     )
@@ -66,12 +68,9 @@ def pack(
     ranked = position_in_group(
         pieces, "length", F.pmod(F.xxhash64("id", "piece"), F.lit(tasks)), ["id", "piece"], "rank"
     )
-    schema = (
-        "id long, piece int, start long, length long, ids_crc32 long,"
-        " sequence_id long, offset long"
-    )
-    placed = ranked.mapInArrow(lambda batches: _placed(batches, plan), schema)
-    return placed.withColumnRenamed("id", id_col)
+    place = F.arrow_udf(lambda length, rank: _places(length, rank, plan), "sequence_id long, offset long")
+    placed = ranked.withColumn("place", place("length", "rank"))
+    return placed.select(F.col("id").alias(id_col), *pieces.columns[1:], "place.sequence_id", "place.offset")
 
 
 def plan_bins(counts: np.ndarray) -> list[np.ndarray]:
@@ -133,20 +132,17 @@ def _completion(left: np.ndarray, space: int) -> list[int]:
     return best
 
 
-def _placed(batches: Iterator[pa.RecordBatch], plan: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-        sequence, offset = np.empty(len(rank), np.int64), np.empty(len(rank), np.int64)
-        for n in np.unique(length).tolist():
-            own = np.flatnonzero(length == n)
-            step = np.searchsorted(plan[n][:, 0], rank[own], "right") - 1
-            first, per_bin, bins, begin = plan[n][step].T
-            sequence[own] = bins + (rank[own] - first) // per_bin
-            offset[own] = begin + (rank[own] - first) % per_bin * n
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:5], pa.array(sequence), pa.array(offset)],
-            [*batch.schema.names[:5], "sequence_id", "offset"],
-        )
+def _places(lengths: pa.Array, ranks: pa.Array, plan: list[np.ndarray]) -> pa.Array:
+    """Sequence and offset of pieces, given their lengths and their ranks among equals."""
+    length, rank = lengths.to_numpy(), ranks.to_numpy()
+    sequence, offset = np.empty(len(rank), np.int64), np.empty(len(rank), np.int64)
+    for n in np.unique(length).tolist():
+        own = np.flatnonzero(length == n)
+        step = np.searchsorted(plan[n][:, 0], rank[own], "right") - 1
+        first, per_bin, bins, begin = plan[n][step].T
+        sequence[own] = bins + (rank[own] - first) // per_bin
+        offset[own] = begin + (rank[own] - first) % per_bin * n
+    return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iterator[pa.RecordBatch]:
@@ -155,16 +151,19 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iter
         ids = batch.column("id")
         for first, last, data, offsets in ta.slices(batch.column("text")):
             tokens, ends = words.encode(data, offsets)
-            rows = []
+            rows, parts = [], []
             for r in range(last - first):
                 whole = np.append(tokens[ends[r] : ends[r + 1]], np.uint32(0)).astype("<u4")
                 for piece, start in enumerate(range(0, len(whole), capacity)):
                     part = whole[start : start + capacity]
                     rows.append((first + r, piece, start, len(part), zlib.crc32(part.tobytes())))
+                    parts.append(part)
             row, piece, start, length, crc = np.array(rows, np.int64).T
+            ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+            token_ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts).view(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(row)), pa.array(piece, pa.int32()), *map(pa.array, (start, length, crc))],
-                ["id", "piece", "start", "length", "ids_crc32"],
+                [ids.take(pa.array(row)), pa.array(piece, pa.int32()), *map(pa.array, (start, length, crc)), token_ids],
+                ["id", "piece", "start", "length", "ids_crc32", "token_ids"],
             )
 
 

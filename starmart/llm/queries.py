@@ -67,8 +67,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's pieces in sequences of at most 2048 tokens."""
-    return packing.pack(_table(spark, sf_dir, "documents"), capacity=2048)
+    """Places and checksums of every document's pieces in sequences of at most 2048 tokens."""
+    return packing.pack(_table(spark, sf_dir, "documents"), capacity=2048).drop("token_ids")
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

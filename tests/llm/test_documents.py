@@ -52,16 +52,18 @@ def test_packed_pieces_restore_every_document(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
     tokenizer.encode_special_tokens = True
     rows = texts() + ["it's I'M don’t’s “Hello” he…", "12,345.67 a1b2 <|endoftext|>", "ΣΑΣ İstanbul ẞ x\x1cy"]
-    bins, pieces, total = defaultdict(list), defaultdict(list), 0
+    bins, pieces, tokens, total = defaultdict(list), defaultdict(list), {}, 0
     for r in packing.pack(table(spark, rows), capacity=64).collect():
         bins[r.sequence_id].append((r.offset, r.length))
         pieces[r.doc_id // 3].append((r.piece, r.start, r.length, r.ids_crc32))
+        tokens[r.doc_id // 3, r.piece] = r.token_ids
     for k, text in enumerate(rows):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         total += len(ids)
         cut = [ids[a : a + 64] for a in range(0, len(ids), 64)]
         want = [(p, 64 * p, len(c), zlib.crc32(struct.pack(f"<{len(c)}I", *c))) for p, c in enumerate(cut)]
         assert sorted(pieces[k]) == want
+        assert [tokens[k, p] for p in range(len(cut))] == cut
     for own in bins.values():
         own.sort()
         assert [o for o, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))]

@@ -17,7 +17,9 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     clashing = {c: F.lit("own") for c in ("score", "lang_pred", "document", "row", "key", "all_spans", "component_id", "id")}
     docs.union(extra).union(docs.where("doc_id = 0")).withColumns(clashing).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    found = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()]
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert not result.where("token_ids is null or size(token_ids) != length").count()
+    found = [r.doc_id for r in result.select("doc_id").distinct().collect()]
     kept = {i // 3 for i in found if i is not None}
     assert None in found
     assert len(rows) - 1 not in kept and not {0, 1, 2} & kept
