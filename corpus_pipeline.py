@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, language_id, ngram_jaccard, packing, personal_data
+from starmart.llm.ranks import with_row_key
 from starmart.llm.staging import stage
 
 
@@ -35,17 +36,26 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of every group of near duplicates.
 
-    Rows with the same id are one document; rows without an id all stay.
+    Every row is a document of its own, also when its id is null or repeats;
+    a document without an id stays only if its whole group has none.
     """
-    groups = ngram_jaccard.ngram_jaccard_join(docs, words=5, threshold=Fraction(4, 5))
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
+    keyed = with_row_key(docs.select(F.struct("*").alias("document")), "document.doc_id", "document.text", "key")
+    groups = ngram_jaccard.ngram_jaccard_join(
+        keyed.select("key", "document.text"), words=5, threshold=Fraction(4, 5), id_col="key"
+    )
+    repeats = groups.where("component_id < key").select("key")
+    return keyed.join(repeats, "key", "left_anti").select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table."""
+    """Drop documents that hold an item of the ``benchmark`` table.
+
+    Documents are told apart by their text, so it doesn't matter whether they have an id.
+    """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.find_contained(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64("text").alias("key"), "text")
+    leaks = decontamination.find_contained(keyed, items, id_col="key").select("key").distinct()
+    return keyed.join(leaks, "key", "left_anti").select("document.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

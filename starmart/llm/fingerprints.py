@@ -142,10 +142,11 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     The edited copy replaces the last quarter of the characters (code points,
     rounded down) with the first as many of the next document in order of
     ``id_col``, or all of them if it is shorter; the last document is
-    followed by the first. Returns ``id_col``, ``n_chars``,
+    followed by the first. Documents without an id come last, and those with
+    equal ids follow each other, both in order of a hash of their text. Returns ``id_col``, ``n_chars``,
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``. Null texts count as empty. Ids must be
-    unique and not null; extra columns are ignored.
+    ``near_edited`` and ``near_next``. Null texts count as empty. Extra
+    columns are ignored.
     """
     from starmart.llm.neighbours import map_with_next
 

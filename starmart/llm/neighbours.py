@@ -24,60 +24,71 @@ def map_with_next(
 ) -> DataFrame:
     """Apply ``function`` to runs of ``id``, ``text`` in ascending order of id.
 
-    The function gets a run's ids and texts and the positions in it whose
-    predecessor is to be handled. Texts are dealt once, by ranges of ids;
-    only the first text of each range also goes to the range before it, and
-    the first of all to the last range. Nothing else crosses ranges.
+    Rows with equal ids are ordered by a hash of their text, and so are rows
+    without an id, which come last. The function gets a run's ids and texts
+    and the positions in it whose predecessor is to be handled. Texts are
+    dealt once, by ranges of ids; only the first text of each range also goes
+    to the range before it, and the first of all to the last range. Nothing
+    else crosses ranges.
     """
     spark = texts.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     steps = [k / ranges for k in range(1, ranges)]
     bounds = np.unique(texts.select("id").approxQuantile("id", steps, 0.1 / ranges)) if steps else []
     bounds = np.array(bounds, np.float64)
+    hashed = F.xxhash64("text")
+    placed = texts.select("id", "text", F.coalesce("id", hashed).alias("place"), hashed.alias("tie"))
     firsts = {
         row["range"]: row["first"]
-        for row in texts.select("id")
-        .mapInArrow(lambda b: _ranges(b, bounds), "range int, id long")
+        for row in placed.select("id", "place")
+        .mapInArrow(lambda b: _ranges(b, bounds, ranges), "range int, place long")
         .groupBy("range")
-        .agg(F.min("id").alias("first"))
+        .agg(F.min("place").alias("first"))
         .collect()
     }
     order = sorted(firsts)
-    # The range before each first document's own.
-    before = {firsts[r]: order[k - 1] for k, r in enumerate(order)}
+    # The first place of every range, and the range before it.
+    head, before = np.zeros((2, len(bounds) + 1 + ranges), np.int64)
+    for k, r in enumerate(order):
+        head[r], before[r] = firsts[r], order[k - 1]
     return (
-        texts.mapInArrow(
-            lambda b: _dealt(b, bounds, before), "range int, extra boolean, id long, text string"
+        placed.mapInArrow(
+            lambda b: _dealt(b, bounds, ranges, head, before),
+            "range int, extra boolean, id long, text string, place long, tie long",
         )
         .repartitionById(ranges, F.col("range"))
-        .sortWithinPartitions("range", "extra", "id")
+        .sortWithinPartitions("range", "extra", "place", "tie")
+        .select("extra", "id", "text")
         .mapInArrow(lambda b: _runs(b, function), schema)
     )
 
 
-def _range(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.searchsorted(bounds, ids, "right").astype(np.int32)
+def _range(batch: pa.RecordBatch, bounds: np.ndarray, ranges: int) -> np.ndarray:
+    """Range of every row; those without an id have ``ranges`` of their own, after all others."""
+    place = batch.column("place").to_numpy()
+    unknown = batch.column("id").is_null().to_numpy(zero_copy_only=False)
+    share = ((place >> 32) + (1 << 31)) * ranges >> 32
+    return np.where(unknown, len(bounds) + 1 + share, np.searchsorted(bounds, place, "right")).astype(np.int32)
 
 
-def _ranges(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _ranges(batches: Iterator[pa.RecordBatch], bounds: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        own = _range(batch.column("id").to_numpy(), bounds)
-        yield pa.RecordBatch.from_arrays([pa.array(own), batch.column("id")], ["range", "id"])
+        own = _range(batch, bounds, ranges)
+        yield pa.RecordBatch.from_arrays([pa.array(own), batch.column("place")], ["range", "place"])
 
 
 def _dealt(
-    batches: Iterator[pa.RecordBatch], bounds: np.ndarray, before: dict[int, int]
+    batches: Iterator[pa.RecordBatch], bounds: np.ndarray, ranges: int, head: np.ndarray, before: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    names = ["range", "extra", "id", "text"]
-    heads = np.array(sorted(before), np.int64)
+    names = ["range", "extra", "id", "text", "place", "tie"]
     for batch in batches:
-        ids = batch.column("id").to_numpy()
-        no = pa.array(np.zeros(len(ids), dtype=bool))
-        yield pa.RecordBatch.from_arrays([pa.array(_range(ids, bounds)), no, *batch.columns], names)
-        again = np.flatnonzero(np.isin(ids, heads))
+        own = _range(batch, bounds, ranges)
+        no = pa.array(np.zeros(len(own), dtype=bool))
+        yield pa.RecordBatch.from_arrays([pa.array(own), no, *batch.columns], names)
+        again = np.flatnonzero(batch.column("place").to_numpy() == head[own])
         if len(again):
             copied = batch.take(pa.array(again))
-            to = pa.array([before[i] for i in ids[again].tolist()], pa.int32())
+            to = pa.array(before[own[again]], pa.int32())
             yes = pa.array(np.ones(len(again), dtype=bool))
             yield pa.RecordBatch.from_arrays([to, yes, *copied.columns], names)
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starmart import runtime
 from starmart.llm import text_arrays as ta
+from starmart.llm.ranks import with_row_key
 from starmart.llm.staging import stage
 
 runtime.ship_with_tasks(__name__)
@@ -51,16 +52,19 @@ def remove_repeats(
     """What is left of every text, as UTF-8 bytes, without strings seen earlier.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts
-    in a document with a smaller id; overlapping strings all count, and all
-    are judged on the texts as given. Returns ``id_col``, ``n_bytes``,
+    in an earlier document; overlapping strings all count, and all are judged
+    on the texts as given. Documents are ordered by id, those without one
+    last. Every row is a document of its own: rows with equal ids are ordered
+    by a hash of their text, and of equal rows one keeps its text. Returns ``id_col``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (runs of removed bytes), ``kept_sha256`` and
     ``kept`` (the remaining bytes, which may cut a character). Null texts
-    are empty. Ids must be unique and not null; extra columns are ignored.
+    are empty. Extra columns are ignored.
     """
     if length < GRAM + 1:
         raise ValueError(f"length must exceed {GRAM}")
-    texts = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    texts = with_row_key(
+        docs.select(F.col(id_col).alias("given"), F.coalesce(F.col(text_col), F.lit("")).alias("text")),
+        "given", "text", "id",
     )
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = int(size // GROUP_BYTES) | 1
@@ -80,8 +84,8 @@ def remove_repeats(
     covered = runs.where("bucket < 0").union(strings).groupBy("part")
     return grouped.cogroup(covered).applyInArrow(
         lambda text, gone: _kept(text, gone, length),
-        "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
-    ).withColumnRenamed("id", id_col)
+        "given long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
+    ).withColumnRenamed("given", id_col)
 
 
 def _chunks(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
@@ -232,7 +236,7 @@ def _settle(table: pa.Table, parts: int) -> pa.Table:
 
 
 def _texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids in ascending order, and the bytes and offsets of their texts."""
+    """Row keys in ascending order, and the bytes and offsets of their texts."""
     table = table.sort_by("id").combine_chunks()
     column = table.column("text")
     column = column.chunk(0) if column.num_chunks else pa.array([], pa.string())
@@ -288,7 +292,7 @@ def _kept(text: pa.Table, gone: pa.Table, length: int) -> pa.Table:
     kept = [left[a:b] for a, b in zip(ends, ends[1:])]
     return pa.table(
         {
-            "id": pa.array(ids, pa.int64()),
+            "given": text.select(["id", "given"]).sort_by("id").column("given"),
             "n_bytes": pa.array(np.diff(offsets)),
             "n_removed": pa.array(np.diff(cut)),
             "n_spans": pa.array(np.diff(spans)),

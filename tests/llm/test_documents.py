@@ -1,6 +1,7 @@
 """Operators on single documents: licences, shards, packing, personal data, fingerprints, languages."""
 
 from collections import defaultdict
+import hashlib
 import os
 import random
 import struct
@@ -116,6 +117,22 @@ def test_fingerprints_follow_shared_text(spark):
     assert got[-1].near_edited > 0.8  # followed by the empty first text: only its tail is cut
 
 
+def test_documents_with_missing_or_repeated_ids_have_neighbours(spark):
+    rows = [(k // 2 if k < 20 else None, sentence(random.Random(k), 20)) for k in range(40)]
+    got = fingerprints.fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.n_chars) for r in got) == sorted(
+        (k is None, k or 0, len(t)) for k, t in rows)
+    # Every text is followed by another: one circle through all documents.
+    edits = {hashlib.sha256((t[: len(t) - len(t) // 4] + n[: len(t) // 4]).encode()).hexdigest(): (i, j)
+             for i, (_, t) in enumerate(rows) for j, (_, n) in enumerate(rows) if i != j}
+    following = dict(edits[r.edited_sha256] for r in got)
+    at, seen = 0, set()
+    while at not in seen:
+        seen.add(at)
+        at = following[at]
+    assert len(seen) == len(rows)
+
+
 def test_equal_insides_share_phrases_at_any_offset():
     import pyarrow as pa
 

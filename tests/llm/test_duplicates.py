@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 import hashlib
+import random
 import re
 
 import pytest
@@ -85,6 +86,14 @@ def test_bytes_left_match_brute_force(spark):
     assert {r[0]: (*r[1:5], bytes(r[5])) for r in got} == want
 
 
+def test_rows_with_missing_or_repeated_ids_lose_repeats_each(spark):
+    a, b, own = (sentence(random.Random(k), 40) for k in range(3))
+    rows = [(1, a), (2, own), (2, a), (3, b), (3, b), (None, f"{b}z"), (None, a), (None, None)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = Counter((r.doc_id, bytes(r.kept).decode()) for r in got)
+    assert left == Counter([(1, a), (2, own), (2, ""), (3, b), (3, ""), (None, "z"), (None, ""), (None, "")])
+
+
 def test_repeated_paragraphs_match_brute_force(spark):
     rows = texts()
     sets = {}

@@ -1,5 +1,6 @@
 """All stages over a small folder of tables."""
 
+from collections import Counter
 import random
 
 from pyspark.sql import functions as F
@@ -8,6 +9,17 @@ import corpus_pipeline
 from tests.llm.corpora import sentence, table, texts
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_dropped_too(spark, tmp_path):
+    item, other = sentence(random.Random(9), 30), sentence(random.Random(8), 30)
+    rows = [(1, other), (1, other), (None, other), (None, f"before {item}"), (2, "a clean text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, single.collect())) == Counter([rows[0], *rows[3:]])
+    clean = corpus_pipeline.without_benchmarks(spark, single, str(tmp_path))
+    assert {tuple(r) for r in clean.collect()} == {rows[0], rows[4]}
+
+
 def test_stages_keep_clean_documents(spark, tmp_path):
     item = sentence(random.Random(9), 30)
     rows = [*texts(), f"before {item} after"]
