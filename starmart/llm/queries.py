@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
+    binary_packing,
     decontamination,
     fingerprints,
+    hard_negatives,
     language_id,
     license_scan,
+    manifest,
     ngram_jaccard,
     packing,
     personal_data,
@@ -99,3 +102,25 @@ def repeated_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every text without 50-byte strings that earlier documents hold."""
     return suffix_dedup.remove_repeats(_table(spark, sf_dir, "documents"), length=50).drop("kept")
+
+
+def hard_negative_triples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh has its label moved on by one."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def row_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked on a copy in which a seventh has a wrong length."""
+    wrong = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    counted = F.when(wrong, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    return manifest.prove(_table(spark, sf_dir, "documents"), changed={"n_chars": counted})
+
+
+def power_of_two_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checksums and buckets of every document's power-of-two pieces of at most 4096 tokens."""
+    pieces = binary_packing.decompose(_table(spark, sf_dir, "documents"), capacity=4096)
+    return pieces.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "bucket_row"
+    )
