@@ -32,7 +32,7 @@ CODES = 6
 PLANES = 8
 # Vectors of one side of a block, and pairs looked at in one go.
 BLOCK_ROWS = 65_536
-PAIRS = 1 << 20
+PAIRS = 1 << 17
 # Share of both lengths by which single precision may be wrong.
 ROUNDING = 1e-5
 
@@ -172,27 +172,45 @@ def intervals(
     length = np.linalg.norm(queries, axis=1)
     middle = np.zeros((len(queries), len(codes)), np.float32)
     error = np.zeros_like(middle)
-    for turn, code, along in zip(turns, np.split(codes.view(np.uint64), len(turns), axis=1), reach.T):
+    both, count, sums = np.empty(middle.shape, np.uint64), np.empty(middle.shape, np.uint8), np.empty_like(middle)
+    words = np.ascontiguousarray(codes.view(np.uint64).T)
+    for turn, code, along in zip(turns, np.split(words, len(turns)), reach.T):
         turned = queries @ turn
         low = turned.min(axis=1, keepdims=True)
         step = np.maximum(turned.max(axis=1, keepdims=True) - low, 1e-9) / (2**PLANES - 1)
         level = np.rint((turned - low) / step).astype(np.uint8)
         rounded = low + step * level
-        common = np.zeros(middle.shape, np.int32)
-        for plane in range(PLANES):
+        sums.fill(0)
+        for plane in reversed(range(PLANES)):
             bits = np.packbits(level >> plane & 1, axis=1, bitorder="little").view("<u8")
+            sums += sums
             for word in range(bits.shape[1]):
-                common += np.bitwise_count(bits[:, word, None] & code[None, :, word]).astype(np.int32) << plane
-        ones = np.bitwise_count(code).sum(axis=1, dtype=np.int32)
-        inner = 2 * (step * common + low * ones) - rounded.sum(axis=1, keepdims=True)
-        middle += (inner / np.sqrt(width) * along).astype(np.float32)
-        error += np.outer(np.linalg.norm(turned - rounded, axis=1), np.abs(along)).astype(np.float32)
+                np.bitwise_and(bits[:, word, None], code[word], out=both)
+                np.bitwise_count(both, out=count)
+                sums += count
+        # Twice the components where the code has a one, less all components.
+        scale = 2 / np.sqrt(width)
+        ones = np.bitwise_count(code).sum(axis=0, dtype=np.float32)
+        sums *= (scale * step).astype(np.float32)
+        sums += (scale * low).astype(np.float32) * ones
+        sums -= (scale / 2 * rounded.sum(axis=1, keepdims=True)).astype(np.float32)
+        sums *= along
+        middle += sums
+        np.multiply(np.linalg.norm(turned - rounded, axis=1).astype(np.float32)[:, None], np.abs(along), out=sums)
+        error += sums
     error += np.outer(length, rest + ROUNDING * (np.abs(reach).sum(axis=1) + rest)).astype(np.float32)
     return middle - error, middle + error
 
 
-def _kth(values: np.ndarray, k: int) -> np.ndarray:
-    """The k-th largest value of each row, as a column; minus infinity if there are fewer."""
+def _enough(values: np.ndarray, k: int) -> np.ndarray:
+    """A value that at least ``k`` of each row's reach, as a column; minus infinity if there are fewer.
+
+    It is the k-th largest of the maxima of many stretches of the row, and so
+    at most the k-th largest value.
+    """
+    stretches = values.shape[1] // 8
+    if stretches >= 8 * k:
+        values = np.maximum.reduceat(values, np.arange(0, values.shape[1], 8), axis=1)
     if values.shape[1] < k:
         return np.full((len(values), 1), -np.inf, np.float32)
     return np.partition(values, values.shape[1] - k, axis=1)[:, -k, None]
@@ -217,12 +235,9 @@ def _parts(anchors: pa.Table, rows: pa.Table, turns: list[np.ndarray]) -> Iterat
         yield some, same, low, high, score
 
 
-def _best(group: np.ndarray, score: np.ndarray, ids: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """Positions of the ``count`` best entries of each group."""
-    order = np.lexsort((rows, ids, -score, group))
-    ordered = group[order]
-    rank = np.arange(len(order)) - np.searchsorted(ordered, ordered)
-    return order[rank < count]
+def _first_of_each(group: np.ndarray, count: int) -> np.ndarray:
+    """Positions of the first ``count`` entries of each group; ``group`` ascends."""
+    return np.flatnonzero(np.arange(len(group)) - np.searchsorted(group, group) < count)
 
 
 def _positives(anchors: pa.Table, rows: pa.Table, turns: list[np.ndarray], count: int) -> pa.Table:
@@ -233,10 +248,11 @@ def _positives(anchors: pa.Table, rows: pa.Table, turns: list[np.ndarray], count
     if len(mine) and len(number):
         for some, same, low, high, score in _parts(anchors, rows, turns):
             same &= mine[some, None] != number
-            enough = _kth(np.where(same, low, -np.inf), count)
+            enough = _enough(np.where(same, low, -np.inf), count)
             a, r = np.nonzero(same & (high >= enough))
             found = score(a, r)
-            top = _best(a, found, ids[r], number[r], count)
+            order = np.lexsort((number[r], ids[r], -found, a))
+            top = order[_first_of_each(a[order], count)]
             out.append(np.stack([mine[some][a[top]], number[r[top]], ids[r[top]], found[top]]))
     return pa.table(dict(zip(("row", "near", "id", "score"), np.concatenate([np.zeros((4, 0), np.int64), *out], axis=1))))
 
@@ -254,19 +270,23 @@ def _negatives(
         begin = np.cumsum(many) - many
         limits = chosen.flatten().field("score").to_numpy()
         for some, same, low, high, score in _parts(anchors, rows, turns):
+            bands, wanted = [], np.zeros(same.shape, dtype=bool)
             for k in range(int(many[some].max())):
-                own = np.flatnonzero(many[some] > k)
-                limit = limits[begin[some][own] + k][:, None]
+                limit = np.where(many[some] > k, limits[np.minimum(begin[some] + k, len(limits) - 1)], -1)[:, None]
+                # Of a negative limit nothing is between half and nearly all.
                 least, most = -(-band[0] * limit // 100), band[1] * limit // 100
-                other, lo, hi = ~same[own], low[own], high[own]
-                enough = _kth(np.where(other & (lo >= least) & (hi <= most), lo, -np.inf), count)
-                a, r = np.nonzero(other & (hi >= np.maximum(enough, least)) & (lo <= most))
-                found = score(own[a], r)
-                fits = np.flatnonzero((found >= least[a, 0]) & (found <= most[a, 0]))
-                a, r, found = a[fits], r[fits], found[fits]
-                top = _best(a, found, ids[r], number[r], count)
+                bands.append((least[:, 0], most[:, 0]))
+                enough = _enough(np.where(~same & (low >= least) & (high <= most), low, -np.inf), count)
+                wanted |= (high >= np.maximum(enough, least)) & (low <= most)
+            a, r = np.nonzero(wanted & ~same)
+            found = score(a, r)
+            order = np.lexsort((number[r], ids[r], -found, a))
+            a, r, found = a[order], r[order], found[order]
+            for k, (least, most) in enumerate(bands):
+                fits = np.flatnonzero((found >= least[a]) & (found <= most[a]))
+                top = fits[_first_of_each(a[fits], count)]
                 place = np.full(len(top), k + 1)
-                out.append(np.stack([mine[some][own[a[top]]], place, number[r[top]], ids[r[top]], found[top]]))
+                out.append(np.stack([mine[some][a[top]], place, number[r[top]], ids[r[top]], found[top]]))
     names = ("row", "positive", "near", "id", "score")
     table = pa.table(dict(zip(names, np.concatenate([np.zeros((5, 0), np.int64), *out], axis=1))))
     return table.set_column(1, "positive", table.column("positive").cast(pa.int32()))
