@@ -360,6 +360,64 @@ BUILD_STAR = _with(ORDERS_CTE, TIMES_CTE, USERS_CTE, CARDS_CTE, STORES_CTE, PROD
     ])
 )
 
+
+def _keyed(table: str, cte: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, COUNT(*) AS rows, COUNT(*) - (SELECT COUNT(*) FROM "
+        f"(SELECT DISTINCT * FROM {cte})) AS copies, COUNT(DISTINCT {key}) AS kept, (SELECT COUNT(*) FROM "
+        f"(SELECT DISTINCT * FROM {cte})) - COUNT(DISTINCT {key}) AS set_aside FROM {cte}"
+    )
+
+
+ADD_PRIMARY_KEYS = _with(TIMES_CTE, USERS_CTE, CARDS_CTE, STORES_CTE, PRODUCTS_CTE) + "\nUNION ALL\n".join([
+    _keyed("dim_date_times", "times_t", "date_uuid"),
+    _keyed("dim_users", "users_t", "user_uuid"),
+    _keyed("dim_card_details", "cards_t", "card_number"),
+    _keyed("dim_store_details", "stores_t", "store_code"),
+    _keyed("dim_products", "products_t", "product_code"),
+])
+
+
+# Rows that each source returned, next to the star built from them.
+LOAD_STAR_FROM_SOURCES = (
+    "SELECT table_name, rows_read, rows, key_violations FROM (\n" + BUILD_STAR + ") AS built JOIN (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, COUNT(*) AS rows_read FROM {raw}"
+        for table, raw in (
+            ("orders_table", "order_lines"), ("dim_date_times", "sale_times"), ("dim_users", "user_records"),
+            ("dim_card_details", "card_records"), ("dim_store_details", "store_details"),
+            ("dim_products", "product_records"),
+        )
+    ) + ") AS arrived USING (table_name)"
+)
+
+
+def _rejected(table: str, columns: tuple[str, ...], failed: dict[str, str]) -> str:
+    names = ", ".join(f"CASE WHEN {test} THEN '{key}' END" for key, test in failed.items())
+    values = ", ".join(f"CAST({c} AS VARCHAR)" for c in columns)
+    return (
+        f"SELECT '{table}' AS source_table, list_filter([{names}], lambda x: x IS NOT NULL) AS failed_keys, "
+        f"[{values}] AS raw_values FROM (SELECT DISTINCT * FROM {table}) d "
+        f"WHERE {_not_all_null(columns)} AND ({' OR '.join(failed.values())})"
+    )
+
+
+REJECTED_ROWS = "\nUNION ALL\n".join([
+    _rejected("user_records", USER_COLS, {"user_uuid": f"{null_junk('user_uuid')} IS NULL"}),
+    _rejected("card_records", CARD_COLS, {
+        "card_number": f"(CASE WHEN {_TWO} AND regexp_full_match({_PARTS}[1], '[0-9]+') THEN {_PARTS}[1] "
+        f"ELSE {_N} END) IS NULL"
+    }),
+    _rejected("product_records", PRODUCT_COLS, {
+        k: f"{null_junk(k)} IS NULL" for k in ("product_code", "uuid", "product_name")
+    }),
+    _rejected("sale_times", TIME_COLS, {
+        "date_uuid": "NOT coalesce(regexp_matches(date_uuid, "
+        "'[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'), FALSE)"
+    }),
+])
+
+
 def _lost(table: str, column: str, target: str, before: str, after: str, frm: str, where: str) -> str:
     return (
         f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target_type, "

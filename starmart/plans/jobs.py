@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from starmart import runtime
 from starmart.functions import dates, numbers, text
 from starmart.operators import tables
-from starmart.plans import gaps, loads, reports, star
+from starmart.plans import gaps, keys, loads, refresh, rejects, releases, reports, star
 from starmart.sources.html import html_tables
 from starmart.sources.raw import raw_path, read_raw
-from starmart.sources.sink import latest_version
 
 
 def default_target(spark: SparkSession) -> str:
@@ -76,11 +75,11 @@ def cleaned_table(
     which the type-loss report reads. If ``source_dir`` is a folder that
     ``build_star`` stored, the stored table is read as it is.
     """
-    stored = latest_version(spark, f"{source_dir.rstrip('/')}/{table}")
-    if stored is not None:
+    stored = releases.read_release(spark, source_dir)
+    if stored:
         if audit:
             raise ValueError(f"{source_dir} holds a stored star, not raw tables")
-        return spark.read.parquet(stored)
+        return stored[table]
     raw_name, plan = loads.LOADS[table]
     version = source_version(spark, raw_path(source_dir, raw_name))
 
@@ -117,8 +116,12 @@ def cleaned_tables(spark: SparkSession, source_dir: str, tables: list[str]) -> l
 
     The loads are independent, so submitting them from separate driver
     threads lets the scheduler run their stages side by side instead of
-    leaving cores idle while one small table is cleaned.
+    leaving cores idle while one small table is cleaned. Tables of a stored
+    star all come from one release of it.
     """
+    stored = releases.read_release(spark, source_dir)
+    if stored:
+        return [stored[t] for t in tables]
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         return list(pool.map(lambda t: cleaned_table(spark, source_dir, t), tables))
 
@@ -372,6 +375,15 @@ def run_build_star(
     return star.build_star(cleaned, target_dir or default_target(spark))
 
 
+def run_refresh_star(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None,
+) -> DataFrame:
+    """Bring the stored star up to the tables in ``source_dir`` and count what changed."""
+    tables = list(loads.LOADS)
+    cleaned = dict(zip(tables, cleaned_tables(spark, source_dir, tables)))
+    return refresh.refresh_star(spark, cleaned, target_dir or default_target(spark))
+
+
 def run_build_bucketed_star(
     spark: SparkSession, source_dir: str, database: str = "starmart",
     location: str | None = None, buckets: int | None = None, replace_existing: bool = False,
@@ -389,6 +401,19 @@ def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.check_primary_keys(dict(zip(names, _star(spark, source_dir, *names))))
 
 
+def run_add_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the dimensions of the star stored in ``source_dir`` unique, non-null keys."""
+    return keys.add_primary_keys(spark, source_dir)
+
+
+def run_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source rows that cleaning drops for a missing or broken key, as they came."""
+    names = ("user_records", "card_records", "product_records", "sale_times")
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        rows = list(pool.map(lambda t: distinct_raw(spark, source_dir, t), names))
+    return rejects.rejected_rows(dict(zip(names, rows)))
+
+
 def run_conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per typed star column, the rows whose value was lost by its typing rule."""
     tables = list(star.TYPED_COLUMNS)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from functools import reduce
 
@@ -19,10 +18,10 @@ from starmart.operators.tables import (
     distinct_rows,
     present,
 )
+from starmart.plans import releases
 from starmart.plans.loads import LOADS, PRE, STAR_KEYS, TYPED_COLUMNS
 from starmart.runtime import made_here, note_made
 from starmart.sources.raw import read_raw
-from starmart.sources.sink import read_table, replace_table
 
 # Raw tables the star is built from, in load order.
 RAW_TABLES = (
@@ -80,15 +79,17 @@ def table_summary(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def store_table(
-    cleaned: DataFrame, table: str, target_dir: str
-) -> DataFrame:
-    """Store a cleaned star table as ``target_dir/<table>``; return it read back.
+def store_table(cleaned: DataFrame, table: str, target_dir: str) -> DataFrame:
+    """Store one cleaned star table in ``target_dir``; return it read back.
 
-    A table written earlier by this process is replaced whole; an older one
-    only with ``replace_existing``.
+    If ``target_dir`` holds a released star, the table replaces the star's.
     """
-    return replace_table(cleaned, f"{target_dir.rstrip('/')}/{table}")
+    spark = cleaned.sparkSession
+    version = releases.write_tables({table: cleaned}, target_dir)
+    others = releases.released(spark, target_dir)
+    if others:
+        releases.publish(spark, target_dir, {**others, **version})
+    return spark.read.parquet(f"{target_dir.rstrip('/')}/{table}/{version[table]}")
 
 
 def build_star(
@@ -96,25 +97,20 @@ def build_star(
 ) -> DataFrame:
     """Store all six cleaned star tables, register them, and check their keys.
 
-    Each table is written whole to ``target_dir/<table>`` (replacing any
-    earlier version, so a rerun after a stop starts clean) and registered as
-    a temporary view under its name for the reports. Returns one row per
-    table: its row count and the number of rows whose key is null or shared.
-    The summary is computed before returning, so it stays valid when a later
-    run replaces the tables.
+    Every table is written whole as a new version, and reports see all six
+    at once when the last is stored; a rerun after a stop starts clean. The
+    tables are also registered as temporary views under their names. Returns
+    one row per table: its row count and the number of rows whose key is null
+    or shared. The summary is computed before returning, so it stays valid
+    when a later run replaces the tables.
     """
-    tables = list(LOADS)
-    # the six writes are independent Spark jobs; submit them side by side
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        stored = list(pool.map(
-            lambda t: store_table(cleaned[t], t, target_dir), tables
-        ))
-    for table, df in zip(tables, stored):
+    spark = next(iter(cleaned.values())).sparkSession
+    releases.publish(spark, target_dir, releases.write_tables({t: cleaned[t] for t in LOADS}, target_dir))
+    stored = releases.read_release(spark, target_dir)
+    for table, df in stored.items():
         df.createOrReplaceTempView(table)
-    rows = _union([table_summary(t, df) for t, df in zip(tables, stored)]).collect()
-    return stored[0].sparkSession.createDataFrame(
-        rows, "table_name string, rows bigint, key_violations bigint"
-    )
+    rows = _union([table_summary(t, stored[t]) for t in LOADS]).collect()
+    return spark.createDataFrame(rows, "table_name string, rows bigint, key_violations bigint")
 
 
 # Tables bucketed on the sale key, so the fact and the sale times join, and
@@ -166,7 +162,10 @@ def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
     Reports take these DataFrames directly, so a star built once serves any
     number of reports without cleaning the sources again.
     """
-    return {table: read_table(spark, f"{star_dir.rstrip('/')}/{table}") for table in LOADS}
+    stored = releases.read_release(spark, star_dir)
+    if not stored:
+        raise FileNotFoundError(f"no finished star at {star_dir}")
+    return {table: stored[table] for table in LOADS}
 
 
 def type_losses(audited: Mapping[str, DataFrame]) -> DataFrame:

@@ -28,14 +28,19 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return max(finished_folders(spark, f"{path.rstrip('/')}/version-*"), default=None)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Store ``df`` as the table at ``path`` and return the stored table read back.
+def write_version(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version of the table at ``path``; return the version's folder.
 
     The write runs in parallel, one file per partition.
     """
     version = f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).save(version)
-    return df.sparkSession.read.format(fmt).load(version)
+    return version
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Store ``df`` as the table at ``path`` and return the stored table read back."""
+    return df.sparkSession.read.format(fmt).load(write_version(df, path, fmt))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
