@@ -1,20 +1,24 @@
-"""Finds paragraphs that repeat, exactly or nearly, across a corpus.
+"""Finds passages that repeat across the documents of a corpus, exactly or nearly.
 
-A paragraph is a line of text. Equal paragraphs share a class. The classes'
-MinHash signatures are cut into bands, as many as the wanted recall needs;
-classes that collide in a band are compared exactly, and links join them
-into components. Every paragraph of a component but its first is a repeat.
+A passage may stand anywhere in a text, so texts are not cut at line breaks.
+Paragraphs of a fixed number of words begin wherever a run of five words has
+the smallest hash of its neighbourhood. That depends on the words alone: where
+two documents share a passage, they have the same paragraphs in it.
+
+A MinHash band of every paragraph finds those that may be alike. Equal ones
+form a class, classes that share a band are compared exactly, and links join
+them into components. Paragraphs whose component also stands in an earlier
+document are repeats, and repeats that overlap are one passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import runtime
@@ -22,67 +26,70 @@ from starmart.llm import text_arrays as ta
 from starmart.llm.cells import PLACED, links
 from starmart.llm.components import components
 from starmart.llm.prefilter import with_partner
+from starmart.llm.ranks import with_row_key
 from starmart.llm.staging import stage
 
 runtime.ship_with_tasks(__name__)
 
-# Two rows a band: unlike paragraphs rarely collide, and few bands reach a high recall.
+# Hashes of a band: unlike paragraphs rarely agree in two.
 BAND_ROWS = 2
-RECALL = 0.999
-
-_BREAK = np.ones(256, dtype=bool)
-_BREAK[[10, 13]] = False
-
-
-def band_count(threshold: float, recall: float = RECALL, rows: int = BAND_ROWS) -> int:
-    """Bands with which a pair at the threshold collides with probability ``recall``."""
-    return ceil(log(1 - recall) / log(1 - threshold**rows)) if threshold < 1 else 1
+# Length of a paragraph, as a share of the shortest passage to be found. The
+# rest of the passage is where a paragraph has to begin.
+PARAGRAPH = Fraction(4, 5)
 
 
 def find_repeats(
     docs: DataFrame,
+    min_words: int = 50,
     words: int = 5,
     threshold: Fraction = Fraction(4, 5),
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Every paragraph that repeats an earlier one.
-
-    Paragraphs are alike when they share ``threshold`` of their shingles of
-    ``words`` words (A to Z lower-cased, split at white space). Paragraphs
-    with fewer words are never repeats. Returns one row per repeat:
-    ``id_col``, ``start`` and ``end`` (bytes of the text in UTF-8),
-    ``n_words``, ``first_doc_id`` and ``first_start`` (the occurrence that
-    stays: the one with the smallest id, then start), and ``component_id``.
-    A document without repeats has no row. Ids must be unique; null texts
-    and extra columns are ignored.
+    """Every passage that repeats one of an earlier document.
+
+    Passages of ``min_words`` equal words are found (A to Z lower-cased, split
+    at white space), and so are some that are up to a fifth shorter. Paragraphs
+    are also alike when they share ``threshold`` of their shingles of ``words``
+    words; each is found by its own band, so a long edited passage is found by
+    most of its paragraphs. Returns one row per passage: ``id_col``, ``start``
+    and ``end`` (bytes of the text in UTF-8), ``n_words``, ``first_doc_id`` and
+    ``first_start`` (where its beginning stands first), and ``component_id``.
+
+    A document without repeats has no row, and repeats inside one document
+    don't count. Documents without an id come after all others, and rows with
+    equal ids are documents of their own. Null texts and extra columns are
+    ignored.
     """
     threshold = Fraction(threshold)
+    length = max(words, int(min_words * PARAGRAPH))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    bands = band_count(float(threshold))
+    sizes = texts.agg(F.count("*"), F.countDistinct("id")).first()
+    keyed = sizes[0] != sizes[1]
+    if keyed:
+        named = with_row_key(texts.withColumnRenamed("id", "own_id"), "own_id", "text", "id")
+        texts = named.select("id", "text")
     paragraphs = stage(
         texts.mapInArrow(
-            lambda batches: _paragraphs(batches, words, bands),
-            "doc long, start int, end int, n int, id long, bands array<long>",
+            lambda batches: _paragraphs(batches, words, length, min_words - length + 1),
+            "doc long, word int, start int, end int, id long, band long",
         ),
         "paragraphs",
     )
+    shared = paragraphs.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    repeated = stage(paragraphs.join(shared, "band"), "shared-bands")
     classes = stage(
-        paragraphs.groupBy("id")
-        .agg(F.min(F.struct("doc", "start", "end", "n", "bands")).alias("low"))
-        .select("id", "low.*"),
+        repeated.groupBy("id").agg(F.min(F.struct("doc", "start", "end", "band")).alias("low")).select("id", "low.*"),
         "paragraph-classes",
     )
-    entries = classes.select("id", F.explode("bands").alias("band"))
     heads = (
-        entries.groupBy("band")
+        classes.groupBy("band")
         .agg(F.min("id").alias("cell"), F.max("id").alias("last"))
         .where("cell < last")
         .select("band", "cell")
     )
     cells = stage(
-        entries.join(heads, "band").select("cell", "id").distinct().join(classes.select("id", "n"), "id"),
-        "cells",
+        classes.join(heads, "band").select("cell", "id", F.lit(length - words + 1).alias("n")), "cells"
     )
 
     def sent(places: DataFrame) -> DataFrame:
@@ -100,23 +107,41 @@ def find_repeats(
         )
 
     groups = components(links(cells, sent, threshold))
-    named = classes.join(groups, "id", "left").select(
+    members = classes.join(groups, "id", "left").select(
         "id", F.coalesce("component_id", "id").alias("component_id"), "doc", "start"
     )
-    kept = named.groupBy("component_id").agg(F.min(F.struct("doc", "start")).alias("first"))
-    first = named.select("id", "component_id").join(kept, "component_id")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc", "start")).alias("first"))
+    again = repeated.join(members.select("id", "component_id").join(first, "component_id"), "id").where("doc > first.doc")
+    found = _passages(again, length)
+    if keyed:
+        own = named.select(F.col("id").alias("doc"), "own_id")
+        earlier = own.select(F.col("doc").alias("first_doc"), F.col("own_id").alias("first_id"))
+        found = found.join(own, "doc").join(earlier, "first_doc").drop("doc", "first_doc")
+        found = found.withColumnsRenamed({"own_id": "doc", "first_id": "first_doc"})
+    return found.select(
+        F.col("doc").alias(id_col), "start", "end", "n_words", F.col("first_doc").alias("first_doc_id"),
+        "first_start", "component_id",
+    )
+
+
+def _passages(again: DataFrame, length: int) -> DataFrame:
+    """Repeated paragraphs of a document that overlap or touch, as one row."""
+    in_order = Window.partitionBy("doc").orderBy("word")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.coalesce(F.col("word") > F.max("word").over(before) + length, F.lit(True))
     return (
-        paragraphs.select("id", "doc", "start", "end", (F.col("n") + words - 1).cast("long").alias("n_words"))
-        .join(first, "id")
-        .where((F.col("doc") != F.col("first.doc")) | (F.col("start") != F.col("first.start")))
+        again.withColumn("begins", begins.cast("int"))
+        .withColumn("passage", F.sum("begins").over(in_order))
+        .groupBy("doc", "passage")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            (F.max("word") - F.min("word") + length).cast("long").alias("n_words"),
+            F.min(F.struct("word", "first", "component_id")).alias("low"),
+        )
         .select(
-            F.col("doc").alias(id_col),
-            "start",
-            "end",
-            "n_words",
-            F.col("first.doc").alias("first_doc_id"),
-            F.col("first.start").alias("first_start"),
-            "component_id",
+            "doc", "start", "end", "n_words", F.col("low.first.doc").alias("first_doc"),
+            F.col("low.first.start").alias("first_start"), "low.component_id",
         )
     )
 
@@ -131,45 +156,78 @@ def _shingles(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndar
     return row[full], value[full]
 
 
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` consecutive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[: len(values) - step], values[step:])
+        done += step
+    return values
+
+
 def _paragraphs(
-    batches: Iterator[pa.RecordBatch], width: int, bands: int
+    batches: Iterator[pa.RecordBatch], width: int, length: int, spread: int
 ) -> Iterator[pa.RecordBatch]:
+    """Paragraphs of ``length`` words, one or more from any ``spread`` places where one fits."""
+    inside = length - width + 1
+    seeds = ta.mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64))
     for batch in batches:
         for first, last, data, offsets in ta.slices(batch.column("text")):
-            doc, starts, lengths = ta.words(data, offsets, _BREAK)
-            if not len(doc):
+            row, starts, lengths = ta.words(data, offsets, ta.NOT_SPACE)
+            if len(row) < length + spread - 1:
                 continue
-            row, value = _shingles(data, starts, width)
-            n = np.bincount(row, minlength=len(starts))
-            own = np.flatnonzero(n)
-            if not len(own):
+            word = ta.hash_spans(ta.LOWER[data], starts, lengths)
+            value = np.zeros(len(word) - width + 1, np.uint64)
+            for k in range(width):
+                value = value * ta.STEP + word[k : k + len(value)]
+            value = ta.mix(value)
+            at = _begins(value, row, length, spread)
+            if not len(at):
                 continue
-            begin = np.searchsorted(row, own)
-            # Equal paragraphs have equal shingles in equal order.
-            place = np.arange(len(row)) - np.repeat(begin, n[own])
-            name = np.add.reduceat(ta.mix(value + ta.mix(place.astype(np.uint64))), begin)
-            keys = np.empty((len(own), bands), np.uint64)
-            for band in range(bands):
-                key = np.full(len(own), band, np.uint64)
-                for k in range(BAND_ROWS):
-                    seed = ta.mix(np.array([band * BAND_ROWS + k + 1], np.uint64))
-                    key = ta.mix(key ^ np.minimum.reduceat(ta.mix(value ^ seed), begin))
-                keys[:, band] = key
+            band = np.zeros(len(at), np.uint64)
+            for seed in seeds:
+                band = ta.mix(band ^ _lowest(ta.mix(value ^ seed), inside)[at])
+            name = np.zeros(len(at), np.uint64)
+            for k in range(0, inside, width):
+                name = ta.mix(name ^ value[at + k])
+            name = ta.mix(name ^ value[at + inside - 1])
+            begin = offsets[row[at]]
+            end = at + length - 1
             ids = batch.column("id").slice(first, last - first)
-            inside = starts[own] - offsets[doc[own]]
+            firsts = np.searchsorted(row, row[at])
             yield pa.RecordBatch.from_arrays(
                 [
-                    ids.take(pa.array(doc[own])),
-                    pa.array(inside, pa.int32()),
-                    pa.array(inside + lengths[own], pa.int32()),
-                    pa.array(n[own], pa.int32()),
+                    ids.take(pa.array(row[at])),
+                    pa.array(at - firsts, pa.int32()),
+                    pa.array(starts[at] - begin, pa.int32()),
+                    pa.array(starts[end] + lengths[end] - begin, pa.int32()),
                     pa.array(name.view(np.int64)),
-                    ta.lists(np.repeat(np.arange(len(own)), bands), keys.ravel(), len(own)),
+                    pa.array(band.view(np.int64)),
                 ],
-                ["doc", "start", "end", "n", "id", "bands"],
+                ["doc", "word", "start", "end", "id", "band"],
             )
 
 
+def _begins(value: np.ndarray, row: np.ndarray, length: int, spread: int) -> np.ndarray:
+    """Words at which a paragraph begins: the smallest hash of some ``spread`` neighbours.
+
+    In a run of equal words, any paragraph is like the next: one in ``spread``
+    is enough there, and the last, whose words lead out of the run.
+    """
+    most = len(row) - length + 1
+    low = _lowest(value, spread)
+    # A value is the smallest of some neighbourhood if the largest of their minima equals it.
+    padded = np.concatenate([np.zeros(spread - 1, np.uint64), low, np.zeros(spread - 1, np.uint64)])
+    chosen = value == ~_lowest(~padded, spread)
+    changes = np.concatenate([[True], value[1:] != value[:-1], [True]])
+    place = np.arange(len(value))
+    since = place - np.maximum.accumulate(np.where(changes[:-1], place, 0))
+    chosen &= (since % spread == 0) | changes[1:]
+    at = np.flatnonzero(chosen[:most])
+    return at[row[at] == row[at + length - 1]]
+
+
 def _placed_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The shingle sets of the chosen paragraphs, once for every place."""
     for batch in batches:

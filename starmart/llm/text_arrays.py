@@ -26,7 +26,7 @@ ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
 _KEEP = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -84,7 +84,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     """64-bit hash of each byte span, eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
-    value = lengths.astype(np.uint64) * _STEP
+    value = lengths.astype(np.uint64) * STEP
     left, at, which = lengths.astype(np.int64), starts.astype(np.int64), None
     while len(at):
         part = eight[at] & _KEEP[np.minimum(left, 8)]
@@ -92,7 +92,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
             value = mix(value + part)
             which = np.flatnonzero(left > 8)
         else:
-            value[which] = mix(value[which] * _STEP + part)
+            value[which] = mix(value[which] * STEP + part)
             which = which[left > 8]
         more = left > 8
         at, left = at[more] + 8, left[more] - 8
@@ -117,7 +117,7 @@ def shingles(
     full = max(len(word) - width + 1, 0)
     value = np.zeros(full, np.uint64)
     for k in range(width):
-        value = value * _STEP + word[k : k + full]
+        value = value * STEP + word[k : k + full]
     same = np.flatnonzero(row[:full] == row[width - 1 :]) if full else np.zeros(0, np.int64)
     count = np.bincount(row, minlength=rows)
     begin = np.cumsum(count) - count
@@ -127,7 +127,7 @@ def shingles(
     few = np.zeros(len(short), np.uint64)
     for k in range(width - 1):
         there = count[short] > k
-        few[there] = few[there] * _STEP + word[begin[short[there]] + k]
+        few[there] = few[there] * STEP + word[begin[short[there]] + k]
     few = mix(few ^ mix(count[short].astype(np.uint64)))
     at = np.concatenate([same, begin[short]])
     order = np.argsort(at, kind="stable")

@@ -94,17 +94,46 @@ def test_rows_with_missing_or_repeated_ids_lose_repeats_each(spark):
     assert left == Counter([(1, a), (2, own), (2, ""), (3, b), (3, ""), (None, "z"), (None, ""), (None, "")])
 
 
-def test_repeated_paragraphs_match_brute_force(spark):
-    rows = texts()
-    sets = {}
-    for k, text in enumerate(rows):
-        for m in re.finditer(rb"[^\r\n]+", (text or "").encode()):
-            words = low(m[0].decode()).split()
-            if len(words) >= 5:
-                sets[3 * k, m.start()] = shingles(words, 5)
-    want = {(*k, *top) for k, top in groups(sets, Fraction(4, 5)).items() if k != top}
-    got = find_repeats(table(spark, rows)).collect()
-    assert {(r.doc_id, r.start, r.first_doc_id, r.first_start) for r in got} == want
+def test_repeated_passages_match_brute_force(spark):
+    rng = random.Random(8)
+    one, two = sentence(rng, 50), sentence(rng, 80)
+    short_lines = re.sub(r"((?:\S+ ){3}\S+) ", r"\1\n", one)
+    rows = texts() + [
+        f"{sentence(rng, 33)} {one} {sentence(rng, 20)}",
+        f"{sentence(rng, 2)} {one.upper()} {sentence(rng, 70)}\n{two}",
+        f"{sentence(rng, 9)}\n\n{short_lines}\n{sentence(rng, 60)}",
+        f"{two} {sentence(rng, 300)} {two}",
+        " ".join(one.split()[:39]),
+        "na " * 200, "na " * 90, sentence(rng, 500),
+    ]
+    split = [low(t).encode().split() for t in rows]
+    first = {}
+    for k, words in enumerate(split):
+        for at in range(len(words) - 49):
+            first.setdefault(tuple(words[at : at + 50]), k)
+    got = defaultdict(list)
+    for r in find_repeats(table(spark, rows)).collect():
+        assert r.first_doc_id < r.doc_id and r.n_words >= 40
+        text = (rows[r.doc_id // 3] or "").encode()
+        before, inside = text[: r.start].split(), text[r.start : r.end].split()
+        assert len(inside) == r.n_words
+        got[r.doc_id // 3].append((len(before), len(before) + r.n_words))
+        # Most of what is reported stands in earlier documents.
+        own = shingles(low(text[r.start : r.end].decode()).split(), 5)
+        earlier = set().union(*(shingles([w.decode() for w in split[k]], 5) for k in range(r.doc_id // 3)))
+        assert len(own & earlier) >= 0.8 * len(own)
+    for k, words in enumerate(split):
+        for at in range(len(words) - 49):
+            if first[tuple(words[at : at + 50])] < k:
+                assert any(min(b, at + 50) - max(a, at) >= 40 for a, b in got[k])
+    assert not {len(rows) - 4, len(rows) - 1} & set(got)
+
+
+def test_passages_of_rows_with_missing_or_repeated_ids(spark):
+    text = sentence(random.Random(9), 60)
+    rows = [(None, text), (5, text), (6, f"a {text}"), (6, f"b {text}"), (7, None)]
+    got = find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 99, r.first_doc_id) for r in got) == [(6, 5), (6, 5), (99, 5)]
 
 
 def test_contained_items_match_brute_force(spark):
