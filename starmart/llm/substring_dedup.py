@@ -1,20 +1,25 @@
 """Finds passages that repeat across the documents of a corpus, exactly or nearly.
 
-A passage may stand anywhere in a text, so texts are not cut at line breaks.
-Paragraphs of a fixed number of words begin wherever a run of five words has
-the smallest hash of its neighbourhood. That depends on the words alone: where
-two documents share a passage, they have the same paragraphs in it.
-
-A MinHash band of every paragraph finds those that may be alike. Equal ones
-form a class, classes that share a band are compared exactly, and links join
-them into components. Paragraphs whose component also stands in an earlier
-document are repeats, and repeats that overlap are one passage.
+Two searches see different repeats:
+
+- Whole paragraphs (lines of text) may have been edited. Equal paragraphs
+  form a class. The classes' MinHash signatures are cut into bands, as many as
+  the wanted recall needs; classes that collide in a band are compared exactly,
+  and links join them into components.
+- Equal passages may stand anywhere, inside longer lines or across short ones.
+  Stretches of a fixed number of words begin wherever a run of five words has
+  the smallest hash of its neighbourhood. That depends on the words alone, so
+  two documents that share a passage have the same stretches in it.
+
+What also stands in an earlier document is a repeat, and repeats of a document
+that overlap or touch are one passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +36,20 @@ from starmart.llm.staging import stage
 
 runtime.ship_with_tasks(__name__)
 
-# Hashes of a band: unlike paragraphs rarely agree in two.
+# Two rows a band: unlike paragraphs rarely collide, and few bands reach a high recall.
 BAND_ROWS = 2
-# Length of a paragraph, as a share of the shortest passage to be found. The
-# rest of the passage is where a paragraph has to begin.
-PARAGRAPH = Fraction(4, 5)
+RECALL = 0.999
+# Length of a stretch, as a share of the shortest passage to be found. The
+# rest of the passage is where a stretch has to begin.
+STRETCH = Fraction(4, 5)
+
+_BREAK = np.ones(256, dtype=bool)
+_BREAK[[10, 13]] = False
+
+
+def band_count(threshold: float, recall: float = RECALL, rows: int = BAND_ROWS) -> int:
+    """Bands with which a pair at the threshold collides with probability ``recall``."""
+    return ceil(log(1 - recall) / log(1 - threshold**rows)) if threshold < 1 else 1
 
 
 def find_repeats(
@@ -48,48 +62,107 @@ def find_repeats(
 ) -> DataFrame:
     """Every passage that repeats one of an earlier document.
 
-    Passages of ``min_words`` equal words are found (A to Z lower-cased, split
-    at white space), and so are some that are up to a fifth shorter. Paragraphs
-    are also alike when they share ``threshold`` of their shingles of ``words``
-    words; each is found by its own band, so a long edited passage is found by
-    most of its paragraphs. Returns one row per passage: ``id_col``, ``start``
-    and ``end`` (bytes of the text in UTF-8), ``n_words``, ``first_doc_id`` and
-    ``first_start`` (where its beginning stands first), and ``component_id``.
+    Found are passages of ``min_words`` equal words (A to Z lower-cased, split
+    at white space), some that are up to a fifth shorter, and paragraphs of
+    ``min_words`` words that share ``threshold`` of their shingles of ``words``
+    words. Returns one row per passage: ``id_col``, ``start`` and ``end``
+    (bytes of the text in UTF-8), ``n_words``, and ``first_doc_id`` and
+    ``first_start``, where its beginning stands first.
 
     A document without repeats has no row, and repeats inside one document
     don't count. Documents without an id come after all others, and rows with
     equal ids are documents of their own. Null texts and extra columns are
     ignored.
     """
-    threshold = Fraction(threshold)
-    length = max(words, int(min_words * PARAGRAPH))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sizes = texts.agg(F.count("*"), F.countDistinct("id")).first()
     keyed = sizes[0] != sizes[1]
     if keyed:
         named = with_row_key(texts.withColumnRenamed("id", "own_id"), "own_id", "text", "id")
         texts = named.select("id", "text")
+    repeats = _edited(texts, min_words, words, Fraction(threshold)).union(_equal(texts, min_words, words))
+    found = _passages(repeats)
+    if keyed:
+        own = named.select(F.col("id").alias("doc"), "own_id")
+        earlier = own.select(F.col("doc").alias("first_doc"), F.col("own_id").alias("first_id"))
+        found = found.join(own, "doc").join(earlier, "first_doc").drop("doc", "first_doc")
+        found = found.withColumnsRenamed({"own_id": "doc", "first_id": "first_doc"})
+    return found.select(
+        F.col("doc").alias(id_col), "start", "end", "n_words", F.col("first_doc").alias("first_doc_id"), "first_start"
+    )
+
+
+def _passages(repeats: DataFrame) -> DataFrame:
+    """Repeats of a document that overlap or touch, as one row."""
+    in_order = Window.partitionBy("doc").orderBy("word", "n_words", "start", "first")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.coalesce(F.col("word") > F.max(F.col("word") + F.col("n_words")).over(before), F.lit(True))
+    return (
+        repeats.withColumn("begins", begins.cast("int"))
+        .withColumn("passage", F.sum("begins").over(in_order))
+        .groupBy("doc", "passage")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            (F.max(F.col("word") + F.col("n_words")) - F.min("word")).cast("long").alias("n_words"),
+            F.min(F.struct("word", "first")).alias("low"),
+        )
+        .select(
+            "doc", "start", "end", "n_words", F.col("low.first.doc").alias("first_doc"),
+            F.col("low.first.start").alias("first_start"),
+        )
+    )
+
+
+def _equal(texts: DataFrame, min_words: int, words: int) -> DataFrame:
+    """Stretches of equal words that an earlier document holds."""
+    length = max(words, int(min_words * STRETCH))
+    stretches = stage(
+        texts.mapInArrow(
+            lambda batches: _stretches(batches, words, length, min_words - length + 1),
+            "doc long, word int, start int, end int, id long",
+        ),
+        "stretches",
+    )
+    shared = (
+        stretches.groupBy("id")
+        .agg(F.min(F.struct("doc", "start")).alias("first"), F.max("doc").alias("last"))
+        .where("first.doc < last")
+        .select("id", "first")
+    )
+    return (
+        stretches.join(shared, "id")
+        .where("doc > first.doc")
+        .select("doc", "word", F.lit(length).alias("n_words"), "start", "end", "first")
+    )
+
+
+def _edited(texts: DataFrame, min_words: int, words: int, threshold: Fraction) -> DataFrame:
+    """Paragraphs that are like one of an earlier document."""
+    bands = band_count(float(threshold))
     paragraphs = stage(
         texts.mapInArrow(
-            lambda batches: _paragraphs(batches, words, length, min_words - length + 1),
-            "doc long, word int, start int, end int, id long, band long",
+            lambda batches: _paragraphs(batches, words, bands, min_words),
+            "doc long, word int, start int, end int, n int, id long, bands array<long>",
         ),
         "paragraphs",
     )
-    shared = paragraphs.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    repeated = stage(paragraphs.join(shared, "band"), "shared-bands")
     classes = stage(
-        repeated.groupBy("id").agg(F.min(F.struct("doc", "start", "end", "band")).alias("low")).select("id", "low.*"),
+        paragraphs.groupBy("id")
+        .agg(F.min(F.struct("doc", "start", "end", "n", "bands")).alias("low"))
+        .select("id", "low.*"),
         "paragraph-classes",
     )
+    entries = classes.select("id", F.explode("bands").alias("band"))
     heads = (
-        classes.groupBy("band")
+        entries.groupBy("band")
         .agg(F.min("id").alias("cell"), F.max("id").alias("last"))
         .where("cell < last")
         .select("band", "cell")
     )
     cells = stage(
-        classes.join(heads, "band").select("cell", "id", F.lit(length - words + 1).alias("n")), "cells"
+        entries.join(heads, "band").select("cell", "id").distinct().join(classes.select("id", "n"), "id"),
+        "cells",
     )
 
     def sent(places: DataFrame) -> DataFrame:
@@ -107,42 +180,16 @@ def find_repeats(
         )
 
     groups = components(links(cells, sent, threshold))
-    members = classes.join(groups, "id", "left").select(
+    named = classes.join(groups, "id", "left").select(
         "id", F.coalesce("component_id", "id").alias("component_id"), "doc", "start"
     )
-    first = members.groupBy("component_id").agg(F.min(F.struct("doc", "start")).alias("first"))
-    again = repeated.join(members.select("id", "component_id").join(first, "component_id"), "id").where("doc > first.doc")
-    found = _passages(again, length)
-    if keyed:
-        own = named.select(F.col("id").alias("doc"), "own_id")
-        earlier = own.select(F.col("doc").alias("first_doc"), F.col("own_id").alias("first_id"))
-        found = found.join(own, "doc").join(earlier, "first_doc").drop("doc", "first_doc")
-        found = found.withColumnsRenamed({"own_id": "doc", "first_id": "first_doc"})
-    return found.select(
-        F.col("doc").alias(id_col), "start", "end", "n_words", F.col("first_doc").alias("first_doc_id"),
-        "first_start", "component_id",
-    )
-
-
-def _passages(again: DataFrame, length: int) -> DataFrame:
-    """Repeated paragraphs of a document that overlap or touch, as one row."""
-    in_order = Window.partitionBy("doc").orderBy("word")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    begins = F.coalesce(F.col("word") > F.max("word").over(before) + length, F.lit(True))
+    kept = named.groupBy("component_id").agg(F.min(F.struct("doc", "start")).alias("first"))
+    first = named.select("id", "component_id").join(kept, "component_id")
     return (
-        again.withColumn("begins", begins.cast("int"))
-        .withColumn("passage", F.sum("begins").over(in_order))
-        .groupBy("doc", "passage")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            (F.max("word") - F.min("word") + length).cast("long").alias("n_words"),
-            F.min(F.struct("word", "first", "component_id")).alias("low"),
-        )
-        .select(
-            "doc", "start", "end", "n_words", F.col("low.first.doc").alias("first_doc"),
-            F.col("low.first.start").alias("first_start"), "low.component_id",
-        )
+        paragraphs.select("id", "doc", "word", (F.col("n") + words - 1).alias("n_words"), "start", "end")
+        .join(first, "id")
+        .where("doc > first.doc")
+        .select("doc", "word", "n_words", "start", "end", "first")
     )
 
 
@@ -156,6 +203,50 @@ def _shingles(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndar
     return row[full], value[full]
 
 
+def _paragraphs(
+    batches: Iterator[pa.RecordBatch], width: int, bands: int, min_words: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last, data, offsets in ta.slices(batch.column("text")):
+            doc, starts, lengths = ta.words(data, offsets, _BREAK)
+            if not len(doc):
+                continue
+            row, value = _shingles(data, starts, width)
+            n = np.bincount(row, minlength=len(starts))
+            own = np.flatnonzero(n > max(min_words - width, 0))
+            if not len(own):
+                continue
+            keep = np.isin(row, own)
+            row, value = row[keep], value[keep]
+            begin = np.searchsorted(row, own)
+            # Equal paragraphs have equal shingles in equal order.
+            place = np.arange(len(row)) - np.repeat(begin, n[own])
+            name = np.add.reduceat(ta.mix(value + ta.mix(place.astype(np.uint64))), begin)
+            keys = np.empty((len(own), bands), np.uint64)
+            for band in range(bands):
+                key = np.full(len(own), band, np.uint64)
+                for k in range(BAND_ROWS):
+                    seed = ta.mix(np.array([band * BAND_ROWS + k + 1], np.uint64))
+                    key = ta.mix(key ^ np.minimum.reduceat(ta.mix(value ^ seed), begin))
+                keys[:, band] = key
+            _, word, _ = ta.words(data, offsets, ta.NOT_SPACE)
+            before = np.searchsorted(word, starts[own]) - np.searchsorted(word, offsets[doc[own]])
+            ids = batch.column("id").slice(first, last - first)
+            inside = starts[own] - offsets[doc[own]]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    ids.take(pa.array(doc[own])),
+                    pa.array(before, pa.int32()),
+                    pa.array(inside, pa.int32()),
+                    pa.array(inside + lengths[own], pa.int32()),
+                    pa.array(n[own], pa.int32()),
+                    pa.array(name.view(np.int64)),
+                    ta.lists(np.repeat(np.arange(len(own)), bands), keys.ravel(), len(own)),
+                ],
+                ["doc", "word", "start", "end", "n", "id", "bands"],
+            )
+
+
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` consecutive values."""
     done = 1
@@ -166,12 +257,11 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _paragraphs(
+def _stretches(
     batches: Iterator[pa.RecordBatch], width: int, length: int, spread: int
 ) -> Iterator[pa.RecordBatch]:
-    """Paragraphs of ``length`` words, one or more from any ``spread`` places where one fits."""
+    """Stretches of ``length`` words, one or more from any ``spread`` places where one fits."""
     inside = length - width + 1
-    seeds = ta.mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64))
     for batch in batches:
         for first, last, data, offsets in ta.slices(batch.column("text")):
             row, starts, lengths = ta.words(data, offsets, ta.NOT_SPACE)
@@ -183,36 +273,26 @@ def _paragraphs(
                 value = value * ta.STEP + word[k : k + len(value)]
             value = ta.mix(value)
             at = _begins(value, row, length, spread)
-            if not len(at):
-                continue
-            band = np.zeros(len(at), np.uint64)
-            for seed in seeds:
-                band = ta.mix(band ^ _lowest(ta.mix(value ^ seed), inside)[at])
-            name = np.zeros(len(at), np.uint64)
+            name = ta.mix(value[at + inside - 1])
             for k in range(0, inside, width):
                 name = ta.mix(name ^ value[at + k])
-            name = ta.mix(name ^ value[at + inside - 1])
-            begin = offsets[row[at]]
-            end = at + length - 1
-            ids = batch.column("id").slice(first, last - first)
-            firsts = np.searchsorted(row, row[at])
+            begin, end = offsets[row[at]], at + length - 1
             yield pa.RecordBatch.from_arrays(
                 [
-                    ids.take(pa.array(row[at])),
-                    pa.array(at - firsts, pa.int32()),
+                    batch.column("id").slice(first, last - first).take(pa.array(row[at])),
+                    pa.array(at - np.searchsorted(row, row[at]), pa.int32()),
                     pa.array(starts[at] - begin, pa.int32()),
                     pa.array(starts[end] + lengths[end] - begin, pa.int32()),
                     pa.array(name.view(np.int64)),
-                    pa.array(band.view(np.int64)),
                 ],
-                ["doc", "word", "start", "end", "id", "band"],
+                ["doc", "word", "start", "end", "id"],
             )
 
 
 def _begins(value: np.ndarray, row: np.ndarray, length: int, spread: int) -> np.ndarray:
-    """Words at which a paragraph begins: the smallest hash of some ``spread`` neighbours.
+    """Words at which a stretch begins: the smallest hash of some ``spread`` neighbours.
 
-    In a run of equal words, any paragraph is like the next: one in ``spread``
+    In a run of equal words, any stretch is like the next: one in ``spread``
     is enough there, and the last, whose words lead out of the run.
     """
     most = len(row) - length + 1
