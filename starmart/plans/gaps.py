@@ -43,6 +43,11 @@ def sale_keys(orders: DataFrame, times: DataFrame) -> DataFrame:
         .groupBy("date_uuid")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+    return counted_keys(per_sale, times)
+
+
+def counted_keys(per_sale: DataFrame, times: DataFrame) -> DataFrame:
+    """The same keys from ``lines`` already counted per ``date_uuid``."""
     joined = per_sale.join(sale_instants(times), "date_uuid")
     return joined.groupBy("year", "date_time", "date_uuid").agg(
         F.sum("lines").alias("lines")
@@ -55,7 +60,11 @@ def mean_sale_gap_by_year(orders: DataFrame, times: DataFrame) -> DataFrame:
     Equals ``(latest - earliest) / (instants - 1)`` over non-null instants,
     exact to the microsecond; null for a year with fewer than two.
     """
-    keys = sale_keys(orders, times)
+    return mean_gaps(sale_keys(orders, times))
+
+
+def mean_gaps(keys: DataFrame) -> DataFrame:
+    """Mean gap per year from sale keys, longest first."""
     per_year = keys.groupBy("year").agg(
         F.min("date_time").alias("first"),
         F.max("date_time").alias("last"),

@@ -640,32 +640,49 @@ def run_products_bought_together(spark: SparkSession, source_dir: str) -> DataFr
 def run_sales_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine sales questions in one table: report, groups, measure and value.
 
-    Meant for a stored star, whose tables are read once more for every
-    question but never cleaned again.
+    Meant for a stored star. Order lines are read once and summed per sale and
+    store; from those sums come small totals per month and per kind of store,
+    and from these the answers.
     """
     o, p, s, t = _star(
         spark, source_dir, "orders_table", "dim_products", "dim_store_details", "dim_date_times"
     )
+    sums = runtime.stage(reports.sales_sums(o, p), "sales-sums")
+    known = sums.where("lines > 0")
+    measures = [F.sum(c).alias(c) for c in ("revenue", "units", "lines")]
+    months = runtime.stage(
+        known.groupBy("date_uuid").agg(*measures)
+        .join(t.select("date_uuid", "year", "month"), "date_uuid")
+        .groupBy("year", "month").agg(*measures),
+        "month-sums",
+    )
+    kinds = runtime.stage(
+        known.groupBy("store_code").agg(*measures)
+        .join(s.select("store_code", "store_type", "country_code"), "store_code")
+        .groupBy("store_type", "country_code").agg(*measures),
+        "store-sums",
+    )
+    per_sale = sums.where("date_uuid is not null").groupBy("date_uuid").agg(F.sum("all_lines").alias("lines"))
     found = [
         reports.answers(reports.stores_by_country(s), "stores_by_country", ["country_code"], ["total_no_stores"]),
         reports.answers(reports.stores_by_locality(s), "stores_by_locality", ["locality"], ["total_no_stores"]),
-        reports.answers(reports.sales_by_month(o, p, t), "sales_by_month", ["month"], ["total_sales"]),
+        reports.answers(reports.month_totals(months), "sales_by_month", ["month"], ["total_sales"]),
         reports.answers(
-            reports.sales_by_channel(o, p, s), "sales_by_channel", ["location"],
-            ["number_of_sales", "product_quantity_count"],
+            reports.channel_totals(kinds.withColumn("location", reports.channel())), "sales_by_channel",
+            ["location"], ["number_of_sales", "product_quantity_count"],
         ),
         reports.answers(
-            reports.sales_share_by_store_type(o, p, s), "sales_share_by_store_type", ["store_type"],
+            reports.type_shares(kinds), "sales_share_by_store_type", ["store_type"],
             ["total_sales", "percentage_total(%)"],
         ),
-        reports.answers(reports.top_sales_months(o, p, t), "top_sales_months", ["year", "month"], ["total_sales"]),
+        reports.answers(reports.best_months(months), "top_sales_months", ["year", "month"], ["total_sales"]),
         reports.answers(reports.staff_by_country(s), "staff_by_country", ["country_code"], ["total_staff_numbers"]),
         reports.answers(
-            reports.country_sales_by_store_type(o, p, s), "country_sales_by_store_type",
+            reports.type_sales_in(kinds.where("country_code = 'DE'"), "DE"), "country_sales_by_store_type",
             ["store_type", "country_code"], ["total_sales"],
         ),
         reports.answers(
-            gaps.mean_sale_gap_by_year(o, t), "mean_sale_gap_by_year", ["year"], ["actual_time_taken"]
+            gaps.mean_gaps(gaps.counted_keys(per_sale, t)), "mean_sale_gap_by_year", ["year"], ["actual_time_taken"]
         ),
     ]
     return reduce(DataFrame.union, found)

@@ -118,6 +118,27 @@ def _totals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def sales_sums(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Sums per sale and store, from which many reports can be made with one scan.
+
+    Holds ``revenue``, ``units`` and ``lines`` as ``sales_facts`` returns
+    them, and ``all_lines``, which also counts lines without a known product.
+    """
+    prices = products.groupBy("product_code").agg(
+        F.sum("product_price").alias("price"), F.count(F.lit(1)).alias("copies")
+    )
+    return (
+        orders.join(prices, "product_code", "left")
+        .groupBy("date_uuid", "store_code")
+        .agg(
+            F.sum(F.col("product_quantity") * F.col("price")).alias("revenue"),
+            F.sum(F.col("product_quantity") * F.col("copies")).alias("units"),
+            F.sum("copies").alias("lines"),
+            F.count(F.lit(1)).alias("all_lines"),
+        )
+    )
+
+
 def stores_by_country(stores: DataFrame) -> DataFrame:
     """Stores per country code; null codes form one group. Unordered."""
     return stores.groupBy("country_code").agg(F.count(F.lit(1)).alias("total_no_stores"))
@@ -144,7 +165,11 @@ def staff_by_country(stores: DataFrame) -> DataFrame:
 
 def sales_by_month(orders: DataFrame, products: DataFrame, times: DataFrame) -> DataFrame:
     """Revenue per calendar month with all years pooled, highest first."""
-    facts = sales_facts(orders, products, times=times, time_cols=["month"])
+    return month_totals(sales_facts(orders, products, times=times, time_cols=["month"]))
+
+
+def month_totals(facts: DataFrame) -> DataFrame:
+    """Revenue per calendar month from sums that carry the month, highest first."""
     return (
         _totals(facts, ["month"])
         .select("total_sales", "month")
@@ -158,7 +183,11 @@ def sales_by_channel(orders: DataFrame, products: DataFrame, stores: DataFrame)
     The product join stays although no product column is used: it removes
     lines whose product is unknown.
     """
-    facts = sales_facts(orders, products, stores, store_cols=[("location", channel())])
+    return channel_totals(sales_facts(orders, products, stores, store_cols=[("location", channel())]))
+
+
+def channel_totals(facts: DataFrame) -> DataFrame:
+    """Lines and units per ``location`` from sums that carry it, most lines first."""
     return (
         facts.groupBy("location")
         .agg(
@@ -178,7 +207,11 @@ def sales_share_by_store_type(
     The grand total is a window over the already aggregated rows, one per
     store type, so the single-partition window stays tiny.
     """
-    facts = sales_facts(orders, products, stores, store_cols=["store_type"])
+    return type_shares(sales_facts(orders, products, stores, store_cols=["store_type"]))
+
+
+def type_shares(facts: DataFrame) -> DataFrame:
+    """Revenue and share per store type from sums that carry the type, highest first."""
     per_type = _totals(facts, ["store_type"])
     grand = F.sum("total_sales").over(Window.partitionBy())
     pct = F.try_divide(F.col("total_sales").cast("double") * 100.0, grand.cast("double"))
@@ -191,7 +224,11 @@ def top_sales_months(
     orders: DataFrame, products: DataFrame, times: DataFrame, n: int = 10
 ) -> DataFrame:
     """The ``n`` year-month pairs with the highest revenue overall."""
-    facts = sales_facts(orders, products, times=times, time_cols=["year", "month"])
+    return best_months(sales_facts(orders, products, times=times, time_cols=["year", "month"]), n)
+
+
+def best_months(facts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` best months from sums that carry year and month."""
     return (
         _totals(facts, ["year", "month"])
         .select("total_sales", "year", "month")
@@ -204,11 +241,15 @@ def country_sales_by_store_type(
     orders: DataFrame, products: DataFrame, stores: DataFrame, country: str = "DE"
 ) -> DataFrame:
     """Revenue per store type among stores of one country. Unordered."""
-    facts = sales_facts(
+    return type_sales_in(sales_facts(
         orders, products, stores,
         store_cols=["store_type"],
         store_filter=F.col("country_code") == F.lit(country),
-    )
+    ), country)
+
+
+def type_sales_in(facts: DataFrame, country: str = "DE") -> DataFrame:
+    """Revenue per store type from sums of one country's stores."""
     return _totals(facts, ["store_type"]).select(
         "total_sales", "store_type", F.lit(country).alias("country_code")
     )

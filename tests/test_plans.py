@@ -134,3 +134,8 @@ def test_every_report_runs_on_a_stored_star(spark, tmp_path):
         assert job(spark, str(tmp_path)).collect() == job(spark, data_dir("sf0.001")).collect()
     insights = [jobs.run_sales_insights(spark, d) for d in (str(tmp_path), data_dir("sf0.001"))]
     assert len({frozenset(map(tuple, r.collect())) for r in insights}) == 1
+
+
+def test_nine_answers_read_the_order_lines_once(spark):
+    text = plan_text(jobs.run_sales_insights(spark, data_dir("sf0.001")))
+    assert "product_code" not in text and "all_lines" in text

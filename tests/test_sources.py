@@ -15,7 +15,7 @@ from starmart.sources.csv import read_csv_text
 from starmart.sources.html import html_tables
 from starmart.sources.jdbc import read_jdbc_table
 from starmart.sources.json import read_json_tables
-from starmart.sources.paged import read_paged_tables
+from starmart.sources.paged import read_paged_tables, text_page_tables
 from starmart.sources.rest import fetch_records
 from starmart.sources.sink import read_table, replace_jdbc_table, replace_table
 from starmart.streaming.orders import read_month_totals, start_order_load, start_sales_by_month
@@ -218,8 +218,6 @@ def test_answer_that_is_not_json_fails(spark):
 
 
 def test_row_of_empty_cells_stays_in_its_table():
-    from starmart.sources.paged import text_page_tables
-
     rows = [cells for *_, cells in text_page_tables(b"a\tb\n1\t2\n\t\n3\t4\n\nc\n5\n")]
     assert rows == [{"a": "1", "b": "2"}, {"a": None, "b": None}, {"a": "3", "b": "4"}, {"c": "5"}]
 
@@ -285,3 +283,13 @@ def test_catalog_sink_replaces_the_table(spark):
     replace_catalog_table(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), name)
     out = replace_catalog_table(spark.createDataFrame([(3, "c")], "k long, v string"), name)
     assert [tuple(r) for r in out.collect()] == [(3, "c")]
+
+
+def test_tables_go_on_after_a_page_break_without_their_header():
+    head, rows = "number\tprovider\tpaid on", [f"{4000 + k}\tVisa {k}\t2014-07-{k:02}" for k in range(1, 9)]
+    other = "city\tcountry\tmanager\nLeeds\tUK\tAnn"
+    repeated = "\f".join(f"{head}\n" + "\n".join(rows[k : k + 2]) for k in range(0, 8, 2)) + "\n\n" + other
+    bare = f"{head}\n" + "\f".join("\n".join(rows[k : k + 2]) for k in range(0, 8, 2)) + "\n\n" + other
+    with_header, without = ([r[3] for r in text_page_tables(t.encode())] for t in (repeated, bare))
+    assert with_header == without and len(without) == 9
+    assert without[-1] == {"city": "Leeds", "country": "UK", "manager": "Ann"}
