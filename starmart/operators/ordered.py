@@ -135,3 +135,26 @@ def global_row_number(
         (F.col("__offset") + F.row_number().over(w) - F.lit(1)).alias(name),
     )
     return numbered
+
+
+def running_total(df: DataFrame, order: str, amount: str, name: str) -> DataFrame:
+    """Sum of ``amount`` up to and including each row, in ascending ``order``, nulls first.
+
+    Rows are range-partitioned and summed inside each range; only one sum
+    per range reaches the driver. ``order`` should be unique.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by = F.col(order).asc_nulls_first()
+    ranged = runtime.stage(
+        df.repartitionByRange(n, by).withColumn("__range", F.spark_partition_id()), "totals"
+    )
+    before, offsets = 0, []
+    for row in ranged.groupBy("__range").agg(F.sum(amount).alias("s")).orderBy("__range").collect():
+        offsets.append((row["__range"], before))
+        before += row["s"] or 0
+    start = spark.createDataFrame(offsets, "__range int, __offset long")
+    own = F.sum(amount).over(Window.partitionBy("__range").orderBy(by))
+    return ranged.join(F.broadcast(start), "__range").select(
+        *df.columns, (F.col("__offset") + F.coalesce(own, F.lit(0))).alias(name)
+    )

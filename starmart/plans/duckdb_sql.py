@@ -770,3 +770,27 @@ SALES_INSIGHTS = "\nUNION ALL\n".join([
         "mean_sale_gap_by_year", MEAN_SALE_GAP_BY_YEAR, ("year",), {"actual_time_taken": "epoch(actual_time_taken)"}
     ),
 ])
+
+_ATTRIBUTES = ("year", "country_code", "store_type", "category")
+SALES_CUBE = _with(ORDERS_CTE, PRODUCTS_CTE, STORES_CTE, TIMES_CTE) + (
+    "SELECT concat_ws(',', " + ", ".join(f"CASE WHEN GROUPING({a}) = 0 THEN '{a}' END" for a in _ATTRIBUTES)
+    + f") AS grouped_by, {', '.join(_ATTRIBUTES)}, {MONEY} AS total_sales, "
+    "CAST(SUM(o.product_quantity) AS BIGINT) AS units, COUNT(*) AS order_rows "
+    "FROM orders_t o JOIN products_t p USING (product_code) JOIN stores_t s USING (store_code) "
+    f"JOIN times_t t USING (date_uuid) GROUP BY CUBE ({', '.join(_ATTRIBUTES)}) HAVING COUNT(*) > 0"
+)
+
+# Null figures come first, as in the scores' order.
+SCORE_BUYERS = _with(ORDERS_CTE, PRODUCTS_CTE, TIMES_CTE, USERS_CTE) + (
+    f", buyers AS (SELECT o.user_uuid, MAX({sale_instant()}) AS last_sale, "
+    f"COUNT(DISTINCT o.date_uuid) AS sales, {MONEY} AS total_sales "
+    "FROM orders_t o JOIN products_t p USING (product_code) JOIN times_t t USING (date_uuid) "
+    "WHERE o.user_uuid IN (SELECT user_uuid FROM users_t) GROUP BY o.user_uuid) SELECT *, "
+    + ", ".join(
+        f"CAST(ceil(5.0 * COUNT(*) OVER (ORDER BY {figure} NULLS FIRST RANGE UNBOUNDED PRECEDING) "
+        f"/ COUNT(*) OVER ()) AS INTEGER) AS {score}"
+        for figure, score in (
+            ("last_sale", "recency_score"), ("sales", "frequency_score"), ("total_sales", "value_score")
+        )
+    ) + " FROM buyers"
+)

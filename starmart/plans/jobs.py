@@ -24,6 +24,7 @@ from starmart.operators import tables
 from starmart.plans import gaps, keys, loads, refresh, rejects, releases, reports, star
 from starmart.sources.html import html_tables
 from starmart.sources.raw import raw_path, read_raw
+from starmart.sources.sink import replace_table
 
 
 def default_target(spark: SparkSession) -> str:
@@ -637,6 +638,25 @@ def run_products_bought_together(spark: SparkSession, source_dir: str) -> DataFr
     return reports.products_bought_together(*_star(spark, source_dir, "orders_table", "dim_products"))
 
 
+def run_sales_cube(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None,
+) -> DataFrame:
+    """Store sales by year, country, store type and category, with all subtotals, for dashboards."""
+    o, p, s, t = _star(
+        spark, source_dir, "orders_table", "dim_products", "dim_store_details", "dim_date_times"
+    )
+    cube = reports.sales_cube(o, p, s, t)
+    return replace_table(cube, f"{(target_dir or default_target(spark)).rstrip('/')}/sales_cube")
+
+
+def run_score_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registered buyers with scores from 1 to 5 for their last sale, sales and revenue."""
+    o, p, t, u = _star(
+        spark, source_dir, "orders_table", "dim_products", "dim_date_times", "dim_users"
+    )
+    return reports.score_buyers(o, p, t, u)
+
+
 def run_sales_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine sales questions in one table: report, groups, measure and value.
 

@@ -19,6 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DayTimeIntervalType
 
+from starmart import runtime
+from starmart.functions.dates import assemble_timestamp
+from starmart.operators.ordered import running_total
+
 
 MONEY = "decimal(38,2)"
 
@@ -652,3 +656,72 @@ def answers(report: DataFrame, name: str, groups: Sequence[str], measures: Seque
     return report.select(
         F.lit(name).alias("report"), group[0].alias("group_1"), group[1].alias("group_2"), F.inline(rows)
     )
+
+
+CUBE = ("year", "country_code", "store_type", "category")
+
+
+def sales_cube(
+    orders: DataFrame, products: DataFrame, stores: DataFrame, times: DataFrame
+) -> DataFrame:
+    """Revenue, units and lines for every combination of year, country, store type and category.
+
+    Each set of these attributes, the empty one included, has its rows;
+    ``grouped_by`` names the set, and attributes outside it are null. Lines
+    are summed by all four first, so the subtotals are made of few rows.
+    """
+    facts = sales_facts(
+        orders, products, stores, times, product_cols=["category"],
+        store_cols=["store_type", "country_code"], time_cols=["year"],
+    )
+    full = facts.groupBy(*CUBE).agg(*[F.sum(c).alias(c) for c in ("revenue", "units", "lines")])
+    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]
+    return full.cube(*CUBE).agg(
+        F.concat_ws(",", *names).alias("grouped_by"),
+        F.sum("revenue").cast(MONEY).alias("total_sales"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("order_rows"),
+    ).select("grouped_by", *CUBE, "total_sales", "units", "order_rows").where("order_rows > 0")
+
+
+def score_buyers(
+    orders: DataFrame, products: DataFrame, times: DataFrame, users: DataFrame, levels: int = 5
+) -> DataFrame:
+    """Registered buyers rated by how recently, how often and for how much they bought.
+
+    A score is ``levels`` times the share of buyers whose figure isn't above
+    the buyer's own, rounded up. Buyers are counted per figure first, so a
+    figure that very many share is one row when the counts are added up.
+    """
+    instants = times.select(
+        "date_uuid", assemble_timestamp("year", "month", "day", "timestamp").alias("sold_at")
+    )
+    sums = (
+        orders.join(products.select("product_code", "product_price"), "product_code")
+        .groupBy("user_uuid", "date_uuid")
+        .agg(F.sum(F.col("product_quantity") * F.col("product_price")).alias("revenue"))
+    )
+    buyers = (
+        sums.join(instants, "date_uuid")
+        .groupBy("user_uuid")
+        .agg(
+            F.max("sold_at").alias("last_sale"),
+            F.countDistinct("date_uuid").alias("sales"),
+            F.sum("revenue").cast(MONEY).alias("total_sales"),
+        )
+        .join(users.select("user_uuid"), "user_uuid", "left_semi")
+    )
+    buyers = runtime.stage(buyers, "buyers")
+    total = buyers.count()
+    for figure, score in (
+        ("last_sale", "recency_score"), ("sales", "frequency_score"), ("total_sales", "value_score")
+    ):
+        buyers = buyers.join(_scores(buyers, figure, score, levels, total), buyers[figure].eqNullSafe(F.col("figure"))).drop("figure")
+    return buyers
+
+
+def _scores(buyers: DataFrame, figure: str, score: str, levels: int, total: int) -> DataFrame:
+    """The score of each value of ``figure``; null is below all others."""
+    counts = buyers.groupBy(F.col(figure).alias("figure")).agg(F.count(F.lit(1)).alias("n"))
+    summed = running_total(counts, "figure", "n", "reached")
+    return summed.select("figure", F.ceil(F.col("reached") * levels / F.lit(total)).cast("int").alias(score))

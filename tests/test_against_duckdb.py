@@ -82,6 +82,8 @@ CASES = {
     "product_removal_impact": (jobs.run_product_removal_impact, sql.PRODUCT_REMOVAL_IMPACT),
     "buyer_retention": (jobs.run_buyer_retention, sql.BUYER_RETENTION),
     "products_bought_together": (jobs.run_products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
+    "sales_cube": (jobs.run_sales_cube, sql.SALES_CUBE),
+    "score_buyers": (jobs.run_score_buyers, sql.SCORE_BUYERS),
     "sales_insights": (jobs.run_sales_insights, sql.SALES_INSIGHTS),
 }
 

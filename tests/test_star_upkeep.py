@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+import hmac
 import json
 import os
 import uuid
@@ -10,7 +11,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import extract, jobs, keys, loads, refresh, releases
+from starmart.plans import extract, jobs, keys, loads, refresh, releases, share
 from starmart.plans import duckdb_sql as sql
 from starmart.sources import jdbc, rest
 from starmart.sources.raw import read_raw
@@ -154,3 +155,24 @@ def test_ranges_of_clustered_ids_hold_about_equally_many_rows(spark):
     assert len(sizes) == 8 and max(sizes) <= 2 * len(ids) / 8
     assert Counter(r.id for r in read.collect()) == Counter(ids)
     assert jdbc.row_count(spark, url, "clustered", props) == len(ids)
+
+
+def test_shared_star_answers_alike_and_names_nobody(spark, star_dir, tmp_path_factory):
+    copy, secret = str(tmp_path_factory.mktemp("copy")), b"made up for the test" * 5
+    orders = share.share_star(spark, star_dir, copy, secret)
+    own = releases.read_release(spark, star_dir)
+
+    def key(value):
+        return None if value is None else hmac.new(secret, value.encode(), "sha256").hexdigest()
+
+    rows = [(r.date_uuid, key(r.user_uuid), key(r.card_number), r.store_code, r.product_code, r.product_quantity)
+            for r in own["orders_table"].collect()]
+    columns = ["date_uuid", "buyer_key", "card_key", "store_code", "product_code", "product_quantity"]
+    assert Counter(map(tuple, orders.select(columns).collect())) == Counter(rows)
+    shared = releases.read_release(spark, copy)
+    assert set(shared["dim_users"].columns) == {"buyer_key", "country", "country_code", "join_date"}
+    assert "expiry_date" not in shared["dim_card_details"].columns
+    for dim, old, new in (("dim_users", "user_uuid", "buyer_key"), ("dim_card_details", "card_number", "card_key")):
+        assert orders.join(shared[dim], new).count() == own["orders_table"].join(own[dim], old).count()
+    for job in (jobs.run_sales_by_month, jobs.run_sales_share_by_store_type):
+        assert job(spark, copy).collect() == job(spark, star_dir).collect()
