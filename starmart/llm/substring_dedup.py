@@ -292,8 +292,9 @@ def _stretches(
 def _begins(value: np.ndarray, row: np.ndarray, length: int, spread: int) -> np.ndarray:
     """Words at which a stretch begins: the smallest hash of some ``spread`` neighbours.
 
-    In a run of equal words, any stretch is like the next: one in ``spread``
-    is enough there, and the last, whose words lead out of the run.
+    In a run of equal words, any stretch is like the next. There one in
+    ``spread`` begins, counted from the start of the run and from its end,
+    since a passage may hold only one of the two.
     """
     most = len(row) - length + 1
     low = _lowest(value, spread)
@@ -303,7 +304,9 @@ def _begins(value: np.ndarray, row: np.ndarray, length: int, spread: int) -> np.
     changes = np.concatenate([[True], value[1:] != value[:-1], [True]])
     place = np.arange(len(value))
     since = place - np.maximum.accumulate(np.where(changes[:-1], place, 0))
-    chosen &= (since % spread == 0) | changes[1:]
+    ends = np.where(changes[1:], place, len(place))
+    until = np.minimum.accumulate(ends[::-1])[::-1] - place
+    chosen &= (since % spread == 0) | (until % spread == 0)
     at = np.flatnonzero(chosen[:most])
     return at[row[at] == row[at + length - 1]]
 

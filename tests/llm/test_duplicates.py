@@ -104,7 +104,7 @@ def test_repeated_passages_match_brute_force(spark):
         f"{sentence(rng, 9)}\n\n{short_lines}\n{sentence(rng, 60)}",
         f"{two} {sentence(rng, 300)} {two}",
         " ".join(one.split()[:39]),
-        "na " * 200, "na " * 90, sentence(rng, 500),
+        "na " * 200, "na " * 90, f"{'ba ' * 40}{'co ' * 37}x", f"{'ba ' * 34}{'co ' * 70}y", sentence(rng, 500),
     ]
     split = [low(t).encode().split() for t in rows]
     first = {}
@@ -126,7 +126,7 @@ def test_repeated_passages_match_brute_force(spark):
         for at in range(len(words) - 49):
             if first[tuple(words[at : at + 50])] < k:
                 assert any(min(b, at + 50) - max(a, at) >= 40 for a, b in got[k])
-    assert not {len(rows) - 4, len(rows) - 1} & set(got)
+    assert not {len(rows) - 6, len(rows) - 1} & set(got)
 
 
 def test_passages_of_rows_with_missing_or_repeated_ids(spark):
