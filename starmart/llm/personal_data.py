@@ -1,16 +1,19 @@
 """Finds personal data and the terms that give it away.
 
 Emails, IP addresses, card numbers and phone numbers are found by their form.
-Other words can reveal them as well: a word that appears almost only beside
-one address tells a reader whose address it is. How much a word tells is
-measured over the whole corpus, in shares of the information needed to name
-the value: 0 if the word says nothing about it, 1 if it settles it. Words
-above a threshold are personal data too.
+Other words can reveal them as well: a name that stands only in texts with one
+address tells a reader whose address it is. How much a word tells is estimated
+from the documents of the whole corpus that hold both, in shares of the
+information needed to name the value: 0 if the word says nothing about it, 1 if
+it settles it. Words above a threshold are personal data too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from math import log
+from operator import and_
 import re
 
 import numpy as np
@@ -26,11 +29,16 @@ from starmart.llm.staging import stage
 runtime.ship_with_tasks(__name__)
 
 KINDS = ("email", "ip", "card", "phone", "term")
-# Words on each side of a value that count as beside it.
-BESIDE = 8
-# Different surroundings in which a word must stand beside a value.
-SUPPORT = 3
-DISCLOSURE = 0.8
+# Words on each side of a value that are its surroundings.
+BESIDE = 4
+# Smallest shingles of a text that tell whether another text is a near copy.
+MARKS = 12
+# A word reveals a value if it leaves at most this share of the information
+# needed to name it, and at most this many bits.
+MISSING_SHARE = 0.25
+MISSING_BITS = 1.0
+# Expected number of words that chance alone would put beside a value as often.
+CHANCE = 0.05
 # Words are looked up by this many low bits of their hash before the exact join.
 FILTER_BITS = 20
 
@@ -76,11 +84,11 @@ def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         texts.mapInArrow(
             _values,
             f"key long, id long, spans array<{_SPAN}>,"
-            " beside array<struct<value: string, word: string, around: long>>",
+            " held array<struct<value: long, marks: array<long>>>, words array<long>",
         ),
         "personal-data",
     )
-    terms = _revealing_terms(texts, found.select(F.explode("beside").alias("b")).select("b.*"))
+    terms = _revealing_terms(texts, found)
     named = found.select("key", "id", "spans")
     if terms is None:
         named = named.withColumn("terms", F.lit(None).cast(f"array<{_SPAN}>"))
@@ -188,65 +196,121 @@ def _checksum(digits: str) -> bool:
 
 
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of the values of every text; where there are any, what the text holds beside them."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
-    near = pa.list_(pa.struct([("value", pa.string()), ("word", pa.string()), ("around", pa.int64())]))
+    held_type = pa.list_(pa.struct([("value", pa.int64()), ("marks", pa.list_(pa.int64()))]))
     for batch in batches:
-        spans, beside = [], []
+        spans, held, words = [], [], []
         for text in batch.column("text"):
             text = text.as_py() or ""
             own = values(text)
             spans.append([{"start": a, "kind": k, "end": b} for a, k, b in own])
-            beside.append(_beside(text, own) if own else [])
+            marks, distinct = _marks(text) if own else ([], [])
+            words.append(distinct)
+            around = {text[a:b].lower(): _around(text, a, b) for a, _, b in own}
+            held.append([{"value": _digest(v), "marks": [near, *marks]} for v, near in around.items()])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), batch.column("id"), pa.array(spans, span), pa.array(beside, near)],
-            ["key", "id", "spans", "beside"],
+            [
+                batch.column("key"),
+                batch.column("id"),
+                pa.array(spans, span),
+                pa.array(held, held_type),
+                pa.array(words, pa.list_(pa.int64())),
+            ],
+            ["key", "id", "spans", "held", "words"],
         )
 
 
-def _beside(text: str, own: list[tuple[int, int, int]]) -> list[dict]:
-    """The words beside each value, up to the next value, with a hash of them all."""
-    found, before = [], 0
-    for k, (a, _, b) in enumerate(own):
-        after = own[k + 1][0] if k + 1 < len(own) else len(text)
-        words = _WORD.findall(text[max(before, a - 20 * BESIDE) : a])[-BESIDE:]
-        words += _WORD.findall(text[b : min(after, b + 20 * BESIDE)])[:BESIDE]
-        words = [w.translate(_LOWER) for w in words]
-        around = xxhash.xxh64_intdigest(" ".join(words)) >> 1
-        value = text[a:b].lower()
-        found += [{"value": value, "word": w, "around": around} for w in sorted(set(words))]
-        before = max(before, b)
-    return found
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) >> 1
 
 
-def _revealing_terms(texts: DataFrame, beside: DataFrame) -> DataFrame | None:
+def _around(text: str, start: int, end: int) -> int:
+    """A hash of the words on both sides of a value."""
+    before = _WORD.findall(text[max(0, start - 20 * BESIDE) : start])[-BESIDE:]
+    after = _WORD.findall(text[end : end + 20 * BESIDE])[:BESIDE]
+    return _digest(" ".join([*before, "|", *after]).translate(_LOWER))
+
+
+def _marks(text: str) -> tuple[list[int], np.ndarray]:
+    """Min-hashes of a text's three-word shingles, and its distinct words."""
+    data = ta.LOWER[np.frombuffer(text.encode(), np.uint8)]
+    row, word = ta.word_hashes(data, np.array([0, len(data)]), _LETTER)
+    if not len(word):
+        return [0] * MARKS, word.view(np.int64)
+    _, shingle, _ = ta.shingles(row, word, 3, 1)
+    seeds = np.arange(MARKS, dtype=np.uint64) * ta.STEP
+    marks = [int(ta.mix(shingle + seed).min() >> np.uint64(1)) for seed in seeds]
+    return marks, np.unique(word).view(np.int64)
+
+
+def _in_unlike_texts() -> Column:
+    """False for groups in which all texts have some mark in common, as exact copies have."""
+    marks = [F.col("marks")[k] for k in range(MARKS + 1)]
+    return reduce(and_, [F.min(mark) != F.max(mark) for mark in marks])
+
+
+def _revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame | None:
     """Places of all words that reveal a value, per document; None if there are none.
 
-    With P(v) the share of all values that are v and P(v | w) the share of
-    the places of w that are beside v, w discloses
-    ``log(P(v | w) / P(v)) / log(1 / P(v))`` of what it takes to name v.
+    With P(v) the share of documents that hold the value v, naming v takes
+    ``log(1 / P(v))``. A word w leaves ``log(1 / P(v | w))`` of that, where
+    P(v | w) is the lower confidence bound of the share of w's documents that
+    hold v. So two documents are enough for a word found nowhere else, while
+    a word that also stands without the value needs more. Pairs that chance
+    could bring about are left out (among fewer than 80 documents, two are no
+    evidence), as are those that only copies of one text hold.
+
+    Only words that stand in texts with values at least half of the time can
+    pass. They are picked first, which keeps the table of pairs small.
     """
-    around = beside.groupBy("value", "word", "around").agg(F.count("*").alias("n"))
-    likely = stage(
-        around.groupBy("value", "word")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("surroundings"))
-        .where(F.col("surroundings") >= SUPPORT)
-        .mapInArrow(_hashed, "hash long, value string, n long"),
-        "beside-values",
+    holders = found.where(F.size("held") > 0)
+    repeated = stage(
+        holders.select(F.explode("held").alias("held"))
+        .select("held.*")
+        .groupBy("value")
+        .agg(F.count("*").alias("of_value"), _in_unlike_texts().alias("unlike"))
+        .where("unlike")
+        .drop("unlike"),
+        "repeated-values",
     )
-    if likely.isEmpty():
+    if repeated.isEmpty():
         return None
-    places = texts.mapInArrow(_counted(_filter(likely)), "hash long, n long")
-    places = places.groupBy("hash").agg(F.sum("n").alias("places"))
-    shares = beside.groupBy("value").agg(F.countDistinct("around").alias("of_value"))
-    total = shares.agg(F.sum("of_value")).first()[0]
-    share = F.log(F.lit(float(total)) / F.col("of_value"))
-    told = F.log(F.col("n") / F.col("places")) + share
+    beside = stage(
+        holders.select(F.explode("words").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"),
+        "words-beside-values",
+    )
+    everywhere = texts.mapInArrow(_counted(_filter(beside)), "hash long, n long")
+    everywhere = everywhere.groupBy("hash").agg(F.sum("n").alias("of_word"))
+    telling = stage(
+        beside.join(everywhere, "hash").where(F.col("n") * 2 >= F.col("of_word")).select("hash", "of_word"),
+        "telling-words",
+    )
+    wanted = (
+        holders.select("key", F.explode("words").alias("hash"))
+        .join(telling, "hash")
+        .join(
+            holders.select("key", F.explode("held").alias("held")).select("key", "held.*").join(repeated, "value"),
+            "key",
+        )
+    )
+    pairs = wanted.groupBy("value", "hash", "of_value", "of_word").agg(
+        F.count("*").alias("n"), F.min("marks").alias("one"), _in_unlike_texts().alias("unlike")
+    )
+    documents = float(found.count())
+    needed = F.log(F.lit(documents) / F.col("of_value"))
+    missing = -F.log(_at_least(F.col("n"), F.col("of_word")))
+    likely = stage(
+        pairs.where("unlike")
+        .where((missing <= MISSING_BITS * log(2)) & (missing <= MISSING_SHARE * needed))
+        .where(F.col("n") * needed >= log(max(documents, 1) / CHANCE))
+        .select("value", "hash", "one"),
+        "likely-words",
+    )
+    # Near copies differ from each other in some marks, but not from any one of them in all.
+    other = ~F.exists(F.zip_with("marks", "one", lambda a, b: a == b), lambda same: same)
     revealing = stage(
-        likely.join(places, "hash")
-        .join(shares, "value")
-        .where((share > 0) & (told >= DISCLOSURE * share))
-        .select("hash")
-        .distinct(),
+        wanted.select("value", "hash", "marks").join(likely, ["value", "hash"]).where(other).select("hash").distinct(),
         "revealing-words",
     )
     if revealing.isEmpty():
@@ -256,6 +320,13 @@ def _revealing_terms(texts: DataFrame, beside: DataFrame) -> DataFrame | None:
     return hits.join(revealing, "hash").groupBy("key").agg(F.collect_set(place).alias("terms"))
 
 
+def _at_least(hits: Column, trials: Column) -> Column:
+    """Wilson's lower bound of a share, one standard error below it."""
+    share = hits / trials
+    spread = F.sqrt(share * (1 - share) / trials + 1 / (4 * trials * trials))
+    return (share + 1 / (2 * trials) - spread) / (1 + 1 / trials)
+
+
 def _filter(words: DataFrame) -> np.ndarray:
     """True at the low bits of every hash in ``words``; at most one entry per place is gathered."""
     low = words.select(F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1).alias("low")).distinct()
@@ -264,19 +335,6 @@ def _filter(words: DataFrame) -> np.ndarray:
     return wanted
 
 
-def _word_hashes(column: pa.Array) -> np.ndarray:
-    data, offsets = ta.text_bytes(column)
-    return ta.hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
-
-
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(_word_hashes(batch.column("word"))), batch.column("value"), batch.column("n")],
-            ["hash", "value", "n"],
-        )
-
-
 def _wanted_words(batch: pa.RecordBatch, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For each slice: keys, bytes and offsets, and row, span and hash of words that may be wanted."""
     for first, last, data, offsets in ta.slices(batch.column("text")):
@@ -289,13 +347,12 @@ def _wanted_words(batch: pa.RecordBatch, wanted: np.ndarray) -> Iterator[tuple[n
 
 
 def _counted(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Places per word, summed over each batch so that a common word costs one row."""
+    """Documents per word, summed over each slice so that a common word costs one row."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [value for *_, value in _wanted_words(batch, wanted)]
-            if found:
-                words, n = np.unique(np.concatenate(found), return_counts=True)
+            for _, _, _, row, _, _, value in _wanted_words(batch, wanted):
+                words, n = np.unique(ta.distinct(row, value)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["hash", "n"])
 
     return count

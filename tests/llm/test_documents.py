@@ -167,3 +167,48 @@ def test_empty_documents(spark):
     for function in (license_scan.scan_licenses, personal_data.find_personal_data, packing.pack,
                      fingerprints.fingerprint_edits, personal_data.redact):
         assert function(empty).count() == 0
+
+
+def test_a_name_far_from_an_address_is_a_term(spark):
+    # Made-up name and addresses. One name shares two unlike texts with one address; the other
+    # only copies of one text, and a shared passage.
+    rng = random.Random(9)
+    rows = [f"Quibblex {sentence(rng, 300)} jo@example.com {sentence(rng, 20)}" for _ in range(2)]
+    copied = f"Wumplex {sentence(rng, 60)} al@example.com {sentence(rng, 60)}"
+    rows += [copied, copied, f"{copied} once more"]
+    passage = f"{sentence(rng, 10)} Fizzlex bo@example.com {sentence(rng, 10)}"
+    rows += [f"{sentence(rng, 50)} {passage} {sentence(rng, 50)}" for _ in range(2)]
+    rows += [sentence(rng, 50) for _ in range(100)]
+    docs = table(spark, rows)
+    clean = {r.doc_id // 3: r.text for r in personal_data.redact(docs).collect()}
+    assert all(clean[k].startswith("[TERM] ") for k in range(2))
+    assert all(clean[k].startswith("Wumplex ") for k in (2, 3, 4))
+    assert all("Fizzlex [EMAIL]" in clean[k] for k in (5, 6))
+    assert [clean[k] for k in range(7, len(rows))] == rows[7:]
+
+
+def test_values_equal_plain_patterns(spark):
+    # Made-up values in random order, run together with and without separators.
+    import re
+
+    rng = random.Random(10)
+    parts = ["a.b@c-d.org", "x@y", "@", "10.0.0.1", "300.1.1.1", "1.2.3", "4539 1488 0343 6467", "4539148803436467",
+             "4539148803436468", "+44 20 7946 0958", "+1", "(0)", " ", "-", ".", ", ", "é", "word", "\n", "7"]
+    forms = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+
+    def luhn(digits: str) -> bool:
+        doubled = [int(c) * (1 + k % 2) for k, c in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        want = []
+        for kind, form in enumerate(forms):
+            for m in re.finditer(form, text):
+                digits = re.sub("[^0-9]", "", m[0])
+                good = (True, all(int(p) <= 255 for p in m[0].split(".")) if kind == 1 else True,
+                        12 <= len(digits) <= 19 and luhn(digits), 9 <= len(digits) <= 15)[kind]
+                if good:
+                    want.append((m.start(), kind, m.end()))
+        assert personal_data.values(text) == sorted(want), text
