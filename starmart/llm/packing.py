@@ -1,9 +1,11 @@
 """Packs documents into as few token sequences as it can, by bin completion.
 
 What matters for packing is how many pieces there are of each length, a
-table of at most ``capacity`` rows. A branch-and-bound search works on that
-table: it takes the largest remaining length, enumerates fillings for the
-space beside it, and repeats the best one for as long as its pieces last.
+table of at most ``capacity`` rows. The best-fit packing of that table is the
+first solution. Unless it already needs no more sequences than all tokens
+together would, a branch-and-bound search looks for a better one: it takes the
+largest remaining length, tries the fillings for the space beside it, and
+gives up a branch once it has wasted more than a better solution may.
 The resulting plan is applied to the pieces by their rank among equals, so
 the documents themselves are never gathered. Every piece carries its token
 ids: the pieces of a sequence, in order of their offsets, are its tokens.
@@ -28,8 +30,10 @@ from starmart.llm.staging import stage
 runtime.ship_with_tasks(__name__)
 
 VOCABULARY = "word_bpe_49k.json"
-# Fillings looked at for one bin before its best one so far is taken.
-SEARCH_STEPS = 2000
+# Part fillings looked at in all before the best packing so far is taken.
+SEARCH_STEPS = 100_000
+# Part fillings looked at for one bin.
+FILLING_STEPS = 2000
 # Token ids of distinct words that a task remembers.
 REMEMBERED_WORDS = 400_000
 
@@ -73,6 +77,11 @@ def pack(
     return placed.select(F.col("id").alias(id_col), *pieces.columns[1:], "place.sequence_id", "place.offset")
 
 
+# Bins filled alike: (length, pieces of it) in the order of their offsets, and the number of bins.
+Filling = tuple[tuple[int, int], ...]
+Packing = list[tuple[Filling, int]]
+
+
 def plan_bins(counts: np.ndarray) -> list[np.ndarray]:
     """Where the pieces of each length go.
 
@@ -81,55 +90,130 @@ def plan_bins(counts: np.ndarray) -> list[np.ndarray]:
     first bin, offset in the bin): from that rank on, pieces of the length
     fill consecutive bins.
     """
-    left, capacity = counts.copy(), len(counts) - 1
     plan: list[list[tuple[int, int, int, int]]] = [[] for _ in counts]
     used, bins = np.zeros(len(counts), np.int64), 0
-    while left.any():
-        largest = int(np.flatnonzero(left)[-1])
-        left[largest] -= 1
-        filling = [largest, *_completion(left, capacity - largest)]
-        left[largest] += 1
-        lengths, each = np.unique(filling, return_counts=True)
-        times = int((left[lengths] // each).min())
+    for filling, times in fewest_bins(counts):
         offset = 0
-        for length, per_bin in zip(lengths.tolist(), each.tolist()):
+        for length, per_bin in filling:
             plan[length].append((int(used[length]), per_bin, bins, offset))
             used[length] += times * per_bin
-            left[length] -= times * per_bin
             offset += length * per_bin
         bins += times
     return [np.array(rows, np.int64).reshape(-1, 4) for rows in plan]
 
 
-def _completion(left: np.ndarray, space: int) -> list[int]:
-    """Lengths, largest first, that fill ``space`` with the least waste.
+def fewest_bins(counts: np.ndarray) -> Packing:
+    """A packing with no more bins than best fit needs, and fewer where the search finds one."""
+    capacity = len(counts) - 1
+    total = int(np.arange(len(counts)) @ counts)
+    best = best_fit(counts)
+    fewest = sum(times for _, times in best)
+    steps = 0
+
+    def branches(left: np.ndarray, bins: int, waste: int) -> Iterator[tuple[np.ndarray, int, int, tuple[Filling, int]]]:
+        """What may follow: the pieces left, bins and waste so far, and the bins just filled."""
+        nonlocal steps
+        largest = int(np.flatnonzero(left)[-1])
+        rest = left.copy()
+        rest[largest] -= 1
+        found, looked = _completions(rest, capacity - largest, (fewest - 1) * capacity - total - waste)
+        steps += looked
+        for room, chosen in found:
+            lengths, each = np.unique([largest, *chosen], return_counts=True)
+            filling = tuple(zip(lengths.tolist(), each.tolist()))
+            most = int((left[lengths] // each).min())
+            if room:
+                most = max(1, min(most, ((fewest - 1) * capacity - total - waste) // room))
+            for times in sorted({1, most}, reverse=True):
+                after = left.copy()
+                after[lengths] -= times * each
+                yield after, bins + times, waste + times * room, (filling, times)
+
+    path: Packing = []
+    open_branches = [branches(counts, 0, 0)] if fewest * capacity - total >= capacity else []
+    while open_branches and steps < SEARCH_STEPS:
+        left, bins, waste, step = next(open_branches[-1], (None, 0, 0, None))
+        if left is None:
+            open_branches.pop()
+            del path[-1:]
+        elif waste <= (fewest - 1) * capacity - total:
+            if left.any():
+                path.append(step)
+                open_branches.append(branches(left, bins, waste))
+            else:
+                best, fewest = [*path, step], bins
+                if fewest * capacity - total < capacity:
+                    break
+    return best
 
-    The first filling tried is best fit: always the largest piece that fits.
-    A branch is cut when all pieces it may still use can't beat the best
-    waste. Fillings differ only in what replaces their largest pieces, so a
-    filling whose pieces fit inside those of another is never better.
+
+def best_fit(counts: np.ndarray) -> Packing:
+    """Best fit, largest pieces first: each goes where it leaves the least room.
+
+    Bins filled alike are handled together, so the work depends on the number
+    of lengths and not on that of pieces.
+    """
+    capacity = len(counts) - 1
+    open_bins: list[list[tuple[Filling, int]]] = [[] for _ in counts]
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        pieces = int(counts[length])
+        for room in range(length, capacity):
+            while pieces and open_bins[room]:
+                filling, times = open_bins[room].pop()
+                pieces = _fill(open_bins, room, filling, times, length, pieces)
+        if pieces:
+            _fill(open_bins, capacity, (), pieces, length, pieces)
+    return [group for groups in open_bins for group in groups if group[0]]
+
+
+def _fill(
+    open_bins: list[list[tuple[Filling, int]]], room: int, filling: Filling, times: int, length: int, pieces: int
+) -> int:
+    """Put pieces into bins with equal room, each bin full before the next; returns how many are left."""
+    each = room // length
+    full = min(times, pieces // each)
+    rest = min(pieces - full * each, each) if full < times else 0
+    if full:
+        open_bins[room - each * length].append(((*filling, (length, each)), full))
+    if rest:
+        open_bins[room - rest * length].append(((*filling, (length, rest)), 1))
+    untouched = times - full - (rest > 0)
+    if untouched and filling:
+        open_bins[room].append((filling, untouched))
+    return pieces - full * each - rest
+
+
+def _completions(left: np.ndarray, space: int, spare: int) -> tuple[list[tuple[int, list[int]]], int]:
+    """Fillings of ``space`` that waste at most ``spare``, least waste first, as (waste, lengths), and the steps taken.
+
+    No filling leaves room for another piece: it would be dominated by the
+    one with that piece.
     """
     sizes = np.flatnonzero(left[: space + 1])[::-1].tolist()
     free = [int(left[s]) for s in sizes]
     total = [0] * (len(sizes) + 1)
     for k in range(len(sizes) - 1, -1, -1):
         total[k] = total[k + 1] + sizes[k] * free[k]
-    best: list[int] = []
-    waste, steps = space + 1, 0
-    stack: list[tuple[int, int, list[int]]] = [(0, space, [])]
-    while stack and waste and steps < SEARCH_STEPS:
-        k, room, chosen = stack.pop()
+    found: list[tuple[int, list[int]]] = []
+    stack: list[tuple[int, int, int, list[int]]] = [(0, space, space + 1, [])]
+    steps = 0
+    while stack and steps < FILLING_STEPS:
+        # ``unused`` is the smallest length passed over so far while a piece of it was free.
+        k, room, unused, chosen = stack.pop()
         steps += 1
-        if room < waste:
-            best, waste = chosen, room
         while k < len(sizes) and sizes[k] > room:
             k += 1
-        if k == len(sizes) or room - total[k] >= waste:
+        if room - total[k] > spare:
+            continue
+        if k == len(sizes):
+            if room < unused:
+                found.append((room, chosen))
             continue
         most = min(free[k], room // sizes[k])
-        for n in range(0, most + 1):
-            stack.append((k + 1, room - n * sizes[k], chosen + [sizes[k]] * n))
-    return best
+        for n in range(most + 1):
+            passed = sizes[k] if n < free[k] else unused
+            stack.append((k + 1, room - n * sizes[k], passed, chosen + [sizes[k]] * n))
+    return sorted(found, key=lambda f: (f[0], [-n for n in f[1]])), steps
 
 
 def _places(lengths: pa.Array, ranks: pa.Array, plan: list[np.ndarray]) -> pa.Array:
