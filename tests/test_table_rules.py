@@ -194,3 +194,23 @@ def test_audit_columns_report_lost_values(spark):
         for c in ("product_price", "weight", "date_added")
     ]).first()
     assert tuple(failed) == (1, 1, 1)
+
+
+def test_repeated_rows_are_found_without_moving_the_others(spark, capsys):
+    nan = float("nan")
+    rows = [(1, "a", nan), (1, "a", nan), (None, "a", 0.0), (None, "a", -0.0), (None, None, None), (None, None, None),
+            (2, None, 1.0), (2, "", 1.0), (3, "b", 2.0)]
+    df = spark.createDataFrame(rows, "`n.1` int, s string, d double")
+    found = tables.drop_duplicate_rows(df)
+    assert found.schema == df.schema
+    assert sorted(map(str, found.collect())) == sorted(map(str, df.dropDuplicates().collect()))
+    found.explain()
+    alone = capsys.readouterr().out.partition("Union")[2].partition("BroadcastExchange")[0]
+    assert "Join" in alone and "Exchange" not in alone
+
+
+def test_members_are_marked_and_few_others(spark):
+    numbers = spark.range(20_000).select(F.xxhash64("id").alias("h"), "id")
+    marked = tables.mark_members(numbers, F.col("h"), numbers.where("id < 10000").select("h"), "there")
+    assert marked.where("id < 10000 and not there").isEmpty()
+    assert marked.where("id >= 10000 and there").count() < 100
