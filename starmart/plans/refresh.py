@@ -13,17 +13,21 @@ from starmart.plans import releases
 
 
 def compared_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every row of two versions of a table, with ``copies_before`` and ``copies_after``.
+    """Every distinct row of two versions of a table, as ``copies_before`` and ``copies_after``.
 
     Rows compare whole, and nulls are equal. A column that only one version
-    has is null in the other.
+    has is null in the other. Only 128 bits of hashes stand for a row in the
+    shuffle: unlike rows with equal ones aren't to be expected in any table.
     """
     marked = before.withColumn("copies_before", F.lit(1)).unionByName(
         after.withColumn("copies_after", F.lit(1)), allowMissingColumns=True
     )
     counts = ("copies_before", "copies_after")
-    keys = [col(c) for c in marked.columns if c not in counts]
-    return marked.groupBy(*keys).agg(*[F.count(c).alias(c) for c in counts])
+    cells = [col(c) for c in marked.columns if c not in counts]
+    # Hashes skip nulls, so where they stand is hashed too.
+    cells += [cell.isNull() for cell in cells]
+    hashes = [F.xxhash64(F.lit(k), *cells).alias(f"hash_{k}") for k in (1, 2)]
+    return marked.groupBy(*hashes).agg(*[F.count(c).alias(c) for c in counts])
 
 
 def refresh_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], star_dir: str) -> DataFrame:

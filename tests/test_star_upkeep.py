@@ -176,3 +176,13 @@ def test_shared_star_answers_alike_and_names_nobody(spark, star_dir, tmp_path_fa
         assert orders.join(shared[dim], new).count() == own["orders_table"].join(own[dim], old).count()
     for job in (jobs.run_sales_by_month, jobs.run_sales_share_by_store_type):
         assert job(spark, copy).collect() == job(spark, star_dir).collect()
+
+
+def test_compared_rows_are_shuffled_as_hashes(spark, capsys):
+    old = spark.createDataFrame([("a", None), (None, "a"), ("b", "b")], "k string, v string")
+    new = spark.createDataFrame([(None, "a"), (None, "a"), ("b", "b")], "k string, v string")
+    counts = refresh.compared_rows(old, new)
+    assert sorted((r.copies_before, r.copies_after) for r in counts.collect()) == [(1, 0), (1, 1), (1, 2)]
+    counts.explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and all("hash_1" in line or "_groupingexpression" in line for line in moved)
