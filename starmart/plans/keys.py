@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.tables import col, drop_duplicate_rows
+from starmart.operators.tables import col, drop_duplicate_rows, mark_members
 from starmart.plans import releases
 from starmart.plans.loads import STAR_KEYS
 from starmart.runtime import stage
@@ -48,24 +48,30 @@ def add_primary_keys(spark: SparkSession, star_dir: str) -> DataFrame:
         raise FileNotFoundError(f"no finished star at {star_dir}")
     dimensions = [name for name, key in STAR_KEYS.items() if key is not None]
 
-    def split(name: str) -> tuple[DataFrame, DataFrame]:
+    def split(name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Distinct rows, those kept, and those set aside; only rows that may share their key are moved."""
         distinct = stage(drop_duplicate_rows(stored[name]), "distinct")
-        kept = stage(one_row_per_key(distinct, STAR_KEYS[name]), "kept")
-        return distinct, kept
+        key = col(STAR_KEYS[name])
+        shared = distinct.groupBy(F.xxhash64(key).alias("key_hash")).count().where("count > 1").select("key_hash")
+        marked = mark_members(distinct, F.xxhash64(key), shared, "__shared")
+        doubtful = F.col("__shared") | key.isNull()
+        checked = marked.where(doubtful).drop("__shared")
+        best = stage(one_row_per_key(checked, STAR_KEYS[name]), "kept")
+        return distinct, marked.where(~doubtful).drop("__shared").union(best), checked.subtract(best)
 
     with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
         parts = dict(zip(dimensions, pool.map(split, dimensions)))
     schema = "table_name string, key_value string, row string"
     aside = stored.get(SET_ASIDE, spark.createDataFrame([], schema))
-    for name, (distinct, kept) in parts.items():
-        left = distinct.subtract(kept)
+    for name, (_, _, left) in parts.items():
         whole = F.to_json(F.struct(*map(col, left.columns)), {"ignoreNullFields": "false"})
         aside = aside.union(left.select(F.lit(name), col(STAR_KEYS[name]).cast("string"), whole))
-    tables = {name: kept for name, (_, kept) in parts.items()} | {SET_ASIDE: aside.distinct()}
+    tables = {name: kept for name, (_, kept, _) in parts.items()} | {SET_ASIDE: aside.distinct()}
     versions = releases.write_tables(tables, star_dir)
 
     def counts(name: str) -> tuple[str, int, int, int, int]:
-        before, distinct, kept = (df.count() for df in (stored[name], *parts[name]))
+        written = spark.read.parquet(f"{star_dir.rstrip('/')}/{name}/{versions[name]}")
+        before, distinct, kept = (df.count() for df in (stored[name], parts[name][0], written))
         return name, before, before - distinct, kept, distinct - kept
 
     with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
