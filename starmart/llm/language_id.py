@@ -103,17 +103,14 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     A text that is null or has no letter is ``UNKNOWN`` with score 0. Only
     the text is looked at; all columns of ``docs`` but the text are kept.
     """
-    from pyspark.sql.types import BooleanType, DoubleType, StringType
-
-    others = [c for c in docs.columns if c != text_col]
-    rows = docs.select(
-        *others,
-        F.col(text_col).alias("__text"),
-        F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("__letters"),
+    answer = F.arrow_udf(
+        lambda text, letters: _predictions(text, letters, model), "lang_pred string, score double, ambiguous boolean"
     )
-    schema = docs.select(*others).schema.add("lang_pred", StringType())
-    schema = schema.add("score", DoubleType()).add("ambiguous", BooleanType())
-    return rows.mapInArrow(lambda batches: _predictions(batches, model), schema)
+    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    others = [c for c in docs.columns if c != text_col]
+    # Only texts go to Python. Non-deterministic, so that no filter asks for the answer again.
+    answered = docs.select(*others, answer.asNondeterministic()(F.col(text_col), letters).alias("__answer"))
+    return answered.select(*others, "__answer.*")
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,34 +143,29 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _predictions(
-    batches: Iterator[pa.RecordBatch], model: LanguageModel
-) -> Iterator[pa.RecordBatch]:
+def _predictions(text: pa.Array, letters: pa.Array, model: LanguageModel) -> pa.StructArray:
     names = np.array([*model.languages, UNKNOWN], dtype=object)
-    for batch in batches:
-        best = np.full(batch.num_rows, len(names) - 1)
-        score, close = np.zeros(batch.num_rows), np.ones(batch.num_rows, dtype=bool)
-        for first, last, data, offsets in ta.slices(batch.column("__text")) if model.languages else ():
-            row, feature = _grams(data, offsets)
-            rows, length = last - first, np.diff(offsets) + 4
-            begin = np.cumsum(length) - length
-            answer = np.empty((rows, model.codes.shape[1]))
-            for bit in range(answer.shape[1]):
-                weight = model.weights[:, bit][feature]
-                weight = np.append(weight, np.zeros(len(row) and 3, np.float32))
-                answer[:, bit] = np.add.reduceat(weight, begin)
-            # Logistic loss of each codeword against the answers per n-gram root.
-            margin = (answer / np.sqrt(length)[:, None])[:, None, :] * model.codes[None]
-            loss = (np.logaddexp(0, -margin) * model.trust).sum(axis=2)
-            chance = np.exp(loss.min(axis=1, keepdims=True) - loss)
-            chance /= chance.sum(axis=1, keepdims=True)
-            best[first:last] = chance.argmax(axis=1)
-            score[first:last] = chance.max(axis=1)
-            close[first:last] = (score[first:last] < AMBIGUOUS) & (len(model.languages) > 1)
-        letters = batch.column("__letters").to_numpy(zero_copy_only=False)
-        best[~letters], score[~letters], close[~letters] = len(names) - 1, 0, True
-        kept = [n for n in batch.schema.names if n not in ("__text", "__letters")]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in kept), pa.array(names[best]), pa.array(score), pa.array(close)],
-            [*kept, "lang_pred", "score", "ambiguous"],
-        )
+    best = np.full(len(text), len(names) - 1)
+    score, close = np.zeros(len(text)), np.ones(len(text), dtype=bool)
+    for first, last, data, offsets in ta.slices(text) if model.languages else ():
+        row, feature = _grams(data, offsets)
+        rows, length = last - first, np.diff(offsets) + 4
+        begin = np.cumsum(length) - length
+        answer = np.empty((rows, model.codes.shape[1]))
+        for bit in range(answer.shape[1]):
+            weight = model.weights[:, bit][feature]
+            weight = np.append(weight, np.zeros(len(row) and 3, np.float32))
+            answer[:, bit] = np.add.reduceat(weight, begin)
+        # Logistic loss of each codeword against the answers per n-gram root.
+        margin = (answer / np.sqrt(length)[:, None])[:, None, :] * model.codes[None]
+        loss = (np.logaddexp(0, -margin) * model.trust).sum(axis=2)
+        chance = np.exp(loss.min(axis=1, keepdims=True) - loss)
+        chance /= chance.sum(axis=1, keepdims=True)
+        best[first:last] = chance.argmax(axis=1)
+        score[first:last] = chance.max(axis=1)
+        close[first:last] = (score[first:last] < AMBIGUOUS) & (len(model.languages) > 1)
+    letters = letters.to_numpy(zero_copy_only=False)
+    best[~letters], score[~letters], close[~letters] = len(names) - 1, 0, True
+    return pa.StructArray.from_arrays(
+        [pa.array(names[best], pa.string()), pa.array(score), pa.array(close)], ["lang_pred", "score", "ambiguous"]
+    )

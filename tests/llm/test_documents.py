@@ -212,3 +212,16 @@ def test_values_equal_plain_patterns(spark):
                 if good:
                     want.append((m.start(), kind, m.end()))
         assert personal_data.values(text) == sorted(want), text
+
+
+def test_only_texts_are_sent_to_be_given_a_language(spark, capsys):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, None), (4, "12", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs)
+    found = language_id.predict(docs, model)
+    assert [(r.doc_id, r.lang, r.lang_pred) for r in found.orderBy("doc_id").collect()] == [
+        (1, "en", "en"), (2, "de", "de"), (3, None, "und"), (4, None, "und")
+    ]
+    found.where("lang_pred != 'und' and not ambiguous").select("doc_id").explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" not in plan and plan.count("ArrowEvalPython") == 1
