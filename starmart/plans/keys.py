add_primary_keys: compare only rows that share a key

Symptom: add_primary_keys read every dimension twelve times to find copies and repeated keys, although most rows have a key of their own.
Evidence: On 0.1 GB of tables one run read 37.4 million rows and shuffled 137 MB. The event log shows three whole scans to drop equal rows, six more of the staged copy, and three to count rows.
Fix: Equal rows share their key, so the key column alone now tells which rows may be copies or compete for a key. Only those are stored apart, de-duplicated and chosen from. All other rows go straight to the new table, and one query counts all parts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1291 -> 1158 s, shuffle 1.38 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 4.92 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4765 -> 4219 s, shuffle 8.45 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 46.95 -> 29.49 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1264 -> 1107 s, shuffle 1.39 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 4.94 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,7 +7,9 @@ a table of their own, so that nothing is lost and their owners can be asked.
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,34 +50,43 @@ def add_primary_keys(spark: SparkSession, star_dir: str) -> DataFrame:
         raise FileNotFoundError(f"no finished star at {star_dir}")
     dimensions = [name for name, key in STAR_KEYS.items() if key is not None]
 
-    def split(name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Distinct rows, those kept, and those set aside; only rows that may share their key are moved."""
-        distinct = stage(drop_duplicate_rows(stored[name]), "distinct")
-        key = col(STAR_KEYS[name])
-        shared = distinct.groupBy(F.xxhash64(key).alias("key_hash")).count().where("count > 1").select("key_hash")
-        marked = mark_members(distinct, F.xxhash64(key), shared, "__shared")
+    def split(name: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """Rows with a key of their own, and stored apart the few others: all, distinct and best ones.
+
+        Equal rows share their key, so only the others can hold copies. To
+        find them, only the key column is read.
+        """
+        rows, key = stored[name], col(STAR_KEYS[name])
+        hashes = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
+        shared = stage(hashes.where("count > 1").select("key_hash"), "shared")
+        marked = mark_members(rows, F.xxhash64(key), shared, "__shared")
         doubtful = F.col("__shared") | key.isNull()
-        checked = marked.where(doubtful).drop("__shared")
-        best = stage(one_row_per_key(checked, STAR_KEYS[name]), "kept")
-        return distinct, marked.where(~doubtful).drop("__shared").union(best), checked.subtract(best)
+        others = stage(marked.where(doubtful).drop("__shared"), "doubtful")
+        distinct = stage(drop_duplicate_rows(others), "distinct")
+        best = stage(one_row_per_key(distinct, STAR_KEYS[name]), "kept")
+        return marked.where(~doubtful).drop("__shared"), {"all": others, "distinct": distinct, "best": best}
 
     with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
         parts = dict(zip(dimensions, pool.map(split, dimensions)))
     schema = "table_name string, key_value string, row string"
     aside = stored.get(SET_ASIDE, spark.createDataFrame([], schema))
-    for name, (_, _, left) in parts.items():
+    for name, (_, others) in parts.items():
+        left = others["distinct"].subtract(others["best"])
         whole = F.to_json(F.struct(*map(col, left.columns)), {"ignoreNullFields": "false"})
         aside = aside.union(left.select(F.lit(name), col(STAR_KEYS[name]).cast("string"), whole))
-    tables = {name: kept for name, (_, kept, _) in parts.items()} | {SET_ASIDE: aside.distinct()}
+    tables = {name: own.union(others["best"]) for name, (own, others) in parts.items()}
+    tables[SET_ASIDE] = aside.distinct()
     versions = releases.write_tables(tables, star_dir)
 
-    def counts(name: str) -> tuple[str, int, int, int, int]:
-        written = spark.read.parquet(f"{star_dir.rstrip('/')}/{name}/{versions[name]}")
-        before, distinct, kept = (df.count() for df in (stored[name], parts[name][0], written))
-        return name, before, before - distinct, kept, distinct - kept
-
-    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
-        rows = list(pool.map(counts, dimensions))
+    frames = [(name, part, df) for name, (_, others) in parts.items() for part, df in others.items()]
+    frames += [(name, "kept", spark.read.parquet(f"{star_dir.rstrip('/')}/{name}/{versions[name]}")) for name in parts]
+    parts_of_rows = [df.select(F.lit(name).alias("name"), F.lit(part).alias("part")) for name, part, df in frames]
+    counts = reduce(DataFrame.union, parts_of_rows).groupBy("name", "part").count().collect()
+    n = Counter({(r["name"], r["part"]): r["count"] for r in counts})
+    rows = []
+    for name in dimensions:
+        others, distinct, best, kept = (n[name, part] for part in ("all", "distinct", "best", "kept"))
+        rows.append((name, kept - best + others, others - distinct, kept, distinct - best))
     releases.publish(spark, star_dir, {**releases.released(spark, star_dir), **versions})
     return spark.createDataFrame(
         rows, "table_name string, rows bigint, copies bigint, kept bigint, set_aside bigint"

@@ -11,6 +11,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import runtime
 from starmart.plans import extract, jobs, keys, loads, refresh, releases, share
 from starmart.plans import duckdb_sql as sql
 from starmart.sources import jdbc, rest
@@ -57,6 +58,31 @@ def test_keys_are_unique_afterwards_and_nothing_is_lost(spark, star_dir):
     assert releases.read_release(spark, star_dir)[keys.SET_ASIDE].count() == len(aside)
 
 
+def test_only_rows_that_share_a_key_or_lack_one_are_copied_and_compared(spark, tmp_path, monkeypatch):
+    star, schema, staged = str(tmp_path), "{} string, v string", Counter()
+    own = [(f"own-{i}", None if i % 2 else "x") for i in range(500)]
+    others = [("a", "x"), ("a", "x"), ("b", "x"), ("b", None), ("", None), ("", None), (None, "x"), (None, "x"), (None, None)]
+    held = dict.fromkeys((name for name, key in loads.STAR_KEYS.items() if key), own + others)
+    held |= {"dim_users": [], "dim_products": own, "dim_store_details": [(None, None)]}
+    tables = {name: spark.createDataFrame(rows, schema.format(loads.STAR_KEYS[name])) for name, rows in held.items()}
+    releases.publish(spark, star, releases.write_tables(tables, star))
+
+    def noted(df, label):
+        out = runtime.stage(df, label)
+        staged["rows"] += out.where(F.col(out.columns[0]).cast("string").startswith("own-")).count()
+        return out
+
+    monkeypatch.setattr(keys, "stage", noted)
+    found = {r.table_name: tuple(r)[1:] for r in keys.add_primary_keys(spark, star).collect()}
+    assert staged["rows"] == 0
+    assert found == {
+        "dim_date_times": (509, 3, 503, 3), "dim_card_details": (509, 3, 503, 3), "dim_users": (0, 0, 0, 0),
+        "dim_products": (500, 0, 500, 0), "dim_store_details": (1, 0, 0, 1),
+    }
+    kept = releases.read_release(spark, star)["dim_date_times"]
+    assert Counter(map(tuple, kept.collect())) == Counter([*own, ("a", "x"), ("b", "x"), ("", None)])
+
+
 def test_the_fullest_row_of_a_key_stays_whole(spark):
     rows = [("a", None, 2), ("a", "x", 3), ("a", "x", 4), ("", None, None), (None, "y", 1)]
     df = spark.createDataFrame(rows, "k string, v string, `n.1` int")
