@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import runtime
+from starmart.operators import tables
 from starmart.plans import extract, jobs, keys, loads, refresh, releases, share
 from starmart.plans import duckdb_sql as sql
 from starmart.sources import jdbc, rest
@@ -36,6 +37,17 @@ def test_reports_see_the_old_star_until_the_new_one_is_released(spark, star_dir)
     assert jobs.run_sales_by_channel(spark, star_dir).collect() == []
 
 
+def test_a_source_table_is_staged_once_on_its_way_into_the_star(spark, tmp_path, monkeypatch):
+    source, star, labels, stage = str(tmp_path / "source"), str(tmp_path / "star"), [], runtime.stage
+    os.symlink(data_dir("odd"), source)
+    monkeypatch.setattr(runtime, "stage", lambda df, label: labels.append(label) or stage(df, label))
+    monkeypatch.setattr(tables, "fill_counts", lambda df: pytest.fail("a scan of its own to count filled cells"))
+    jobs.run_build_star(spark, source, star)
+    assert len(labels) == len(loads.LOADS)
+    assert all(tuple(r)[2:4] == (0, 0) for r in jobs.run_refresh_star(spark, source, star).collect())
+    assert len(labels) == len(loads.LOADS)
+
+
 def test_loading_one_table_replaces_it_in_the_star(spark, star_dir):
     jobs.run_load_dim_products(spark, data_dir("sf0.001"), star_dir)
     stored = releases.read_release(spark, star_dir)
@@ -64,8 +76,8 @@ def test_only_rows_that_share_a_key_or_lack_one_are_copied_and_compared(spark, t
     others = [("a", "x"), ("a", "x"), ("b", "x"), ("b", None), ("", None), ("", None), (None, "x"), (None, "x"), (None, None)]
     held = dict.fromkeys((name for name, key in loads.STAR_KEYS.items() if key), own + others)
     held |= {"dim_users": [], "dim_products": own, "dim_store_details": [(None, None)]}
-    tables = {name: spark.createDataFrame(rows, schema.format(loads.STAR_KEYS[name])) for name, rows in held.items()}
-    releases.publish(spark, star, releases.write_tables(tables, star))
+    dims = {name: spark.createDataFrame(rows, schema.format(loads.STAR_KEYS[name])) for name, rows in held.items()}
+    releases.publish(spark, star, releases.write_tables(dims, star))
 
     def noted(df, label):
         out = runtime.stage(df, label)

@@ -214,3 +214,16 @@ def test_members_are_marked_and_few_others(spark):
     marked = tables.mark_members(numbers, F.col("h"), numbers.where("id < 10000").select("h"), "there")
     assert marked.where("id < 10000 and not there").isEmpty()
     assert marked.where("id >= 10000 and there").count() < 100
+
+
+def test_staging_a_table_counts_its_filled_cells(spark):
+    schema = "k int, `n.1` double, t string"
+    rows = [(1, float("nan"), ""), (2, None, None), (2, None, None), (None, 0.5, "NULL")]
+    for df, expected in (
+        (spark.createDataFrame(rows, schema), (4, {"k": 3, "n.1": 1, "t": 2})),
+        (spark.createDataFrame(rows, schema).repartition(3).dropDuplicates(), (3, {"k": 2, "n.1": 1, "t": 2})),
+        (spark.createDataFrame([], schema), (0, {"k": 0, "n.1": 0, "t": 0})),
+        (spark.createDataFrame(rows, schema).where("k > 5").dropDuplicates(), (0, {"k": 0, "n.1": 0, "t": 0})),
+    ):
+        staged, filled = tables.stage_counted(df, "counted")
+        assert filled == tables.fill_counts(staged) == expected
